@@ -51,7 +51,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                     direct_limit: int = DIRECT_LIMIT) -> DataFrame:
     """Linearly interpolated quantiles, one row per (group..., column_name, p).
 
-    Columns: the group columns, column_name, p, n (non-null values) and value.
+    Columns: the group columns, column_name, p, n (non-null values) and quantile.
     A group or column without values produces no rows.
     """
     keys = [*group_cols, "column_name"]
@@ -87,16 +87,16 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     )
     value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
     return out.select(*keys, "p", "n", F.when(F.col("_frac") == 0, F.col("_vlo"))
-                      .otherwise(value).alias("value"))
+                      .otherwise(value).alias("quantile"))
 
 
 def _direct_quantiles(long: DataFrame, keys: list[str], probs: Sequence[float]) -> DataFrame:
     agg = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile("v", F.array(*[F.lit(float(p)) for p in probs])).alias("_q"))
-    return agg.select(*keys, "n", F.posexplode("_q").alias("_i", "value")).select(
+    return agg.select(*keys, "n", F.posexplode("_q").alias("_i", "quantile")).select(
         *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]),
-                            F.col("_i") + 1).alias("p"), "n", "value")
+                            F.col("_i") + 1).alias("p"), "n", "quantile")
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
@@ -106,22 +106,22 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     agg = long_values(df, columns, group_cols).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [float(p) for p in probs], accuracy).alias("_q"))
-    return agg.select(*keys, "n", F.posexplode("_q").alias("_i", "value")).select(
+    return agg.select(*keys, "n", F.posexplode("_q").alias("_i", "quantile")).select(
         *keys, F.element_at(F.array(*[F.lit(float(p)) for p in probs]),
-                            F.col("_i") + 1).alias("p"), "n", "value")
+                            F.col("_i") + 1).alias("p"), "n", "quantile")
 
 
 def collect_quantiles(long: DataFrame, keys: Sequence[str] = ("column_name",)) -> dict:
     """Bring a small quantile table to the driver as {(keys..., p): (n, value)}."""
     out = {}
     for row in long.collect():
-        out[tuple(row[k] for k in keys) + (row["p"],)] = (row["n"], row["value"])
+        out[tuple(row[k] for k in keys) + (row["p"],)] = (row["n"], row["quantile"])
     return out
 
 
 def widen(long: DataFrame, keys: Sequence[str], names: dict[float, str]) -> DataFrame:
     """One row per key with a column per probability, named by ``names``."""
     return long.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("p") == F.lit(float(p)), F.col("value"))).alias(name)
+        F.max(F.when(F.col("p") == F.lit(float(p)), F.col("quantile"))).alias(name)
         for p, name in names.items()
     ])

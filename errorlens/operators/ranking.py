@@ -56,6 +56,12 @@ def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
     Null keys form their own group.
     """
     keys = list(keys)
+    if not keys:
+        # A generated constant key: a plain literal would be folded away by
+        # the optimizer and turn the joins below into cartesian products.
+        keyed = freq.withColumn("_key", F.explode(F.array(F.lit(0))))
+        out = exclusive_prefix_sums(keyed, ["_key"], order, weights, buckets, direct_limit)
+        return out.drop("_key")
     if widest_group(freq, keys, order) <= direct_limit:
         before = Window.partitionBy(*keys).orderBy(order).rowsBetween(
             Window.unboundedPreceding, -1)
