@@ -9,3 +9,12 @@ and metrics are brought to the Spark driver.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions this package sends to executors (Arrow-batched fits and
+# predictions) are pickled together with their code, so executors need only
+# numpy and pandas, not an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
