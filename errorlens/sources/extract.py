@@ -18,7 +18,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from errorlens import presets
 from errorlens.operators.joins import join_dimension
@@ -100,7 +99,7 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     map-side instead of being sorted inside one task.
     """
     latest = df.groupBy(key).agg(F.max(order).alias(order))
-    return df.join(latest, [key, order], "left_semi")
+    return df.join(latest, [key, order], "left_semi").select(*df.columns)
 
 
 def one_per_key(df: DataFrame, key: str, orders: list[str]) -> DataFrame:
@@ -145,8 +144,3 @@ def wide_extract(properties: DataFrame, predictions: DataFrame, lookups: dict[st
     descriptions = [desc for _, desc in LOOKUPS.values()]
     return joined.select(*WIDE_LEAD, *attributes, "logerror", *descriptions)
 
-
-def window_rank_latest(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Window form of ``latest_per_key``, for inputs known to have small keys."""
-    w = Window.partitionBy(key)
-    return df.withColumn("_m", F.max(order).over(w)).where(F.col(order) == F.col("_m")).drop("_m")
