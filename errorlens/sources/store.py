@@ -92,3 +92,9 @@ def materialize_once(
     target = new_version(folder)
     df.write.parquet(target)
     return spark.read.schema(df.schema).parquet(target)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder (a table written by Spark), False for one file."""
+    fs, jvm = _filesystem(spark, path)
+    return bool(fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(path)).isDirectory())
