@@ -1,13 +1,18 @@
-"""k-means clustering with reproducible numbering and SQL assignment.
-
-Fitting uses MLlib's distributed k-means (each iteration broadcasts the
-centres and reduces partial sums), restarted from several seeds; the start
-with the lowest training cost is kept.  A few Lloyd steps written as Spark
-aggregates then polish the centres until every centre is exactly the mean
-of the rows assigned to it.  Clusters are renumbered by their centres in
-ascending order, so the labels do not depend on the solver's internal
-order.  Assignment of any table is a JVM-side expression: squared distance
-to each centre, nearest wins, ties to the lower number.
+"""k-means clustering with many starts in one pass, reproducible numbering
+and SQL assignment.
+
+Each start is seeded with k-means++ on a bounded, seeded sample of the rows
+(at most ``sample_rows`` points reach the Spark driver, whatever the data
+size) and refined by Lloyd iterations on that sample.  Lloyd iterations
+on the full data then run for all starts together: every iteration
+is one Spark job in which each partition assigns its rows under every
+start (numpy on Arrow batches) and emits partial sums, and a grouped sum
+over (start, cluster) returns the new centres, a table of starts x k rows.  Starts stop when their centres no
+longer move; the start with the lowest cost is kept.  At that point every
+centre is the mean of the rows assigned to it.  Clusters are renumbered by
+their centres in ascending order, so labels do not depend on seeding order.
+Assignment of any table is a JVM-side expression: squared distance to each
+centre, nearest wins, ties to the lower number.
 """
 
 from __future__ import annotations
@@ -16,9 +21,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,68 +35,178 @@ class KMeansFit:
     centres: np.ndarray
     cost: float
 
-    def distance(self, c: int) -> Column:
-        expr = None
-        for j, name in enumerate(self.features):
-            d = F.col(name).cast("double") - F.lit(float(self.centres[c, j]))
-            expr = d * d if expr is None else expr + d * d
-        return expr
-
     def nearest(self) -> Column:
         """Index of the nearest centre, ties to the lower index."""
-        k = self.centres.shape[0]
-        dists = [self.distance(c) for c in range(k)]
-        best = F.least(*dists) if k > 1 else dists[0]
-        expr = None
-        for c in range(k):
-            expr = (F.when(dists[c] == best, F.lit(c)) if expr is None
-                    else expr.when(dists[c] == best, F.lit(c)))
-        return expr.cast("int")
+        return nearest_centre(self.features, self.centres)
 
     def assign(self, df: DataFrame, name: str = "cluster") -> DataFrame:
-        return df.withColumn(name, self.nearest())
+        tmp = f"_{name}_distances"
+        with_d = df.withColumn(tmp, distances(self.features, self.centres))
+        return with_d.withColumn(name, argmin(F.col(tmp))).drop(tmp)
+
+
+def squared_distance(features: Sequence[str], centre: np.ndarray) -> Column:
+    expr = None
+    for j, name in enumerate(features):
+        d = F.col(name) - F.lit(float(centre[j]))
+        expr = d * d if expr is None else expr + d * d
+    return expr
+
+
+def distances(features: Sequence[str], centres: np.ndarray) -> Column:
+    """Array of squared distances to every centre."""
+    return F.array(*[squared_distance(features, c) for c in centres])
+
+
+def argmin(dists: Column) -> Column:
+    """0-based index of the smallest element, the first one on ties."""
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
+
+
+def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
+    return argmin(distances(features, centres))
+
+
+def kmeans_plus_plus(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding: first centre uniform, then proportional to squared distance."""
+    centres = [points[rng.integers(len(points))]]
+    closest = ((points - centres[0]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        total = closest.sum()
+        if total <= 0:
+            idx = rng.integers(len(points))
+        else:
+            idx = int(np.searchsorted(np.cumsum(closest), rng.random() * total, side="right"))
+            idx = min(idx, len(points) - 1)
+        centres.append(points[idx])
+        closest = np.minimum(closest, ((points - points[idx]) ** 2).sum(axis=1))
+    return np.array(centres, dtype=float)
 
 
-def _means(df: DataFrame, fit: KMeansFit) -> dict[int, np.ndarray]:
-    rows = fit.assign(df, "_c").groupBy("_c").agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"m{j}") for j, c in enumerate(fit.features)]
-    ).collect()
-    return {r["_c"]: np.array([r[f"m{j}"] for j in range(len(fit.features))]) for r in rows}
+def local_lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int = 300) -> np.ndarray:
+    """Lloyd iterations on the (bounded) seeding sample, to start close to an optimum."""
+    centres = centres.copy()
+    for _ in range(max_iter):
+        dist = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        lab = dist.argmin(axis=1)
+        new = centres.copy()
+        for c in range(len(centres)):
+            members = points[lab == c]
+            if len(members):
+                new[c] = members.mean(axis=0)
+        if np.array_equal(new, centres):
+            break
+        centres = new
+    return centres
+
+
+def seeding_sample(rows: DataFrame, features: Sequence[str], n: int, sample_rows: int,
+                   seed: int) -> np.ndarray:
+    """At most about ``sample_rows`` rows drawn uniformly with a fixed seed."""
+    fraction = min(1.0, 2.0 * sample_rows / max(n, 1))
+    picked = rows.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1 else rows
+    points = np.array([[r[c] for c in features] for r in picked.collect()], dtype=float)
+    if len(points) > sample_rows:
+        keep = np.random.default_rng(seed).choice(len(points), sample_rows, replace=False)
+        points = points[np.sort(keep)]
+    return points
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int, starts: int = 10,
-               max_iter: int = 100, polish_steps: int = 50) -> KMeansFit:
-    """Best of ``starts`` k-means fits on ``df``, polished and renumbered."""
+               max_iter: int = 300, sample_rows: int = 20_000, tol: float = 1e-12) -> KMeansFit:
+    """Lowest-cost of ``starts`` k-means runs on the rows of ``df``, renumbered."""
     features = tuple(features)
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in features]).na.drop()
-    vectors = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
-    vectors = vectors.select("_features").persist(StorageLevel.MEMORY_AND_DISK)
-    best = None
-    try:
-        for s in range(starts):
-            model = KMeans(k=k, seed=seed + s, maxIter=max_iter, tol=1e-9,
-                           featuresCol="_features").fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, np.array(model.clusterCenters(), dtype=float))
-    finally:
-        vectors.unpersist()
-    fit = KMeansFit(features, best[1], best[0])
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for _ in range(polish_steps):
-            means = _means(rows, fit)
-            new = fit.centres.copy()
-            for c, m in means.items():
-                new[c] = m
-            if np.array_equal(new, fit.centres):
+        n = rows.count()
+        if n == 0:
+            raise ValueError("k-means needs at least one complete row")
+        sample = seeding_sample(rows, features, n, sample_rows, seed)
+        centres = np.stack([
+            local_lloyd(sample, kmeans_plus_plus(sample, k, np.random.default_rng(seed + s)))
+            for s in range(starts)])
+        active = list(range(starts))
+        costs = np.full(starts, np.inf)
+        for _ in range(max_iter):
+            means, sizes, cost = _lloyd_step(rows, features, centres, active)
+            still = []
+            for s in active:
+                new = centres[s].copy()
+                for c in range(k):
+                    if sizes.get((s, c), 0) > 0:
+                        new[c] = means[(s, c)]
+                moved = np.max(np.abs(new - centres[s]))
+                scale = max(1.0, float(np.max(np.abs(new))))
+                costs[s] = cost[s]
+                centres[s] = new
+                if moved > tol * scale:
+                    still.append(s)
+            active = still
+            if not active:
                 break
-            fit = KMeansFit(features, new, fit.cost)
-        order = sorted(range(fit.centres.shape[0]), key=lambda i: tuple(fit.centres[i]))
-        fit = KMeansFit(features, fit.centres[order], fit.cost)
-        cost = fit.assign(rows, "_c").agg(F.sum(F.least(*[fit.distance(c) for c in range(k)])
-                                                 if k > 1 else fit.distance(0))).collect()[0][0]
-        fit.cost = float(cost or 0.0)
+        best = int(np.argmin(costs))
+        fit = polish(rows, KMeansFit(features, centres[best], float(costs[best])))
+        order = sorted(range(k), key=lambda i: tuple(fit.centres[i]))
+        return KMeansFit(features, fit.centres[order], fit.cost)
     finally:
         rows.unpersist()
+
+
+def _lloyd_step(rows: DataFrame, features: Sequence[str], centres: np.ndarray,
+                active: list[int]):
+    """One Lloyd update for every active start: means, sizes and cost per start.
+
+    Each partition assigns its rows under every start with numpy and emits
+    per-(start, cluster) partial sums; a grouped sum combines them.  The
+    centres travel with the function, so the plan does not change between
+    iterations and nothing is recompiled.
+    """
+    feats = list(features)
+    k, d = centres.shape[1], centres.shape[2]
+    chosen = centres[active]
+
+    def partial_sums(batches):
+        sums = np.zeros((len(active), k, d))
+        counts = np.zeros((len(active), k))
+        cost = np.zeros((len(active), k))
+        for pdf in batches:
+            x = pdf[feats].to_numpy(dtype=np.float64)
+            if not len(x):
+                continue
+            for i in range(len(active)):
+                diff = x[:, None, :] - chosen[i][None, :, :]
+                dist = (diff * diff).sum(axis=2)
+                lab = dist.argmin(axis=1)
+                np.add.at(sums[i], lab, x)
+                counts[i] += np.bincount(lab, minlength=k)
+                np.add.at(cost[i], lab, dist[np.arange(len(x)), lab])
+        out = [(int(active[i]), c, float(counts[i, c]), float(cost[i, c]), *map(float, sums[i, c]))
+               for i in range(len(active)) for c in range(k) if counts[i, c] > 0]
+        yield pd.DataFrame(out, columns=["s", "c", "n", "cost", *[f"x{j}" for j in range(d)]])
+
+    schema = "s int, c int, n double, cost double, " + ", ".join(f"x{j} double" for j in range(d))
+    got = rows.select(*feats).mapInPandas(partial_sums, schema).groupBy("s", "c").agg(
+        F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+        *[F.sum(f"x{j}").alias(f"x{j}") for j in range(d)]).collect()
+    means, sizes, cost = {}, {}, {s: 0.0 for s in active}
+    for r in got:
+        key = (r["s"], r["c"])
+        sizes[key] = r["n"]
+        means[key] = np.array([r[f"x{j}"] for j in range(d)]) / r["n"]
+        cost[r["s"]] += r["cost"]
+    return means, sizes, cost
+
+
+def polish(rows: DataFrame, fit: KMeansFit, steps: int = 20) -> KMeansFit:
+    """Replace centres by the means of the rows the SQL assignment gives them, until stable."""
+    for _ in range(steps):
+        got = fit.assign(rows, "_c").groupBy("_c").agg(
+            *[F.avg(f).alias(f"m{j}") for j, f in enumerate(fit.features)]).collect()
+        new = fit.centres.copy()
+        for r in got:
+            new[r["_c"]] = [r[f"m{j}"] for j in range(len(fit.features))]
+        if np.allclose(new, fit.centres, rtol=0, atol=1e-12):
+            return fit
+        fit = KMeansFit(fit.features, new, fit.cost)
     return fit

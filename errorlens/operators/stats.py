@@ -223,38 +223,57 @@ def null_profile(df: DataFrame) -> DataFrame:
 def exact_distinct(df: DataFrame, columns: Sequence[str], nulls_count: bool = False) -> DataFrame:
     """Distinct non-null values per column (plus one when a null occurs, if asked).
 
-    Each column is reduced by its own grouped aggregate (map-side partial
-    distinct), and the per-column counts are stacked.
+    One aggregate: Spark expands the rows once per distinct column and
+    deduplicates (column, value) pairs map-side before the shuffle.
     """
-    parts = []
-    for c in columns:
-        vals = df.select(F.col(f"`{c}`").alias("v")).groupBy("v").agg(F.lit(1).alias("_one"))
-        counted = vals.agg(F.count("v").alias("d"), F.count_if(F.col("v").isNull()).alias("z"))
-        extra = F.col("z") if nulls_count else F.lit(0)
-        parts.append(counted.select(F.lit(c).alias("column_name"),
-                                    (F.col("d") + extra).cast("long").alias("distinct")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}"),
+                 F.count_if(F.col(f"`{c}`").isNull()).alias(f"z{i}")]
+    wide = df.agg(*aggs)
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 (F.col(f"d{i}") + (F.when(F.col(f"z{i}") > 0, 1).otherwise(0)
+                                     if nulls_count else F.lit(0))).cast("long").alias("distinct"))
+        for i, c in enumerate(columns)])).alias("_d")).select("_d.*")
+
+
+def sketch_input(df: DataFrame, column: str):
+    """A column in a type the HLL sketch accepts, one-to-one with its values.
+
+    Doubles become text (after adding 0.0, so -0.0 and 0.0 agree), dates their
+    day number, booleans 0/1; text and integers pass through.
+    """
+    dtype = df.schema[column].dataType
+    c = F.col(f"`{column}`")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return (c + F.lit(0.0)).cast("string")
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c)
+    if isinstance(dtype, T.BooleanType):
+        return c.cast("int")
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    return c.cast("string")
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], rsd: float = 0.01,
+def approx_distinct(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14,
                     exact_below: int = 10_000) -> DataFrame:
     """Approximate distinct non-null values per column, exact for small counts.
 
-    HyperLogLog++ estimates every column in one pass (1% standard error);
-    columns whose estimate is below ``exact_below`` are then counted exactly,
+    One pass builds a HyperLogLog sketch per column (2**14 buckets, about 0.8%
+    standard error; the sketch is one object per column, merged map-side).
+    Columns whose estimate is below ``exact_below`` are then counted exactly,
     which is cheap because they have few values.
     """
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"_{i}")
-                   for i, c in enumerate(columns)]).collect()[0]
-    small = [c for i, c in enumerate(columns) if est[f"_{i}"] < exact_below]
+    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_config_k))
+                   .alias(f"_{i}") for i, c in enumerate(columns)]).collect()[0]
+    small = [c for i, c in enumerate(columns) if (est[f"_{i}"] or 0) < exact_below]
     exact = {}
     if small:
         for r in exact_distinct(df, small).collect():
             exact[r["column_name"]] = r["distinct"]
-    rows = [(c, int(exact.get(c, est[f"_{i}"]))) for i, c in enumerate(columns)]
+    rows = [(c, int(exact.get(c, est[f"_{i}"] or 0))) for i, c in enumerate(columns)]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
 
 
