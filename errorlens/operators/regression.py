@@ -109,8 +109,15 @@ def design_factor(df: DataFrame, features: Sequence[str], label: str,
             yield _r_rows(r, TaskContext.get().partitionId())
 
     schema = "block long, vals array<double>"
+    blocks = rows.rdd.getNumPartitions()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if blocks < cores:
+        # Few large partitions would factor on few cores; the factor does not
+        # depend on how rows are spread, so spread them over all cores.
+        rows = rows.repartition(cores)
+        blocks = cores
     level = rows.mapInPandas(factor_partition, schema)
-    blocks = max(1, rows.rdd.getNumPartitions())
+    blocks = max(1, blocks)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
         stacked = np.vstack(pdf["vals"].to_numpy())

@@ -11,6 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,32 +91,54 @@ def as_number(df: DataFrame, column: str):
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over pairwise-complete rows.
 
-    One aggregate computes ``regr_sxy``, ``regr_sxx`` and ``regr_syy`` for each
-    unordered pair (they skip rows where either side is null); r is
-    sxy / sqrt(sxx * syy), null when either column is constant on those rows
-    or fewer than two rows remain, exactly 1 on the diagonal otherwise, and
-    clamped to [-1, 1] against rounding.
+    One aggregate finds each column's mean; then every Arrow batch turns into
+    four small matrix products over the mean-shifted values (nulls as 0 with
+    a 0/1 presence mask M): pair counts M'M, sums X'M, squares (X*X)'M and
+    cross products X'X.  The per-batch p x p partials are summed by Spark,
+    so the work is one pass whatever the number of pairs.  r is null when
+    either column is constant on the pair's rows or fewer than two rows
+    remain, exactly 1 on the diagonal otherwise, and clamped to [-1, 1].
     """
     cols = list(columns)
-    nums = {c: as_number(df, c) for c in cols}
-    aggs = []
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        x, y = nums[cols[i]], nums[cols[j]]
-        aggs += [F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"), F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(y, x).alias(f"syy_{i}_{j}"), F.regr_count(y, x).alias(f"n_{i}_{j}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for a in range(len(cols)):
-        for b in range(len(cols)):
-            i, j = min(a, b), max(a, b)
-            sxy, sxx, syy, n = (F.col(f"{k}_{i}_{j}") for k in ("sxy", "sxx", "syy", "n"))
-            ok = (n >= 2) & (sxx > 0) & (syy > 0)
-            raw = F.try_divide(sxy, F.sqrt(sxx * syy))
-            r = F.lit(1.0) if a == b else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
-            structs.append(F.struct(F.lit(cols[a]).alias("col_a"), F.lit(cols[b]).alias("col_b"),
-                                    F.when(ok, r).alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
+    p = len(cols)
+    nums = [as_number(df, c).alias(f"_v{i}") for i, c in enumerate(cols)]
+    values = df.select(*nums)
+    means = values.agg(*[F.avg(f"_v{i}").alias(f"m{i}") for i in range(p)]).collect()[0]
+    shift = np.array([means[f"m{i}"] or 0.0 for i in range(p)], dtype=float)
+    names = [f"_v{i}" for i in range(p)]
+
+    def partial(batches):
+        acc = np.zeros((4, p, p))
+        for pdf in batches:
+            raw = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan)
+            present = ~np.isnan(raw)
+            x = np.where(present, raw - shift, 0.0)
+            m = present.astype(np.float64)
+            acc[0] += m.T @ m
+            acc[1] += x.T @ m
+            acc[2] += (x * x).T @ m
+            acc[3] += x.T @ x
+        yield pd.DataFrame({"k": np.arange(4 * p * p), "v": acc.ravel()})
+
+    summed = values.mapInPandas(partial, "k long, v double").groupBy("k").agg(
+        F.sum("v").alias("v")).collect()
+    flat = np.zeros(4 * p * p)
+    for r in summed:
+        flat[r["k"]] = r["v"]
+    n, sx, sxx, sxy = flat.reshape(4, p, p)
+    rows = []
+    for a in range(p):
+        for b in range(p):
+            cnt = n[a, b]
+            r = None
+            if cnt >= 2:
+                ssa = sxx[a, b] - sx[a, b] ** 2 / cnt   # column a over rows where b is present
+                ssb = sxx[b, a] - sx[b, a] ** 2 / cnt
+                cross = sxy[a, b] - sx[a, b] * sx[b, a] / cnt
+                if ssa > 0 and ssb > 0:
+                    r = 1.0 if a == b else float(max(-1.0, min(1.0, cross / np.sqrt(ssa * ssb))))
+            rows.append((cols[a], cols[b], r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def box_summary(df: DataFrame, value: str, group_cols: Sequence[str], k: float = 1.5) -> DataFrame:
