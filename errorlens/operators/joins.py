@@ -24,6 +24,19 @@ def checked_rows(df: DataFrame) -> int:
     return _counted[key]
 
 
+def check_many(frames: list[DataFrame]) -> None:
+    """Measure the row counts of several small frames in one job."""
+    todo = [df for df in frames if df.semanticHash() not in _counted]
+    if not todo:
+        return
+    counts = None
+    for i, df in enumerate(todo):
+        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    for row in counts.collect():
+        _counted[todo[row["i"]].semanticHash()] = row["n"]
+
+
 def maybe_broadcast(df: DataFrame, rows: int | None = None,
                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count (given or measured) is within the limit."""

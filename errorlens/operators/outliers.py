@@ -39,26 +39,39 @@ class OutlierPass:
 
 
 def quartiles(df: DataFrame, column: str, approximate: bool = False,
-              accuracy: int = 10000) -> tuple[float | None, float | None]:
+              accuracy: int = 10000, distinct_bound: int | None = None
+              ) -> tuple[float | None, float | None]:
     """(q1, q3) of one column: exact with interpolation, or approximate."""
     if approximate:
         long = approx_quantiles(df, [column], [0.25, 0.75], accuracy=accuracy)
     else:
-        long = exact_quantiles(df, [column], [0.25, 0.75])
+        long = exact_quantiles(df, [column], [0.25, 0.75], distinct_bound=distinct_bound)
     got = collect_quantiles(long)
     q1 = got.get((column, 0.25), (0, None))[1]
     q3 = got.get((column, 0.75), (0, None))[1]
     return q1, q3
 
 
+def distinct_bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Upper estimates of each column's distinct values, in one aggregate."""
+    row = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(f"_{i}")
+                   for i, c in enumerate(columns)]).collect()[0]
+    return {c: int((row[f"_{i}"] or 0) * 1.2) + 1 for i, c in enumerate(columns)}
+
+
 def iqr_filter(df: DataFrame, columns: Sequence[str], k: float = 1.5,
                approximate: bool = False, accuracy: int = 10000
                ) -> tuple[DataFrame, list[OutlierPass]]:
-    """Sequential strict IQR filter; returns the survivors and each pass's bounds."""
+    """Sequential strict IQR filter; returns the survivors and each pass's bounds.
+
+    Distinct counts are measured once on the input: every later pass sees a
+    subset of its rows, so the same bound holds for all passes.
+    """
     current = df
     passes: list[OutlierPass] = []
+    bounds = {} if approximate else distinct_bounds(df, columns)
     for i, column in enumerate(columns, start=1):
-        q1, q3 = quartiles(current, column, approximate, accuracy)
+        q1, q3 = quartiles(current, column, approximate, accuracy, bounds.get(column))
         if q1 is None or q3 is None:
             step = OutlierPass(i, column, None, None, None, None)
         else:

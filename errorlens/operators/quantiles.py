@@ -48,15 +48,19 @@ def long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
                     group_cols: Sequence[str] = (),
                     buckets: int = DEFAULT_BUCKETS,
-                    direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+                    direct_limit: int = DIRECT_LIMIT,
+                    distinct_bound: int | None = None) -> DataFrame:
     """Linearly interpolated quantiles, one row per (group..., column_name, p).
 
     Columns: the group columns, column_name, p, n (non-null values) and quantile.
-    A group or column without values produces no rows.
+    A group or column without values produces no rows.  ``distinct_bound``
+    is an already known upper bound on the distinct values of any group
+    (for example measured on a superset of the rows); without it the bound
+    is measured here.
     """
     keys = [*group_cols, "column_name"]
     long = long_values(df, columns, group_cols)
-    widest = widest_group(long, keys, "v")
+    widest = distinct_bound if distinct_bound is not None else widest_group(long, keys, "v")
     if widest <= direct_limit:
         return _direct_quantiles(long, keys, probs)
     freq = long.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from errorlens import presets
-from errorlens.operators.joins import join_dimension
+from errorlens.operators.joins import check_many, join_dimension
 from errorlens.sources.tables import LOOKUPS, PROPERTY_COLUMNS
 
 NARROW_COLUMNS = (
@@ -135,6 +135,7 @@ def wide_extract(properties: DataFrame, predictions: DataFrame, lookups: dict[st
         F.col("id").alias("transaction_id"), "parcelid", "transactiondate", "logerror")
     homes = located(properties).withColumnRenamed("id", "property_id")
     joined = sales.join(homes, "parcelid", "inner")
+    check_many([lookups[name] for name in LOOKUPS])
     for name, (key, _) in LOOKUPS.items():
         joined = join_dimension(joined, lookups[name], key)
     joined = joined.where(F.col("propertylandusedesc") == F.lit(land_use_desc))
