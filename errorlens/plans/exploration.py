@@ -451,3 +451,25 @@ SELECT b.column_name, b.bin, b.lower, b.upper,
                OR (r.w > 0 AND l.v >= b.lower AND (l.v < b.upper OR b.bin = 20)))) AS rows
 FROM b JOIN r USING (column_name)
 """
+
+TRAIN_FLAG_GAPS_SQL = prep._DATASET_CTES + """,
+t AS (SELECT *, CAST(round_even(latitude / 2e6 * 1e4, 0) AS BIGINT) AS lat_cell,
+                CAST(round_even(longitude / 2e6 * 1e4, 0) AS BIGINT) AS lon_cell
+      FROM ds WHERE split = 'train'),
+m AS (SELECT *, min(longitude) OVER (PARTITION BY lat_cell) AS west,
+                min(latitude) OVER (PARTITION BY lon_cell) AS south FROM t),
+f AS (SELECT prediction_error,
+             (lat_cell <= 169500 AND longitude = west) AND (lon_cell >= -592000 AND latitude = south)
+               AS c, latitude AS la, longitude AS lo FROM m),
+g AS (SELECT prediction_error, c,
+             c OR (la > 33850000 AND la < 34000000 AND lo > -118200000 AND lo < -118000000)
+               OR (la > 33950000 AND la < 34070000 AND lo > -118150000 AND lo < -117650000)
+               OR (la > 34150000 AND la < 34200000 AND lo > -118650000 AND lo < -118560000)
+               OR (la > 34190000 AND la < 34210000 AND lo > -118650000 AND lo < -118480000)
+               OR (la > 34220000 AND la < 34350000 AND lo > -118650000 AND lo < -118340000) AS z
+      FROM f)
+SELECT 'is_coastal' AS flag, c AS value, count(*) AS rows, avg(prediction_error) AS mean_error
+FROM g GROUP BY c
+UNION ALL
+SELECT 'in_zone', z, count(*), avg(prediction_error) FROM g GROUP BY z
+"""

@@ -241,3 +241,10 @@ def tweedie_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
         "split", F.col(TARGET).alias("actuals"), *exprs)
     board = scoreboard(scored, [r[0] for r in records if r[3] == "fitted"])
     return meta.join(board.select("model", "train_rmse", "validate_rmse"), "model", "left")
+
+
+BASELINE_PREDICTIONS_SQL = prep._DATASET_CTES + """
+SELECT split, count(*) AS n, avg(prediction_error) AS mean_bl,
+       quantile_cont(prediction_error, 0.5) AS median_bl
+FROM ds WHERE split IN ('train', 'validate') GROUP BY split
+"""

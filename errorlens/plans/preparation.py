@@ -257,3 +257,45 @@ SELECT transaction_id, transactiondate, parcel_id, county, latitude, longitude,
        AS in_zone
 FROM c
 """
+
+_SHARE = ("CAST(('0x' || substr(md5('123:' || CAST(transaction_id AS VARCHAR)), 1, 8)) AS BIGINT)"
+          " / CAST(4294967296 AS DOUBLE)")
+
+_SCALED = ", ".join(
+    f"(CAST({src} AS DOUBLE) - st.m_{name}) / CASE WHEN st.s_{name} = 0 THEN 1 ELSE st.s_{name} END"
+    f" AS {name}_scaled"
+    for name, src in (("home_value", "home_value"), ("baths", "baths"), ("beds", "beds"),
+                      ("finished_area", "finished_area"), ("is_coastal", "coastal_code"),
+                      ("in_zone", "zone_code")))
+
+_STATS = ", ".join(
+    f"avg(CAST({src} AS DOUBLE)) AS m_{name}, stddev_pop(CAST({src} AS DOUBLE)) AS s_{name}"
+    for name, src in (("home_value", "home_value"), ("baths", "baths"), ("beds", "beds"),
+                      ("finished_area", "finished_area"), ("is_coastal", "coastal_code"),
+                      ("in_zone", "zone_code")))
+
+_DATASET_CTES = f"""
+WITH prep AS ({PREPARED_TABLE_SQL}),
+s AS (SELECT *, CASE WHEN {_SHARE} < 0.2 THEN 'test' WHEN {_SHARE} < 0.4 THEN 'validate'
+                     ELSE 'train' END AS split,
+             CASE WHEN is_coastal THEN 0.0 ELSE 1.0 END AS coastal_code,
+             CASE WHEN in_zone THEN 0.0 ELSE 1.0 END AS zone_code
+      FROM prep),
+st AS (SELECT count(*) AS n_train, {_STATS} FROM s WHERE split = 'train'),
+ds AS (SELECT transaction_id, transactiondate, parcel_id, county, latitude, longitude,
+              home_value, prediction_error, baths, beds, finished_area, is_coastal, in_zone,
+              split, {_SCALED}
+       FROM s, st)"""
+
+PREPARE_DATASET_SQL = _DATASET_CTES + """
+SELECT * FROM ds
+"""
+
+EXPLORATION_TABLE_SQL = _DATASET_CTES + """
+SELECT * EXCLUDE (split) FROM ds WHERE split = 'train'
+"""
+
+SCALER_STATISTICS_SQL = _DATASET_CTES + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS feature, n_train, m_{name} AS mean, s_{name} AS std, "
+    f"CASE WHEN s_{name} = 0 THEN 1 ELSE s_{name} END AS divisor FROM st"
+    for name in ("home_value", "baths", "beds", "finished_area", "is_coastal", "in_zone"))

@@ -31,6 +31,7 @@ WITH_SQL = [
     (ex.band_extremes, ex.BAND_EXTREMES_SQL),
     (ex.coastal_flags_draft, ex.COASTAL_FLAGS_DRAFT_SQL),
     (ex.grid_sweep, ex.GRID_SWEEP_SQL),
+    (ex.train_flag_gaps, ex.TRAIN_FLAG_GAPS_SQL),
 ]
 
 

@@ -22,6 +22,12 @@ def data(spark, sf_medium):
     return pick("train"), pick("validate")
 
 
+def test_baselines_match_sql(spark, sf_medium):
+    from oracle import assert_same_rows
+    assert_same_rows(modeling.baseline_predictions(spark, sf_medium), sf_medium,
+                     modeling.BASELINE_PREDICTIONS_SQL)
+
+
 def test_ols_and_polynomials_match_lstsq(spark, sf_medium, data):
     (x, y), (xv, yv) = data
     board = {r.model: r for r in modeling.model_suite_scoreboard(spark, sf_medium).collect()}

@@ -13,6 +13,9 @@ STAGES = [
     (prep.clean_extract, prep.CLEAN_EXTRACT_SQL),
     (prep.outlier_filtered_extract, prep.OUTLIER_FILTERED_EXTRACT_SQL),
     (prep.prepared_table, prep.PREPARED_TABLE_SQL),
+    (prep.prepare_dataset, prep.PREPARE_DATASET_SQL),
+    (prep.exploration_table, prep.EXPLORATION_TABLE_SQL),
+    (prep.scaler_statistics, prep.SCALER_STATISTICS_SQL),
 ]
 
 
@@ -21,7 +24,7 @@ def test_stage_matches_sql(spark, sf_medium, job, sql):
     assert assert_same_rows(job(spark, sf_medium), sf_medium, sql) > 0
 
 
-@pytest.mark.parametrize("job,sql", STAGES[:3] + STAGES[3:], ids=lambda x: getattr(x, "__name__", "sql"))
+@pytest.mark.parametrize("job,sql", STAGES, ids=lambda x: getattr(x, "__name__", "sql"))
 def test_stage_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), odd_dir, sql)
 
