@@ -102,6 +102,36 @@ def pass_report(df: DataFrame, passes: Sequence[OutlierPass]) -> DataFrame:
     return df.sparkSession.createDataFrame(records, schema)
 
 
+def removed_rows(df: DataFrame, passes: Sequence[OutlierPass], keep: Sequence[str]) -> DataFrame:
+    """Rows the filter removes, each with the first pass that removed it.
+
+    Columns: pass, column_name, side ('low' at or below the lower bound,
+    'high' at or above the upper bound, 'missing' for a null value or
+    bound), value, then ``keep``.  With the survivors these rows make up
+    the input exactly.
+    """
+    first = None
+    for step in passes:
+        hit = ~step.keep()
+        first = (F.when(hit, F.lit(step.pass_no)) if first is None
+                 else first.when(hit, F.lit(step.pass_no)))
+    tagged = df.withColumn("pass", first.cast("int")).where(F.col("pass").isNotNull())
+    name = F.lit(None).cast("string")
+    value = F.lit(None).cast("double")
+    side = F.lit("missing")
+    for step in reversed(passes):
+        at = F.col("pass") == F.lit(step.pass_no)
+        v = F.col(step.column).cast("double")
+        name = F.when(at, F.lit(step.column)).otherwise(name)
+        value = F.when(at, v).otherwise(value)
+        if step.lower is not None:
+            side = (F.when(at & (v <= F.lit(step.lower)), F.lit("low"))
+                     .when(at & (v >= F.lit(step.upper)), F.lit("high"))
+                     .otherwise(side))
+    return tagged.select("pass", name.alias("column_name"), side.alias("side"),
+                         value.alias("value"), *keep)
+
+
 def quantile_trim(df: DataFrame, column: str, trims: dict[str, tuple[float, float]]) -> DataFrame:
     """Rows strictly between two exact quantiles of ``column``, once per trim.
 

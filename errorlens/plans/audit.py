@@ -195,7 +195,7 @@ def stage_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 _NARROW = f"WITH n AS ({prep.NARROW_EXTRACT_SQL})"
 

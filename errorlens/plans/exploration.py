@@ -259,7 +259,7 @@ def grid_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
                       presets.SWEEP_LAT_LIMIT, presets.SWEEP_LON_LIMIT, TARGET)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 _PREP = f"WITH prep AS ({prep.PREPARED_TABLE_SQL})"
 _CLEAN = f"WITH clean AS ({prep.CLEAN_EXTRACT_SQL})"

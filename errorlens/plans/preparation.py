@@ -7,6 +7,7 @@ Stages, each a job of its own:
 * ``clean_extract``: complete rows only, cast, renamed and decoded.
 * ``outlier_filtered_extract``: sequential strict IQR filters on value, baths,
   beds and area (``iqr_bounds`` reports each pass).
+* ``outlier_rows``: the removed sales, each with the pass that removed it.
 * ``prepared_table``: coastal-edge flag on the 0.0002 degree grid and the
   coastal-or-zone flag.
 * ``prepare_dataset``: hashed 60/20/20 split, flags encoded true as 0, and
@@ -27,7 +28,7 @@ from errorlens import presets
 from errorlens.functions.columns import decode_codes, inverted_flag, truncate_to_long
 from errorlens.operators.clean import drop_incomplete
 from errorlens.operators.geo import edge_flags, zone_flag
-from errorlens.operators.outliers import iqr_filter, pass_report
+from errorlens.operators.outliers import iqr_filter, pass_report, removed_rows
 from errorlens.operators.scaling import fit_standardizer
 from errorlens.operators.split import hash_split
 from errorlens.plans.workspace import Workspace, workspace
@@ -167,6 +168,13 @@ def iqr_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     return ws.stage("iqr_bounds", lambda: pass_report(clean(ws), outlier_passes(ws)[1]))
 
 
+def outlier_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales removed by the outlier filter, with the pass, column, side and value."""
+    ws = workspace(spark, base_dir)
+    return removed_rows(clean(ws), outlier_passes(ws)[1],
+                        ["transaction_id", "parcel_id", "county", "prediction_error"])
+
+
 def prepared_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outlier-filtered sales with the coastal-edge and coastal-or-zone flags."""
     return prepared(workspace(spark, base_dir))
@@ -188,7 +196,7 @@ def scaler_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     return scaler(workspace(spark, base_dir)).table(spark)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- equivalent SQL
 
 NARROW_EXTRACT_SQL = """
 SELECT s.id AS transaction_id, s.transactiondate, s.parcelid, p.fips, p.latitude, p.longitude,
@@ -299,3 +307,25 @@ SCALER_STATISTICS_SQL = _DATASET_CTES + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS feature, n_train, m_{name} AS mean, s_{name} AS std, "
     f"CASE WHEN s_{name} = 0 THEN 1 ELSE s_{name} END AS divisor FROM st"
     for name in ("home_value", "baths", "beds", "finished_area", "is_coastal", "in_zone"))
+
+OUTLIER_ROWS_SQL = f"""
+WITH c AS ({CLEAN_EXTRACT_SQL}),
+p1 AS ({_iqr_pass('c', 'home_value')}),
+p2 AS ({_iqr_pass('p1', 'baths')}),
+p3 AS ({_iqr_pass('p2', 'beds')}),
+p4 AS ({_iqr_pass('p3', 'finished_area')}),
+q AS (SELECT 1 AS pass, 'home_value' AS column_name, quantile_cont(CAST(home_value AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(home_value AS DOUBLE), 0.75) AS q3 FROM c
+      UNION ALL SELECT 2, 'baths', quantile_cont(baths, 0.25), quantile_cont(baths, 0.75) FROM p1
+      UNION ALL SELECT 3, 'beds', quantile_cont(beds, 0.25), quantile_cont(beds, 0.75) FROM p2
+      UNION ALL SELECT 4, 'finished_area', quantile_cont(CAST(finished_area AS DOUBLE), 0.25),
+                       quantile_cont(CAST(finished_area AS DOUBLE), 0.75) FROM p3),
+r AS (SELECT 1 AS pass, CAST(home_value AS DOUBLE) AS value, * FROM (SELECT * FROM c EXCEPT ALL SELECT * FROM p1)
+      UNION ALL SELECT 2, baths, * FROM (SELECT * FROM p1 EXCEPT ALL SELECT * FROM p2)
+      UNION ALL SELECT 3, beds, * FROM (SELECT * FROM p2 EXCEPT ALL SELECT * FROM p3)
+      UNION ALL SELECT 4, CAST(finished_area AS DOUBLE), * FROM (SELECT * FROM p3 EXCEPT ALL SELECT * FROM p4))
+SELECT CAST(r.pass AS INTEGER) AS pass, q.column_name,
+       CASE WHEN r.value <= q.q1 - 1.5 * (q.q3 - q.q1) THEN 'low' ELSE 'high' END AS side,
+       r.value, r.transaction_id, r.parcel_id, r.county, r.prediction_error
+FROM r JOIN q USING (pass)
+"""

@@ -74,7 +74,7 @@ def stream_latest_sale_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.col(c) for c in COLUMNS])
 
 
-# Reference SQL: distinct sales at each parcel's latest transaction date.
+# Equivalent SQL: distinct sales at each parcel's latest transaction date.
 LATEST_SALES_SQL = """
 SELECT DISTINCT parcelid, id, transactiondate, logerror FROM predictions_2017 p
 WHERE transactiondate = (SELECT max(transactiondate) FROM predictions_2017 q

@@ -1,4 +1,4 @@
-"""Exploration jobs agree with their reference SQL; tests and matrices with brute force."""
+"""Exploration jobs agree with their equivalent SQL; tests and matrices with brute force."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The preparation stages agree with their reference SQL on the sample tables."""
+"""The preparation stages agree with their equivalent SQL on the sample tables."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ STAGES = [
     (prep.narrow_extract, prep.NARROW_EXTRACT_SQL),
     (prep.clean_extract, prep.CLEAN_EXTRACT_SQL),
     (prep.outlier_filtered_extract, prep.OUTLIER_FILTERED_EXTRACT_SQL),
+    (prep.outlier_rows, prep.OUTLIER_ROWS_SQL),
     (prep.prepared_table, prep.PREPARED_TABLE_SQL),
     (prep.prepare_dataset, prep.PREPARE_DATASET_SQL),
     (prep.exploration_table, prep.EXPLORATION_TABLE_SQL),
@@ -73,3 +74,14 @@ def test_split_ignores_partitioning(spark, sf_medium):
     a = prep.split_rows(rows).select("transaction_id", "split")
     b = prep.split_rows(rows.repartition(13)).select("transaction_id", "split")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_removed_and_kept_rows_partition_the_input(spark, odd_dir):
+    removed = prep.outlier_rows(spark, odd_dir)
+    report = {r.pass_: r for r in prep.iqr_bounds(spark, odd_dir).withColumnRenamed(
+        "pass", "pass_").collect()}
+    per_pass = {r["pass"]: r["count"] for r in removed.groupBy("pass").count().collect()}
+    for number, r in report.items():
+        assert per_pass.get(number, 0) == r.rows_in - r.rows_out
+    total = removed.count() + prep.outlier_filtered_extract(spark, odd_dir).count()
+    assert total == prep.clean_extract(spark, odd_dir).count()
