@@ -251,16 +251,17 @@ def exact_distinct(df: DataFrame, columns: Sequence[str], nulls_count: bool = Fa
     One aggregate: Spark expands the rows once per distinct column and
     deduplicates (column, value) pairs map-side before the shuffle.
     """
-    aggs = []
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs += [F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}"),
                  F.count_if(F.col(f"`{c}`").isNull()).alias(f"z{i}")]
     wide = df.agg(*aggs)
-    return wide.select(F.explode(F.array(*[
+    return wide.select("_rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"),
                  (F.col(f"d{i}") + (F.when(F.col(f"z{i}") > 0, 1).otherwise(0)
                                      if nulls_count else F.lit(0))).cast("long").alias("distinct"))
-        for i, c in enumerate(columns)])).alias("_d")).select("_d.*")
+        for i, c in enumerate(columns)])).alias("_d")).select(
+        "_d.column_name", F.col("_rows").alias("rows"), "_d.distinct")
 
 
 def sketch_input(df: DataFrame, column: str):
@@ -296,7 +297,7 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14
     small = [c for i, c in enumerate(columns) if (est[f"_{i}"] or 0) < exact_below]
     exact = {}
     if small:
-        for r in exact_distinct(df, small).collect():
+        for r in exact_distinct(df, small).select("column_name", "distinct").collect():
             exact[r["column_name"]] = r["distinct"]
     rows = [(c, int(exact.get(c, est[f"_{i}"] or 0))) for i, c in enumerate(columns)]
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")

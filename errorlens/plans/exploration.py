@@ -191,9 +191,7 @@ def prediction_error_spread(spark: SparkSession, base_dir: str) -> DataFrame:
 def cardinality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct values (plus one when nulls occur) of every prepared column."""
     rows = _prepared(spark, base_dir)
-    counts = exact_distinct(rows, prep.PREPARED_COLUMNS, nulls_count=True)
-    total = rows.agg(F.count(F.lit(1)).alias("rows"))
-    return counts.join(F.broadcast(total), how="inner").select("column_name", "rows", "distinct")
+    return exact_distinct(rows, prep.PREPARED_COLUMNS, nulls_count=True)
 
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:

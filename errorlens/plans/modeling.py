@@ -199,7 +199,7 @@ def polynomial_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     info = [(poly_name(d), d, 1 + sum(1 for _, _, c in plan if len(c) <= d))
             for d in presets.POLY_DEGREES]
     meta = spark.createDataFrame(info, "model string, degree int, terms bigint")
-    return meta.join(board, "model", "left").select(
+    return F.broadcast(meta).join(board, "model", "left").select(
         "model", "degree", "terms", "train_rmse", "validate_rmse")
 
 
