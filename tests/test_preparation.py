@@ -85,3 +85,13 @@ def test_removed_and_kept_rows_partition_the_input(spark, odd_dir):
         assert per_pass.get(number, 0) == r.rows_in - r.rows_out
     total = removed.count() + prep.outlier_filtered_extract(spark, odd_dir).count()
     assert total == prep.clean_extract(spark, odd_dir).count()
+
+
+@pytest.mark.parametrize("where", ["sf_medium", "odd_dir"])
+def test_approximate_filter_stays_close(spark, request, where):
+    base = request.getfixturevalue(where)
+    exact = prep.outlier_filtered_extract(spark, base)
+    approx = prep.approx_outlier_filter(spark, base)
+    assert approx.exceptAll(prep.clean_extract(spark, base)).count() == 0
+    difference = exact.exceptAll(approx).count() + approx.exceptAll(exact).count()
+    assert difference <= 0.01 * exact.count()
