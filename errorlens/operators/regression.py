@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _FANOUT = 8
+# Largest total size of per-partition factors merged directly on the Spark driver.
+_DRIVER_MERGE_BYTES = 256 * 1024 * 1024
 
 
 # --------------------------------------------------------------------------- monomials
@@ -124,7 +126,7 @@ def design_factor(df: DataFrame, features: Sequence[str], label: str,
         r = np.linalg.qr(stacked, mode="r")
         return _r_rows(r, int(pdf["block"].iloc[0]) // _FANOUT)
 
-    while blocks > 1:
+    while blocks > 1 and blocks * width * width * 8 > _DRIVER_MERGE_BYTES:
         level = level.groupBy(
             (F.col("block") / F.lit(_FANOUT)).cast("long").alias("_g")).applyInPandas(
             lambda key, pdf: merge(pdf), schema)

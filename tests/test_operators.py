@@ -222,3 +222,22 @@ def test_kmeans_separated_groups(spark):
     labels = np.array([r.cluster for r in fit.assign(df).collect()])
     assert len(set(labels[:100])) == len(set(labels[100:200])) == len(set(labels[200:])) == 1
     assert math.isfinite(fit.cost)
+
+
+def test_factor_tree_merge_matches_lstsq(spark, monkeypatch):
+    from errorlens.operators import regression
+    monkeypatch.setattr(regression, "_DRIVER_MERGE_BYTES", 0)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 3))
+    y = 1.0 + x @ np.array([0.5, -2.0, 0.25]) + rng.normal(scale=0.1, size=3000)
+    df = frame(spark, [tuple(map(float, r)) + (float(v),) for r, v in zip(x, y)],
+               "a double, b double, c double, y double").repartition(20)
+    factor, n = design_factor(df, ["a", "b", "c"], "y", 2)
+    assert n == 3000
+    plan = regression.monomial_plan(3, 2)
+    fit = least_squares(summarize(factor, n, len(plan)))
+    design = np.hstack([np.ones((3000, 1)), regression.expand(x, plan)])
+    w, *_ = np.linalg.lstsq(design, y, rcond=None)
+    assert fit.intercept == pytest.approx(w[0], abs=1e-10)
+    assert fit.coef == pytest.approx(w[1:], abs=1e-10)
+    assert fit.train_sse == pytest.approx(float(np.sum((design @ w - y) ** 2)), rel=1e-9)
