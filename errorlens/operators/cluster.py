@@ -83,20 +83,26 @@ def kmeans_plus_plus(points: np.ndarray, k: int, rng: np.random.Generator) -> np
     return np.array(centres, dtype=float)
 
 
-def local_lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int = 300) -> np.ndarray:
-    """Lloyd iterations on the (bounded) seeding sample, to start close to an optimum."""
+def local_lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int = 100,
+                tol: float = 1e-9) -> np.ndarray:
+    """Lloyd iterations on the (bounded) seeding sample, to start close to an optimum.
+
+    Only a starting point: the iterations over all rows finish convergence.
+    """
     centres = centres.copy()
+    k, d = centres.shape
+    norms = (points * points).sum(axis=1)[:, None]
     for _ in range(max_iter):
-        dist = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        dist = norms - 2.0 * points @ centres.T + (centres * centres).sum(axis=1)[None, :]
         lab = dist.argmin(axis=1)
-        new = centres.copy()
-        for c in range(len(centres)):
-            members = points[lab == c]
-            if len(members):
-                new[c] = members.mean(axis=0)
-        if np.array_equal(new, centres):
-            break
+        counts = np.bincount(lab, minlength=k)
+        sums = np.stack([np.bincount(lab, weights=points[:, j], minlength=k) for j in range(d)],
+                        axis=1)
+        new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
+        moved = float(np.max(np.abs(new - centres)))
         centres = new
+        if moved <= tol * max(1.0, float(np.max(np.abs(centres)))):
+            break
     return centres
 
 
