@@ -3,7 +3,10 @@ decompositions and residuals.
 
 All models of a prediction table are scored by one grouped aggregate over
 the table (one scan, partial aggregation map-side); the per-split results
-are reshaped afterwards.
+are reshaped afterwards.  The total sum of squares is summed around each
+split's order-independent mean in the same aggregate as every model's
+squared error, so a model that predicts exactly that mean scores R² = 0
+and never beats the mean baseline, whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -19,22 +22,43 @@ def quoted(name: str):
     return F.col(f"`{name}`")
 
 
+def stable_mean(c):
+    """Mean whose value does not depend on row order or partitioning.
+
+    The sum is taken in exact decimal arithmetic (18 decimal places), so
+    every job that averages the same rows gets the same double.
+    """
+    return F.avg(c.cast("decimal(38,18)")).cast("double")
+
+
+def split_means(pred: DataFrame, label: str, split: str) -> dict:
+    """Order-independent mean of the label per split (a few numbers)."""
+    rows = pred.where(F.col(label).isNotNull()).groupBy(split).agg(
+        stable_mean(F.col(label).cast("double")).alias("m")).collect()
+    return {r[split]: r["m"] for r in rows}
+
+
 def _per_split(pred: DataFrame, models: Sequence[str], label: str, split: str) -> DataFrame:
     y = F.col(label).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y).alias("ybar"), F.var_pop(y).alias("yvar")]
+    means = split_means(pred, label, split)
+    ybar = F.lit(None).cast("double")
+    for key, m in means.items():
+        ybar = F.when(F.col(split) == F.lit(key), F.lit(m)).otherwise(ybar)
+    dev = y - ybar
+    aggs = [F.count(F.lit(1)).alias("n"), F.first(ybar).alias("ybar"),
+            F.sum(dev * dev).alias("sst")]
     for i, m in enumerate(models):
         e = y - quoted(m).cast("double")
         aggs += [F.sum(e * e).alias(f"sse{i}"), F.avg(quoted(m)).alias(f"mh{i}"),
                  F.var_pop(quoted(m)).alias(f"vh{i}")]
     wide = pred.where(F.col(label).isNotNull()).groupBy(split).agg(*aggs)
-    stacked = wide.select(split, "n", "ybar", "yvar", F.explode(F.array(*[
+    stacked = wide.select(split, "n", "ybar", "sst", F.explode(F.array(*[
         F.struct(F.lit(m).alias("model"), F.col(f"sse{i}").alias("sse"),
                  F.col(f"mh{i}").alias("mh"), F.col(f"vh{i}").alias("vh"))
         for i, m in enumerate(models)])).alias("_m"))
     n = F.col("n").cast("double")
     return stacked.select(
-        F.col(split).alias("split"), "_m.model", "n", "_m.sse",
-        (F.col("yvar") * n).alias("sst"),
+        F.col(split).alias("split"), "_m.model", "n", "_m.sse", "sst",
         (n * (F.col("_m.vh") + (F.col("_m.mh") - F.col("ybar")) * (F.col("_m.mh") - F.col("ybar")))
          ).alias("ess"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from errorlens import presets
-from errorlens.operators.metrics import decomposition, residuals, scoreboard
+from errorlens.operators.metrics import decomposition, residuals, scoreboard, stable_mean
 from errorlens.operators.quantiles import exact_quantiles, widen
 from errorlens.operators.regression import (
     LinearFit,
@@ -83,7 +83,7 @@ def baselines(rows: DataFrame, splits: Sequence[str] = ("train", "validate")) ->
     """Mean and median target of each split, each from its own rows."""
     scored = rows.where(F.col("split").isin(list(splits)))
     means = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"),
-                                        F.avg(TARGET).alias("mean_bl"))
+                                        stable_mean(F.col(TARGET)).alias("mean_bl"))
     medians = widen(exact_quantiles(scored, [TARGET], [0.5], ["split"]), ["split"],
                     {0.5: "median_bl"})
     return means.join(medians, "split", "left").select("split", "n", "mean_bl", "median_bl")

@@ -69,7 +69,7 @@ def test_lasso_optimality(spark, sf_medium, data):
 def test_scoreboard_laws(spark, sf_medium):
     board = {r.model: r for r in modeling.model_suite_scoreboard(spark, sf_medium).collect()}
     assert set(board) == set(modeling.MODELS)
-    assert abs(board["mean_bl"].train_r2) < 1e-12 and abs(board["mean_bl"].validate_r2) < 1e-12
+    assert board["mean_bl"].train_r2 == 0.0 and board["mean_bl"].validate_r2 == 0.0
     assert board["ols_preds"].train_rmse <= board["mean_bl"].train_rmse
     for d in presets.POLY_DEGREES:
         assert board[modeling.poly_name(d)].train_rmse <= board["ols_preds"].train_rmse + 1e-12
