@@ -5,14 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null in any of ``columns`` (all columns by default)."""
     return df.na.drop("any", subset=list(columns) if columns else None)
-
-
-def null_count_columns(df: DataFrame, columns: Sequence[str]) -> list:
-    """Aggregate expressions counting nulls per column, named by the column."""
-    return [F.count_if(F.col(c).isNull()).alias(c) for c in columns]

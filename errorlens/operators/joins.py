@@ -47,12 +47,3 @@ def maybe_broadcast(df: DataFrame, rows: int | None = None,
 def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a code lookup to the facts on ``key``; broadcast it when its size allows."""
     return facts.join(maybe_broadcast(dim), key, how)
-
-
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Join condition that matches keys null-to-null, so a null group still joins."""
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond

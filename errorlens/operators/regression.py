@@ -53,11 +53,6 @@ def monomial_plan(n_features: int, max_degree: int) -> list[tuple[int, int, tupl
     return plan
 
 
-def terms_up_to(n_features: int, degree: int) -> int:
-    """Number of monomials of degree 1..degree (without the constant)."""
-    return len(monomial_plan(n_features, degree))
-
-
 def expand(x: np.ndarray, plan: list[tuple[int, int, tuple]]) -> np.ndarray:
     """Columns of all monomials of ``plan`` for the rows of ``x``."""
     out = np.empty((x.shape[0], len(plan)), dtype=np.float64)
@@ -66,17 +61,6 @@ def expand(x: np.ndarray, plan: list[tuple[int, int, tuple]]) -> np.ndarray:
     return out
 
 
-def monomial_names(features: Sequence[str], plan) -> list[str]:
-    names = []
-    for _, _, combo in plan:
-        parts = []
-        for j in sorted(set(combo)):
-            k = combo.count(j)
-            parts.append(features[j] if k == 1 else f"{features[j]}^{k}")
-        names.append(" ".join(parts))
-    return names
-
-
 # --------------------------------------------------------------------------- TSQR
 
 def _r_rows(r: np.ndarray, block: int) -> pd.DataFrame:
@@ -286,12 +270,6 @@ def tweedie_irls(df: DataFrame, features: Sequence[str], label: str, power: floa
     return LinearFit(float(beta[0]), beta[1:], p)
 
 
-def polynomial_prediction(fit: LinearFit, x: np.ndarray, plan) -> np.ndarray:
-    """Predictions of a fit on the first ``fit.terms`` monomials of ``plan``."""
-    cols = expand(x, plan[: fit.terms])
-    return fit.intercept + cols @ fit.coef
-
-
 def linear_prediction(fit: LinearFit, features: Sequence[str]):
     """JVM-side prediction column b + sum w_j x_j for a degree-1 fit."""
     expr = F.lit(float(fit.intercept))

@@ -11,7 +11,6 @@ lost nor doubled.  The result equals the batch extract as a multiset.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from errorlens import presets
@@ -71,7 +70,3 @@ def stream_narrow_extract(spark: SparkSession, base_dir: str) -> DataFrame:
                                  f"{folder}/rows", f"{folder}/checkpoint")
     query.awaitTermination()
     return read_sink(spark, f"{folder}/rows").select(*extract.NARROW_COLUMNS)
-
-
-def narrow_columns() -> list:
-    return [F.col(c) for c in extract.NARROW_COLUMNS]
