@@ -241,3 +241,16 @@ def test_factor_tree_merge_matches_lstsq(spark, monkeypatch):
     assert fit.intercept == pytest.approx(w[0], abs=1e-10)
     assert fit.coef == pytest.approx(w[1:], abs=1e-10)
     assert fit.train_sse == pytest.approx(float(np.sum((design @ w - y) ** 2)), rel=1e-9)
+
+
+def test_session_settings():
+    from pyspark.sql import SparkSession
+
+    from errorlens.session import RECOMMENDED, configure
+
+    builder = configure(SparkSession.builder, checkpoint_dir="/shared/ckpt", shuffle_partitions=64)
+    options = builder._options
+    for key, value in RECOMMENDED.items():
+        assert options[key] == value
+    assert options["spark.checkpoint.dir"] == "/shared/ckpt"
+    assert options["spark.sql.shuffle.partitions"] == "64"
