@@ -248,7 +248,7 @@ def test_session_settings():
 
     from errorlens.session import RECOMMENDED, configure
 
-    builder = configure(SparkSession.builder, checkpoint_dir="/shared/ckpt", shuffle_partitions=64)
+    builder = configure(SparkSession.Builder(), checkpoint_dir="/shared/ckpt", shuffle_partitions=64)
     options = builder._options
     for key, value in RECOMMENDED.items():
         assert options[key] == value
