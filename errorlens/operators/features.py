@@ -1,0 +1,47 @@
+"""Feature columns: monomial expansion and assembly into MLlib vectors.
+
+``polynomial_features`` adds every monomial of the chosen columns up to a
+degree as ordinary double columns built from products, in graded order
+(degree 1, then 2, ...), so they stay inside whole-stage code generation.
+``assemble`` packs named columns into one vector column in the given order,
+for MLlib estimators; the analysis itself keeps features as named columns.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from errorlens.operators.regression import monomial_plan
+
+
+def monomial_name(features: Sequence[str], exponents: tuple) -> str:
+    """Name of a monomial, e.g. ``a*b^2`` for exponents (0, 1, 1)."""
+    parts = []
+    for j in sorted(set(exponents)):
+        k = exponents.count(j)
+        parts.append(features[j] if k == 1 else f"{features[j]}^{k}")
+    return "*".join(parts)
+
+
+def polynomial_features(df: DataFrame, features: Sequence[str], degree: int,
+                        keep_linear: bool = True) -> DataFrame:
+    """Add all monomials of ``features`` of total degree 2..degree (and keep degree 1)."""
+    feats = list(features)
+    plan = monomial_plan(len(feats), degree)
+    exprs: list = []
+    for parent, var, combo in plan:
+        term = F.col(feats[var]).cast("double")
+        exprs.append(term if parent < 0 else exprs[parent] * term)
+    new = {monomial_name(feats, combo): e for (_, _, combo), e in zip(plan, exprs)
+           if len(combo) > 1 or not keep_linear}
+    return df.withColumns(new)
+
+
+def assemble(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
+    """Pack ``columns`` (in this order) into one MLlib vector column."""
+    return VectorAssembler(inputCols=list(columns), outputCol=output,
+                           handleInvalid="keep").transform(df)
