@@ -109,3 +109,40 @@ def test_compare_feature_sets(spark, sf_medium):
     assert len(rows) == 48
     for name in ("coastal_cluster", "coastal_zone", "coastal_only"):
         assert sum(r.best for r in rows if r.feature_set == name) == 1
+
+
+def test_tweedie_sweep_ridge_and_skips(spark, sf_medium, data):
+    (x, y), (xv, yv) = data
+    rows = {r.model: r for r in modeling.tweedie_sweep(spark, sf_medium).collect()}
+    assert len(rows) == 32
+    n = len(y)
+    xc, yc = x - x.mean(axis=0), y - y.mean()
+    for alpha in presets.ALPHAS:
+        r = rows[modeling.tweedie_name(0, alpha)]
+        w = np.linalg.solve(xc.T @ xc / n + alpha * np.eye(6), xc.T @ yc / n)
+        b = y.mean() - x.mean(axis=0) @ w
+        assert r.status == "fitted"
+        assert r.train_rmse == pytest.approx(np.sqrt(np.mean((b + x @ w - y) ** 2)), rel=1e-9)
+        assert r.validate_rmse == pytest.approx(np.sqrt(np.mean((b + xv @ w - yv) ** 2)), rel=1e-9)
+    negative = y.min() < 0
+    for power in (1, 2, 3):
+        for alpha in presets.ALPHAS:
+            r = rows[modeling.tweedie_name(power, alpha)]
+            if negative:
+                assert r.status == "skipped" and r.train_rmse is None
+
+
+def test_cluster_then_regress_ols_matches_lstsq(spark, sf_medium):
+    board = {r.model: r for r in clustering.cluster_then_regress(spark, sf_medium).collect()}
+    rows = clustering.kmeans_clusters(spark, sf_medium).collect()
+    chosen = [r.cluster for r in clustering.cluster_profile(spark, sf_medium).collect() if r.chosen][0]
+    errors = {r.transaction_id: r.prediction_error
+              for r in prep.prepare_dataset(spark, sf_medium).collect()}
+    train = [r for r in rows if r.split == "train"]
+    x = np.array([[r[c] for c in clustering.CLUSTER_FEATURES] + [float(r.cluster == chosen)]
+                  for r in train])
+    y = np.array([errors[r.transaction_id] for r in train])
+    a = np.hstack([np.ones((len(x), 1)), x])
+    w, *_ = np.linalg.lstsq(a, y, rcond=None)
+    assert board["ols_preds"].train_rmse == pytest.approx(np.sqrt(np.mean((a @ w - y) ** 2)), rel=1e-9)
+    assert board["mean_bl"].train_r2 == 0.0
