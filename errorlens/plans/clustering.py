@@ -77,17 +77,26 @@ def regression_rows(ws: Workspace) -> DataFrame:
 
 
 def cluster_suite(ws: Workspace) -> modeling.Suite:
-    return ws.stage("suite_cluster",
-                    lambda: modeling.fit_suite(regression_rows(ws), REGRESSION_FEATURES))
+    return ws.stage("suite_cluster", lambda: modeling.fit_suite(
+        regression_rows(ws), REGRESSION_FEATURES, modeling.split_baselines(ws)))
 
 
 def coastal_only_suite(ws: Workspace) -> modeling.Suite:
-    return ws.stage("suite_coastal_only",
-                    lambda: modeling.fit_suite(prep.dataset(ws), presets.SCALED_FEATURES[:5]))
+    return ws.stage("suite_coastal_only", lambda: modeling.fit_suite(
+        prep.dataset(ws), presets.SCALED_FEATURES[:5], modeling.split_baselines(ws)))
 
 
 def _board(rows: DataFrame, suite: modeling.Suite) -> DataFrame:
-    return scoreboard(modeling.predictions(rows, suite), modeling.MODELS)
+    return modeling.small_table(scoreboard(modeling.predictions(rows, suite), modeling.MODELS))
+
+
+def cluster_board(ws: Workspace) -> DataFrame:
+    return ws.stage("board_cluster", lambda: _board(regression_rows(ws), cluster_suite(ws)))
+
+
+def coastal_only_board(ws: Workspace) -> DataFrame:
+    return ws.stage("board_coastal_only",
+                    lambda: _board(prep.dataset(ws), coastal_only_suite(ws)))
 
 
 # --------------------------------------------------------------------------- jobs
@@ -105,17 +114,16 @@ def cluster_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_then_regress(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores of the sixteen models on the clustering features plus the chosen-cluster flag."""
-    ws = workspace(spark, base_dir)
-    return _board(regression_rows(ws), cluster_suite(ws))
+    return cluster_board(workspace(spark, base_dir))
 
 
 def compare_feature_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sixteen-model scores for three feature sets, with the best model of each."""
     ws = workspace(spark, base_dir)
     sets = [
-        ("coastal_cluster", _board(regression_rows(ws), cluster_suite(ws))),
-        ("coastal_zone", modeling.model_suite_scoreboard(spark, base_dir)),
-        ("coastal_only", _board(prep.dataset(ws), coastal_only_suite(ws))),
+        ("coastal_cluster", cluster_board(ws)),
+        ("coastal_zone", modeling.main_board(ws)),
+        ("coastal_only", coastal_only_board(ws)),
     ]
     out = None
     for name, board in sets:

@@ -89,8 +89,12 @@ def baselines(rows: DataFrame, splits: Sequence[str] = ("train", "validate")) ->
     return means.join(medians, "split", "left").select("split", "n", "mean_bl", "median_bl")
 
 
-def fit_suite(rows: DataFrame, features: Sequence[str]) -> Suite:
-    """Fit OLS, lasso and polynomial models on the train rows of ``rows``."""
+def fit_suite(rows: DataFrame, features: Sequence[str],
+              baseline_table: DataFrame | None = None) -> Suite:
+    """Fit OLS, lasso and polynomial models on the train rows of ``rows``.
+
+    ``baseline_table`` reuses already computed split baselines of the same rows.
+    """
     features = tuple(features)
     train = rows.where(F.col("split") == "train")
     factor, n = design_factor(train, features, TARGET, MAX_DEGREE)
@@ -103,7 +107,7 @@ def fit_suite(rows: DataFrame, features: Sequence[str]) -> Suite:
     for degree in presets.POLY_DEGREES:
         terms = sum(1 for _, _, combo in plan if len(combo) <= degree)
         poly[degree] = least_squares(summarize(factor, n, terms))
-    base = baselines(rows).persist()
+    base = baseline_table if baseline_table is not None else baselines(rows).persist()
     return Suite(features, n, factor, ols, fits, poly, base)
 
 
@@ -142,8 +146,23 @@ def predictions(rows: DataFrame, suite: Suite, keep: Sequence[str] = ("transacti
 
 # --------------------------------------------------------------------------- workspace stages
 
+def split_baselines(ws: Workspace) -> DataFrame:
+    """Mean and median target per split; the same for every feature set."""
+    return ws.stage("baselines", lambda: small_table(baselines(prep.dataset(ws))))
+
+
+def small_table(df: DataFrame) -> DataFrame:
+    """Materialize a small result (a few rows) as a local table, computed once."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
 def main_suite(ws: Workspace) -> Suite:
-    return ws.stage("suite_main", lambda: fit_suite(prep.dataset(ws), FEATURES))
+    return ws.stage("suite_main",
+                    lambda: fit_suite(prep.dataset(ws), FEATURES, split_baselines(ws)))
+
+
+def main_board(ws: Workspace) -> DataFrame:
+    return ws.stage("board_main", lambda: small_table(scoreboard(main_predictions(ws), MODELS)))
 
 
 def main_predictions(ws: Workspace) -> DataFrame:
@@ -155,7 +174,7 @@ def main_predictions(ws: Workspace) -> DataFrame:
 
 def baseline_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean and median prediction error of the train and validate splits."""
-    return main_suite(workspace(spark, base_dir)).baselines
+    return split_baselines(workspace(spark, base_dir))
 
 
 def _terms(fit: LinearFit, names: Sequence[str]) -> list[tuple[str, float]]:
@@ -178,7 +197,7 @@ def lasso_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_suite_scoreboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and validate RMSE and R-squared of the sixteen models."""
-    return scoreboard(main_predictions(workspace(spark, base_dir)), MODELS)
+    return main_board(workspace(spark, base_dir))
 
 
 def model_error_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
