@@ -56,7 +56,7 @@ def stored_extract(ws: Workspace, refresh: bool = False) -> DataFrame:
 
     if refresh:
         ws.forget()
-    folder = store_path(ws.spark, "narrow_extract", ws.source)
+    folder = store_path(ws.spark, "narrow_extract", ws.source, extract.NARROW_DEFINITION)
     return ws.stage("narrow", lambda: materialize_once(ws.spark, folder, build, refresh))
 
 

@@ -23,6 +23,11 @@ from errorlens import presets
 from errorlens.operators.joins import check_many, join_dimension
 from errorlens.sources.tables import LOOKUPS, PROPERTY_COLUMNS
 
+def definition_key(*parts) -> str:
+    """Text identifying an extract definition, part of the key of its stored copies."""
+    return "|".join(str(p) for p in parts)
+
+
 NARROW_COLUMNS = (
     "transaction_id", "transactiondate", "parcelid", "fips", "latitude", "longitude",
     "taxvaluedollarcnt", "logerror", "bathroomcnt", "bedroomcnt",
@@ -30,6 +35,10 @@ NARROW_COLUMNS = (
 )
 
 
+NARROW_DEFINITION = definition_key(
+    "narrow", 1, NARROW_COLUMNS, presets.SINGLE_FAMILY_CODE, presets.SALE_START, presets.SALE_END)
+
+
 def _date(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 

@@ -42,7 +42,11 @@ def store_root(spark: SparkSession) -> str:
 
 
 def store_path(spark: SparkSession, name: str, *identity: str) -> str:
-    """Folder of the stored result ``name`` for the given source identity."""
+    """Folder of the stored result ``name`` for the given identity.
+
+    The identity names the sources and the definition of the result, so a
+    changed definition never reads a copy stored under an older one.
+    """
     digest = hashlib.sha1("\x1f".join(identity).encode()).hexdigest()[:16]
     return f"{store_root(spark)}/errorlens/{name}/{digest}"
 

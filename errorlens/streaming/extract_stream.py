@@ -64,7 +64,8 @@ def stream_narrow_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     The sink and checkpoint live in the shared store, keyed by the source
     folder, so running again resumes the same query instead of starting over.
     """
-    folder = store_path(spark, "stream_narrow_extract", absolute_source(base_dir))
+    folder = store_path(spark, "stream_narrow_extract", absolute_source(base_dir),
+                        extract.NARROW_DEFINITION)
     properties = read_table(spark, base_dir, "properties_2017")
     query = start_extract_stream(spark, table_path(base_dir, "predictions_2017"), properties,
                                  f"{folder}/rows", f"{folder}/checkpoint")

@@ -66,7 +66,8 @@ def start_upsert_stream(spark: SparkSession, transactions_path: str, table_dir:
 
 def stream_latest_sale_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the upsert stream over ``base_dir``'s transactions and read the table."""
-    folder = store_path(spark, "stream_latest_sale", absolute_source(base_dir))
+    folder = store_path(spark, "stream_latest_sale", absolute_source(base_dir),
+                        extract.definition_key("latest_sale", 1, COLUMNS))
     query = start_upsert_stream(spark, table_path(base_dir, "predictions_2017"),
                                 f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
