@@ -64,7 +64,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     if widest <= direct_limit:
         return _direct_quantiles(long, keys, probs)
     freq = long.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("w"))
-    ranked = exclusive_prefix_sums(freq, keys, "v", ["w"], buckets)
+    ranked = exclusive_prefix_sums(freq, keys, "v", ["w"], buckets, direct_limit)
     sizes = freq.groupBy(*keys).agg(F.sum("w").alias("n"))
     wanted = (
         sizes.select(*keys, "n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))

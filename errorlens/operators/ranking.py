@@ -32,6 +32,9 @@ from pyspark.sql.window import Window
 
 DEFAULT_BUCKETS = 256
 DIRECT_LIMIT = 500_000
+# Most key groups whose per-group tables (boundaries, offsets, wanted ranks)
+# are broadcast; these tables have groups x buckets rows.
+MAX_GROUPS = 10_000
 _BOUNDARY_ACCURACY = 10000
 
 
@@ -39,11 +42,16 @@ def widest_group(df: DataFrame, keys: Sequence[str], value: str) -> int:
     """Upper estimate of the largest number of distinct ``value``s in one key group.
 
     HyperLogLog estimate with 5% relative error, inflated by 20% so that it
-    bounds the true count; 0 when ``df`` is empty.
+    bounds the true count; 0 when ``df`` is empty.  The same job counts the
+    key groups and refuses more than ``MAX_GROUPS``, which bounds every
+    per-group table the quantile and ranking operators broadcast.
     """
     per_key = df.groupBy(*keys).agg(F.approx_count_distinct(value, 0.05).alias("_d"))
-    got = per_key.agg(F.max("_d")).collect()[0][0]
-    return 0 if got is None else int(got * 1.2) + 1
+    row = per_key.agg(F.max("_d").alias("d"), F.count(F.lit(1)).alias("g")).collect()[0]
+    if row["g"] > MAX_GROUPS:
+        raise ValueError(f"{row['g']} key groups; ranking and exact quantiles "
+                         f"support at most {MAX_GROUPS} (segments, not entities)")
+    return 0 if row["d"] is None else int(row["d"] * 1.2) + 1
 
 
 def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
@@ -62,7 +70,8 @@ def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
         keyed = freq.withColumn("_key", F.explode(F.array(F.lit(0))))
         out = exclusive_prefix_sums(keyed, ["_key"], order, weights, buckets, direct_limit)
         return out.drop("_key")
-    if widest_group(freq, keys, order) <= direct_limit:
+    widest = widest_group(freq, keys, order)
+    if widest <= direct_limit:
         before = Window.partitionBy(*keys).orderBy(order).rowsBetween(
             Window.unboundedPreceding, -1)
         return freq.select(*freq.columns, *[

@@ -61,3 +61,11 @@ def test_rank_test_ignores_partitioning(skewed):
     b = rank_sum_test(flagged.repartition(17, "id"), "f", "e").collect()[0]
     assert (a.n1, a.n2, a.u) == (b.n1, b.n2, b.u)
     assert a.z == pytest.approx(b.z, rel=1e-12)
+
+
+def test_too_many_groups_is_refused(spark, monkeypatch):
+    from errorlens.operators import ranking
+    monkeypatch.setattr(ranking, "MAX_GROUPS", 5)
+    df = spark.range(100).selectExpr("CAST(id AS STRING) AS g", "CAST(id AS DOUBLE) AS x")
+    with pytest.raises(ValueError):
+        exact_quantiles(df, ["x"], [0.5], ["g"])
