@@ -70,10 +70,15 @@ def profile(ws: Workspace) -> DataFrame:
     return ws.stage("cluster_profile", build)
 
 
-def regression_rows(ws: Workspace) -> DataFrame:
-    chosen = profile(ws)[1]
-    return clustered(ws).withColumn(
-        "in_chosen", (F.col("cluster") == F.lit(chosen)).cast("double"))
+def membership(df: DataFrame, cluster_id: int, cluster: str = "cluster",
+               name: str = "in_chosen") -> DataFrame:
+    """Add a 0/1 feature marking rows of one cluster (left unscaled)."""
+    return df.withColumn(name, (F.col(cluster) == F.lit(cluster_id)).cast("double"))
+
+
+def regression_rows(ws: Workspace, cluster_id: int | None = None) -> DataFrame:
+    """Clustered sales with the membership flag of ``cluster_id`` (default: the chosen one)."""
+    return membership(clustered(ws), profile(ws)[1] if cluster_id is None else cluster_id)
 
 
 def cluster_suite(ws: Workspace) -> modeling.Suite:

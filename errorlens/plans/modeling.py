@@ -79,14 +79,28 @@ class Suite:
         return summarize(self.factor, self.n_train, terms)
 
 
-def baselines(rows: DataFrame, splits: Sequence[str] = ("train", "validate")) -> DataFrame:
-    """Mean and median target of each split, each from its own rows."""
+def baselines(rows: DataFrame, splits: Sequence[str] = ("train", "validate"),
+              own_split: bool = True) -> DataFrame:
+    """Mean and median target per split.
+
+    By default each split's baseline comes from its own rows, as the original
+    analysis scored them (so the mean baseline has R² = 0 everywhere).  With
+    ``own_split=False`` both values are fitted on the train rows and applied
+    to every split, which is the held-out baseline a model should beat.
+    """
     scored = rows.where(F.col("split").isin(list(splits)))
-    means = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"),
-                                        stable_mean(F.col(TARGET)).alias("mean_bl"))
-    medians = widen(exact_quantiles(scored, [TARGET], [0.5], ["split"]), ["split"],
+    counts = scored.groupBy("split").agg(F.count(F.lit(1)).alias("n"))
+    source = scored if own_split else rows.where(F.col("split") == "train")
+    means = source.groupBy("split").agg(stable_mean(F.col(TARGET)).alias("mean_bl"))
+    medians = widen(exact_quantiles(source, [TARGET], [0.5], ["split"]), ["split"],
                     {0.5: "median_bl"})
-    return means.join(medians, "split", "left").select("split", "n", "mean_bl", "median_bl")
+    fitted = means.join(medians, "split", "left")
+    if own_split:
+        return counts.join(fitted, "split", "left").select("split", "n", "mean_bl", "median_bl")
+    train = fitted.select("mean_bl", "median_bl").collect()
+    mean_bl, median_bl = (train[0]["mean_bl"], train[0]["median_bl"]) if train else (None, None)
+    return counts.select("split", "n", F.lit(mean_bl).cast("double").alias("mean_bl"),
+                         F.lit(median_bl).cast("double").alias("median_bl"))
 
 
 def fit_suite(rows: DataFrame, features: Sequence[str],

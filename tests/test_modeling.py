@@ -146,3 +146,21 @@ def test_cluster_then_regress_ols_matches_lstsq(spark, sf_medium):
     w, *_ = np.linalg.lstsq(a, y, rcond=None)
     assert board["ols_preds"].train_rmse == pytest.approx(np.sqrt(np.mean((a @ w - y) ** 2)), rel=1e-9)
     assert board["mean_bl"].train_r2 == 0.0
+
+
+def test_train_fitted_baselines(spark, sf_medium, data):
+    (x, y), _ = data
+    rows = prep.prepare_dataset(spark, sf_medium)
+    got = {r.split: r for r in modeling.baselines(rows, own_split=False).collect()}
+    for split in ("train", "validate"):
+        assert got[split].mean_bl == pytest.approx(y.mean(), abs=1e-12)
+        assert got[split].median_bl == pytest.approx(float(np.median(y)), abs=1e-12)
+    assert got["validate"].n == rows.where("split = 'validate'").count()
+
+
+def test_membership_flag_for_any_cluster(spark, sf_medium):
+    from errorlens.plans.workspace import workspace
+    ws = workspace(spark, sf_medium)
+    for cluster_id in (0, 3):
+        rows = clustering.regression_rows(ws, cluster_id).collect()
+        assert all(r.in_chosen == float(r.cluster == cluster_id) for r in rows)
