@@ -20,7 +20,7 @@ from errorlens.plans.workspace import Workspace, workspace
 from errorlens.sources import extract
 from errorlens.sources.csv_io import read_csv, write_keyed_csv
 from errorlens.sources.store import new_version, store_path
-from errorlens.sources.tables import LOOKUPS
+from errorlens.sources.tables import LOOKUPS, PROPERTY_COLUMNS
 
 HIGH_MISSING = 0.50
 MODERATE_MISSING = 0.05
@@ -245,3 +245,48 @@ SELECT 'all' AS predicate, count(*) AS rows FROM c
 UNION ALL SELECT 'single_family', count(*) FILTER (WHERE propertylandusedesc = 'Single Family Residential') FROM c
 UNION ALL SELECT 'any_of', count(*) FILTER (WHERE {_ANY_OF}) FROM c
 """
+
+
+def _wide_columns() -> list[tuple[str, str]]:
+    """(name, type) of the wide extract's columns, in order."""
+    names = [n for n, _ in PROPERTY_COLUMNS if n not in ("id", "parcelid")]
+    kinds = {n: t.simpleString() for n, t in PROPERTY_COLUMNS}
+    lead = [("parcelid", "bigint"), ("transactiondate", "date"), ("property_id", "bigint"),
+            ("transaction_id", "bigint")]
+    return (lead + [(n, kinds[n]) for n in names] + [("logerror", "double")]
+            + [(desc, "string") for _, desc in LOOKUPS.values()])
+
+
+_LOOKUP_JOINS = "\n".join(
+    f"  LEFT JOIN {name} ON p.{key} = {name}.{key}" for name, (key, _) in LOOKUPS.items())
+
+WIDE_EXTRACT_SQL = f"""
+WITH j AS (
+  SELECT s.parcelid, s.transactiondate, p.id AS property_id, s.id AS transaction_id,
+         {", ".join(f"p.{n}" for n, _ in PROPERTY_COLUMNS if n not in ("id", "parcelid"))},
+         s.logerror, {", ".join(f"{name}.{desc}" for name, (_, desc) in LOOKUPS.items())}
+  FROM predictions_2017 s JOIN properties_2017 p ON s.parcelid = p.parcelid
+{_LOOKUP_JOINS}
+  LEFT JOIN unique_properties u ON s.parcelid = u.parcelid
+  WHERE s.transactiondate BETWEEN DATE '2017-01-01' AND DATE '2017-12-31'
+    AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
+    AND propertylandusetype.propertylandusedesc = 'Single Family Residential')
+SELECT * FROM j
+WHERE transactiondate = (SELECT max(transactiondate) FROM j k WHERE k.parcelid = j.parcelid)
+"""
+
+NULL_PROFILE_SQL = f"WITH w AS ({WIDE_EXTRACT_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count({name}) AS non_null, "
+    f"count(*) - count({name}) AS missing, "
+    f"CASE WHEN count(*) > 0 THEN round_even(100.0 * (count(*) - count({name})) / count(*), 2) END "
+    f"AS missing_pct FROM w"
+    for name, kind in _wide_columns())
+
+PRUNE_SPARSE_COLUMNS_SQL = f"WITH p AS ({NULL_PROFILE_SQL})" + """
+SELECT column_name, CAST(missing AS DOUBLE) / (missing + non_null) AS missing_share,
+       CASE WHEN CAST(missing AS DOUBLE) / (missing + non_null) >= 0.5 THEN 'high'
+            WHEN CAST(missing AS DOUBLE) / (missing + non_null) >= 0.05 THEN 'moderate'
+            ELSE 'low' END AS tier,
+       CAST(missing AS DOUBLE) / (missing + non_null) < 0.05 AS kept
+FROM p
+"""

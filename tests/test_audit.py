@@ -18,6 +18,9 @@ WITH_SQL = [
     (audit.unmatched_lookup_codes, audit.UNMATCHED_LOOKUP_CODES_SQL),
     (audit.filter_any_of, audit.FILTER_ANY_OF_SQL),
     (audit.filter_coverage, audit.FILTER_COVERAGE_SQL),
+    (audit.wide_extract, audit.WIDE_EXTRACT_SQL),
+    (audit.null_profile, audit.NULL_PROFILE_SQL),
+    (audit.prune_sparse_columns, audit.PRUNE_SPARSE_COLUMNS_SQL),
 ]
 
 
