@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from errorlens import presets
 from errorlens.operators.regression import expand, monomial_plan
@@ -164,3 +165,18 @@ def test_membership_flag_for_any_cluster(spark, sf_medium):
     for cluster_id in (0, 3):
         rows = clustering.regression_rows(ws, cluster_id).collect()
         assert all(r.in_chosen == float(r.cluster == cluster_id) for r in rows)
+
+
+def test_validation_rows_do_not_change_fits(spark, sf_medium):
+    rows = prep.prepare_dataset(spark, sf_medium)
+    shifted = rows.withColumn(
+        presets.TARGET,
+        F.when(F.col("split") == "validate", F.col(presets.TARGET) * 3 + 1)
+         .otherwise(F.col(presets.TARGET)))
+    a = modeling.fit_suite(rows, presets.SCALED_FEATURES)
+    b = modeling.fit_suite(shifted, presets.SCALED_FEATURES)
+    assert a.ols.coef == pytest.approx(b.ols.coef, abs=1e-15)
+    for alpha in presets.ALPHAS:
+        assert a.lasso[alpha].coef == pytest.approx(b.lasso[alpha].coef, abs=1e-15)
+    for degree in presets.POLY_DEGREES:
+        assert a.poly[degree].train_sse == pytest.approx(b.poly[degree].train_sse, rel=1e-12)
