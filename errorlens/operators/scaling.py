@@ -29,6 +29,11 @@ class Standardizer:
             return None
         return 1.0 if s == 0 else s
 
+    def subset(self, columns: Sequence[str]) -> "Standardizer":
+        """The same fitted statistics restricted to some columns."""
+        return Standardizer(tuple(columns), self.n, {c: self.mean[c] for c in columns},
+                            {c: self.std[c] for c in columns})
+
     def apply(self, df: DataFrame, suffix: str = "_scaled",
               sources: dict[str, str] | None = None) -> DataFrame:
         """Add ``<column><suffix>`` = (value - mean) / divisor for every column.

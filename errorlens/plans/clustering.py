@@ -25,18 +25,43 @@ CLUSTER_FEATURES = ("home_value_scaled", "baths_scaled", "beds_scaled",
 REGRESSION_FEATURES = CLUSTER_FEATURES + ("in_chosen",)
 
 
+def coastal_scaler(ws: Workspace):
+    """Train mean and deviation of the coastal flag counted as 1 for coastal."""
+    def build():
+        rows = prep.dataset(ws).withColumn("_coastal", F.col("is_coastal").cast("double"))
+        return fit_standardizer(rows.where(F.col("split") == "train"), ["coastal"],
+                                {"coastal": "_coastal"})
+
+    return ws.stage("coastal_scaler", build)
+
+
+def clustering_features(ws: Workspace, sales: DataFrame) -> DataFrame:
+    """The five scaled clustering features of prepared-format sales, with train statistics."""
+    numeric = prep.scaler(ws).subset(["home_value", "baths", "beds", "finished_area"])
+    scaled = numeric.apply(sales.withColumn("_coastal", F.col("is_coastal").cast("double")))
+    return coastal_scaler(ws).apply(scaled, sources={"coastal": "_coastal"}).drop("_coastal")
+
+
 def cluster_inputs(ws: Workspace) -> DataFrame:
     """Every prepared sale with its split and the five scaled clustering features."""
     def build():
-        rows = prep.dataset(ws).withColumn("_coastal", F.col("is_coastal").cast("double"))
-        coastal = fit_standardizer(rows.where(F.col("split") == "train"), ["coastal"],
-                                   {"coastal": "_coastal"})
-        return coastal.apply(rows, sources={"coastal": "_coastal"}).select(
+        rows = prep.dataset(ws).select(*prep.PREPARED_COLUMNS, "split")
+        return clustering_features(ws, rows).select(
             "transaction_id", "split", presets.TARGET, *CLUSTER_FEATURES)
 
     return ws.persisted("cluster_inputs", build)
 
 
+def assign_clusters(spark: SparkSession, base_dir: str, sales: DataFrame) -> DataFrame:
+    """Assign new sales (prepared-table columns) to the fitted clusters of ``base_dir``.
+
+    The sales are scaled with the stored train statistics and labelled with
+    the stored centres; nothing is refitted.
+    """
+    ws = workspace(spark, base_dir)
+    return kmeans_model(ws).assign(clustering_features(ws, sales))
+
+
 def kmeans_model(ws: Workspace) -> KMeansFit:
     def build():
         train = cluster_inputs(ws).where(F.col("split") == "train")

@@ -180,3 +180,11 @@ def test_validation_rows_do_not_change_fits(spark, sf_medium):
         assert a.lasso[alpha].coef == pytest.approx(b.lasso[alpha].coef, abs=1e-15)
     for degree in presets.POLY_DEGREES:
         assert a.poly[degree].train_sse == pytest.approx(b.poly[degree].train_sse, rel=1e-12)
+
+
+def test_assign_new_sales_with_stored_model(spark, sf_medium):
+    labelled = {(r.transaction_id, r.cluster) for r in
+                clustering.kmeans_clusters(spark, sf_medium).collect()}
+    sales = prep.prepared_table(spark, sf_medium)
+    again = clustering.assign_clusters(spark, sf_medium, sales)
+    assert {(r.transaction_id, r.cluster) for r in again.collect()} == labelled
