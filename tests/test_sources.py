@@ -41,3 +41,13 @@ def test_materialize_once_and_refresh(spark):
     assert len(complete_versions(spark, folder)) == 2
     assert {r.built for r in materialize_once(spark, folder, build).collect()} == {2}
     assert first.count() == 5
+
+
+def test_command_line_lists_every_job():
+    from errorlens.__main__ import jobs
+
+    found = jobs()
+    for name in ("narrow_extract", "coastal_error_gap", "model_suite_scoreboard",
+                 "kmeans_clusters", "null_profile", "stream_latest_sale_upsert"):
+        assert name in found
+    assert "assign_clusters" not in found
