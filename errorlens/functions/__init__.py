@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from errorlens.functions.columns import (
+    any_of,
     decode_codes,
     in_any_box,
     in_box,
@@ -10,6 +11,7 @@ from errorlens.functions.columns import (
 )
 
 __all__ = [
+    "any_of",
     "decode_codes",
     "in_any_box",
     "in_box",

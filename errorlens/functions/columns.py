@@ -71,3 +71,16 @@ def in_any_box(lat, lon, boxes: Iterable[tuple]) -> Column:
         term = in_box(lat, lon, a, b, c, d)
         expr = term if expr is None else (expr | term)
     return F.coalesce(expr, F.lit(False))
+
+
+def any_of(choices: Mapping[str, Iterable]) -> Column:
+    """True when any column equals one of its listed values; nulls match nothing.
+
+    ``choices`` maps a column name to the values that qualify (exact,
+    case-sensitive text).
+    """
+    expr = None
+    for column, values in choices.items():
+        term = F.coalesce(F.col(column).isin(list(values)), F.lit(False))
+        expr = term if expr is None else expr | term
+    return F.coalesce(expr, F.lit(False))

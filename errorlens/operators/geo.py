@@ -180,3 +180,23 @@ def grid_sweep(df: DataFrame, multipliers: Sequence[int], digits: int, lat_limit
         F.col("_f.n").alias("rows_flagged"),
         F.try_divide(F.col("_f.n").cast("double"), F.col("total").cast("double")).alias("share_flagged"),
         F.col("_f.mi").alias("mean_error_flagged"), F.col("_f.mo").alias("mean_error_other"))
+
+
+def grid_counts(df: DataFrame, width: int, counts: dict | None = None, target: str | None = None,
+                by: Sequence[str] = (), lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Rows per map cell of ``width`` microdegrees (floor toward minus infinity).
+
+    ``counts`` maps output names to predicates counted per cell, ``target``
+    adds its mean as ``mean_error``, and ``by`` splits cells further (county,
+    tail, flag or cluster).  One grouped aggregate, partial map-side.
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
+             for name, cond in (counts or {}).items()]
+    if target:
+        aggs.append(F.avg(target).alias("mean_error"))
+    return df.groupBy(
+        *by,
+        F.floor(F.col(lat) / F.lit(width)).cast("long").alias("lat_cell"),
+        F.floor(F.col(lon) / F.lit(width)).cast("long").alias("lon_cell"),
+    ).agg(*aggs)

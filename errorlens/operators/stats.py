@@ -41,6 +41,15 @@ def flag_shares(df: DataFrame, flags: Sequence[str]) -> DataFrame:
                                    F.col("rows").cast("double")).alias("share"))
 
 
+def coverage(df: DataFrame, predicates: dict, name: str = "predicate") -> DataFrame:
+    """Rows each named predicate keeps, all counted in one scan (null counts as false)."""
+    wide = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"_c{i}")
+                    for i, cond in enumerate(predicates.values())])
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(label).alias(name), F.col(f"_c{i}").alias("rows"))
+        for i, label in enumerate(predicates)])).alias("_p")).select("_p.*")
+
+
 def rank_sum_test(df: DataFrame, flag: str, value: str, alpha: float = 0.05) -> DataFrame:
     """One-sided, tie-corrected Mann-Whitney test that flagged values are greater.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from errorlens import presets
 from errorlens.operators.joins import maybe_broadcast
+from errorlens.operators.stats import coverage
 from errorlens.operators.stats import null_profile as column_null_profile
 from errorlens.plans import preparation as prep
 from errorlens.plans.workspace import Workspace, workspace
@@ -95,13 +96,11 @@ def filter_any_of(spark: SparkSession, base_dir: str) -> DataFrame:
 def filter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many located 2017 sales each population filter keeps, in one scan."""
     rows = _candidates(workspace(spark, base_dir))
-    single = F.coalesce(F.col("propertylandusedesc") == F.lit(presets.SINGLE_FAMILY_DESC),
-                        F.lit(False))
-    wide = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if(single).alias("single_family"),
-                    F.count_if(extract.matches_any_of()).alias("any_of"))
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("predicate"), F.col(n).alias("rows"))
-        for n in ("all", "single_family", "any_of")])).alias("_p")).select("_p.*")
+    return coverage(rows, {
+        "all": F.lit(True),
+        "single_family": F.col("propertylandusedesc") == F.lit(presets.SINGLE_FAMILY_DESC),
+        "any_of": extract.matches_any_of(),
+    })
 
 
 # --------------------------------------------------------------------------- wide extract

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from errorlens import presets
 from errorlens.functions.columns import snap_to_grid
 from errorlens.operators.geo import band_extremes as band_extreme_table
-from errorlens.operators.geo import edge_flags, grid_sweep as sweep_grid, zone_flag, zone_profile
+from errorlens.operators.geo import edge_flags, grid_counts, zone_flag, zone_profile
+from errorlens.operators.geo import grid_sweep as sweep_grid
+from errorlens.operators.ordering import extreme_row
+from errorlens.operators.ordering import first_rows as first_n
 from errorlens.operators.outliers import quantile_trim as trim_by_quantiles
 from errorlens.operators.quantiles import exact_quantiles, widen
 from errorlens.operators.stats import (
@@ -203,35 +205,26 @@ def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def point_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, flagged rows, tail rows and mean error per 0.01 degree cell."""
-    rows = _prepared(spark, base_dir)
-    return rows.groupBy(
-        F.floor(F.col("latitude") / F.lit(10000)).cast("long").alias("lat_cell"),
-        F.floor(F.col("longitude") / F.lit(10000)).cast("long").alias("lon_cell"),
-    ).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("is_coastal")).alias("coastal_rows"),
-        F.count_if(F.col("in_zone")).alias("zone_rows"),
-        F.count_if(F.col(TARGET) > F.lit(presets.TAIL_THRESHOLD)).alias("over_rows"),
-        F.count_if(F.col(TARGET) < F.lit(-presets.TAIL_THRESHOLD)).alias("under_rows"),
-        F.avg(TARGET).alias("mean_error"))
+    return grid_counts(_prepared(spark, base_dir), 10000, {
+        "coastal_rows": F.col("is_coastal"),
+        "zone_rows": F.col("in_zone"),
+        "over_rows": F.col(TARGET) > F.lit(presets.TAIL_THRESHOLD),
+        "under_rows": F.col(TARGET) < F.lit(-presets.TAIL_THRESHOLD),
+    }, target=TARGET)
 
 
 def first_rows(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` prepared sales ordered by every column, ascending, nulls first."""
-    rows = _prepared(spark, base_dir)
     order = [F.col(c).asc_nulls_first() for c in prep.PREPARED_COLUMNS]
-    top = rows.orderBy(*order).limit(n)
-    # The window runs over the n rows kept by the limit, never over the table.
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    return numbered.select(F.col("position").cast("int"), *prep.PREPARED_COLUMNS)
+    return first_n(_prepared(spark, base_dir), order, n)
 
 
 def westmost_extreme_row(spark: SparkSession, base_dir: str) -> DataFrame:
     """Among sales at the westmost longitude, one in the northernmost draft band."""
     rows = prep.clean(workspace(spark, base_dir)).withColumn(
         "lat_cell", snap_to_grid("latitude", presets.DRAFT_GRID))
-    best = rows.where(F.col("longitude").isNotNull()).orderBy(
-        F.col("longitude").asc(), F.col("lat_cell").desc(), F.col("transaction_id").asc()).limit(1)
+    best = extreme_row(rows.where(F.col("longitude").isNotNull()), [
+        F.col("longitude").asc(), F.col("lat_cell").desc(), F.col("transaction_id").asc()])
     return best.select("transaction_id", "parcel_id", "latitude", "longitude", "lat_cell")
 
 

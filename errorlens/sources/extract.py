@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from errorlens import presets
+from errorlens.functions.columns import any_of
 from errorlens.operators.joins import check_many, join_dimension
 from errorlens.sources.tables import LOOKUPS, PROPERTY_COLUMNS
 
@@ -91,13 +92,7 @@ def candidate_sales(properties: DataFrame, predictions: DataFrame,
 
 def matches_any_of(land_uses=presets.ANY_OF_LAND_USE, styles=presets.ANY_OF_STYLE):
     """Predicate of the broader population: any listed land use or style (exact text)."""
-    return F.coalesce(
-        F.col("propertylandusedesc").isin(list(land_uses))
-        | F.col("architecturalstyledesc").isin(list(styles)),
-        F.col("propertylandusedesc").isin(list(land_uses)),
-        F.col("architecturalstyledesc").isin(list(styles)),
-        F.lit(False),
-    )
+    return any_of({"propertylandusedesc": land_uses, "architecturalstyledesc": styles})
 
 
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:

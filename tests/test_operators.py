@@ -266,3 +266,27 @@ def test_polynomial_features_and_assembly(spark):
     assert [first[c] for c in out.columns] == [2.0, 3.0, 4.0, 6.0, 9.0, 8.0, 12.0, 18.0, 27.0]
     vec = assemble(out, ["a", "a*b"]).select("features").collect()[1][0]
     assert list(vec) == [-1.0, -0.5]
+
+
+def test_general_filters_and_counts(spark):
+    from errorlens.functions.columns import any_of
+    from errorlens.operators.geo import grid_counts
+    from errorlens.operators.ordering import extreme_row, first_rows
+    from errorlens.operators.stats import coverage
+
+    rows = [("Ranch", None, 33_999_999, -118_000_001, 0.5), (None, "Mobile Home", 34_000_000, -118_000_000, -0.5),
+            (None, None, 34_000_001, -117_999_999, 0.1), ("ranch", "Other", -1, -1, 0.0)]
+    df = frame(spark, rows, "style string, use string, latitude long, longitude long, e double")
+    pick = any_of({"style": ["Ranch"], "use": ["Mobile Home"]})
+    assert [r[0] for r in df.select(pick).collect()] == [True, True, False, False]
+    got = {r.predicate: r.rows for r in coverage(df, {"all": F.lit(True), "pick": pick}).collect()}
+    assert got == {"all": 4, "pick": 2}
+    cells = {(r.lat_cell, r.lon_cell): (r.rows, r.flagged) for r in
+             grid_counts(df, 10000, {"flagged": pick}, target="e").collect()}
+    assert cells[(3399, -11801)] == (1, 1) and cells[(3400, -11800)] == (2, 1)
+    assert cells[(-1, -1)] == (1, 0)
+    by = grid_counts(df, 10000, by=["style"]).count()
+    assert by == 3  # the two rows without a style share a cell
+    top = first_rows(df, [F.col("latitude").desc()], 2).collect()
+    assert [r.position for r in top] == [1, 2] and top[0].latitude == 34_000_001
+    assert extreme_row(df, [F.col("longitude").asc()]).collect()[0].longitude == -118_000_001
