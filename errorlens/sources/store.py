@@ -83,19 +83,36 @@ def materialize_once(
     folder: str,
     build: Callable[[], DataFrame],
     refresh: bool = False,
+    fmt: str = "parquet",
+    schema=None,
 ) -> DataFrame:
     """Compute and store ``build()`` unless a stored copy exists; read the copy.
 
     Later calls read the stored copy without recomputing; ``refresh=True``
-    recomputes and stores a new version that supersedes the old one.
+    recomputes and stores a new version that supersedes the old one.  The
+    copy is Parquet by default; ``fmt="csv"`` stores headed CSV text, which
+    needs ``schema`` to read a stored copy back without a rebuild.
     """
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
     versions = [] if refresh else complete_versions(spark, folder)
-    if versions:
-        return spark.read.parquet(versions[-1])
+    if versions and (fmt == "parquet" or schema is not None):
+        return _read(spark, versions[-1], fmt, schema)
     df = build()
     target = new_version(folder)
-    df.write.parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+    writer = df.write
+    if fmt == "csv":
+        writer.option("header", True).csv(target)
+    else:
+        writer.parquet(target)
+    return _read(spark, target, fmt, df.schema)
+
+
+def _read(spark: SparkSession, path: str, fmt: str, schema) -> DataFrame:
+    if fmt == "csv":
+        return spark.read.option("header", True).schema(schema).csv(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

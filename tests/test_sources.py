@@ -51,3 +51,17 @@ def test_command_line_lists_every_job():
                  "kmeans_clusters", "null_profile", "stream_latest_sale_upsert"):
         assert name in found
     assert "assign_clusters" not in found
+
+
+def test_materialize_once_as_csv(spark):
+    folder = store_path(spark, "test_store_csv", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    built = []
+
+    def build():
+        built.append(1)
+        return spark.createDataFrame([(1, None), (2, 0.5)], "k long, v double")
+
+    first = materialize_once(spark, folder, build, fmt="csv")
+    again = materialize_once(spark, folder, build, fmt="csv", schema=first.schema)
+    assert len(built) == 1
+    assert sorted(map(tuple, again.collect())) == [(1, None), (2, 0.5)]
