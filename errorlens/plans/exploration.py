@@ -464,3 +464,26 @@ FROM g GROUP BY c
 UNION ALL
 SELECT 'in_zone', z, count(*), avg(prediction_error) FROM g GROUP BY z
 """
+
+
+def _as_number(column: str) -> str:
+    if column in ("is_coastal", "in_zone"):
+        return f"CASE WHEN {column} THEN 1.0 WHEN NOT {column} THEN 0.0 END"
+    return f"CAST({column} AS DOUBLE)"
+
+
+def _pair_sql(a: str, b: str) -> str:
+    x, y = _as_number(a), _as_number(b)
+    sxy, sxx, syy = (f"regr_sxy({y}, {x})", f"regr_sxx({y}, {x})", f"regr_syy({y}, {x})")
+    ok = f"regr_count({y}, {x}) >= 2 AND {sxx} > 0 AND {syy} > 0"
+    value = "1.0" if a == b else f"greatest(-1.0, least(1.0, {sxy} / sqrt({sxx} * {syy})))"
+    return f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN {ok} THEN {value} END AS r FROM prep"
+
+
+CORRELATION_MATRIX_SQL = _PREP + "\n" + "\nUNION ALL\n".join(
+    _pair_sql(a, b) for a in CORRELATION_COLUMNS for b in CORRELATION_COLUMNS)
+
+CARDINALITY_PROFILE_SQL = _PREP + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, "
+    f"count(DISTINCT {c}) + CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END AS distinct "
+    f"FROM prep" for c in prep.PREPARED_COLUMNS)

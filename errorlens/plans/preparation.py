@@ -329,3 +329,25 @@ SELECT CAST(r.pass AS INTEGER) AS pass, q.column_name,
        r.value, r.transaction_id, r.parcel_id, r.county, r.prediction_error
 FROM r JOIN q USING (pass)
 """
+
+IQR_BOUNDS_SQL = f"""
+WITH c AS ({CLEAN_EXTRACT_SQL}),
+p1 AS ({_iqr_pass('c', 'home_value')}),
+p2 AS ({_iqr_pass('p1', 'baths')}),
+p3 AS ({_iqr_pass('p2', 'beds')}),
+p4 AS ({_iqr_pass('p3', 'finished_area')}),
+q AS (SELECT 1 AS pass, 'home_value' AS column_name, (SELECT count(*) FROM c) AS rows_in,
+             quantile_cont(CAST(home_value AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(home_value AS DOUBLE), 0.75) AS q3, (SELECT count(*) FROM p1) AS rows_out
+      FROM c
+      UNION ALL SELECT 2, 'baths', (SELECT count(*) FROM p1), quantile_cont(baths, 0.25),
+                       quantile_cont(baths, 0.75), (SELECT count(*) FROM p2) FROM p1
+      UNION ALL SELECT 3, 'beds', (SELECT count(*) FROM p2), quantile_cont(beds, 0.25),
+                       quantile_cont(beds, 0.75), (SELECT count(*) FROM p3) FROM p2
+      UNION ALL SELECT 4, 'finished_area', (SELECT count(*) FROM p3),
+                       quantile_cont(CAST(finished_area AS DOUBLE), 0.25),
+                       quantile_cont(CAST(finished_area AS DOUBLE), 0.75), (SELECT count(*) FROM p4) FROM p3)
+SELECT CAST(pass AS INTEGER) AS pass, column_name, rows_in, q1, q3, q1 - 1.5 * (q3 - q1) AS lower,
+       q3 + 1.5 * (q3 - q1) AS upper, rows_out
+FROM q
+"""

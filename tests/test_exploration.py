@@ -32,6 +32,8 @@ WITH_SQL = [
     (ex.coastal_flags_draft, ex.COASTAL_FLAGS_DRAFT_SQL),
     (ex.grid_sweep, ex.GRID_SWEEP_SQL),
     (ex.train_flag_gaps, ex.TRAIN_FLAG_GAPS_SQL),
+    (ex.correlation_matrix, ex.CORRELATION_MATRIX_SQL),
+    (ex.cardinality_profile, ex.CARDINALITY_PROFILE_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ STAGES = [
     (prep.clean_extract, prep.CLEAN_EXTRACT_SQL),
     (prep.outlier_filtered_extract, prep.OUTLIER_FILTERED_EXTRACT_SQL),
     (prep.outlier_rows, prep.OUTLIER_ROWS_SQL),
+    (prep.iqr_bounds, prep.IQR_BOUNDS_SQL),
     (prep.prepared_table, prep.PREPARED_TABLE_SQL),
     (prep.prepare_dataset, prep.PREPARE_DATASET_SQL),
     (prep.exploration_table, prep.EXPLORATION_TABLE_SQL),
