@@ -289,3 +289,22 @@ SELECT column_name, CAST(missing AS DOUBLE) / (missing + non_null) AS missing_sh
        CAST(missing AS DOUBLE) / (missing + non_null) < 0.05 AS kept
 FROM p
 """
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH n AS ({prep.NARROW_EXTRACT_SQL}),
+c AS ({prep.CLEAN_EXTRACT_SQL}),
+f AS ({prep.OUTLIER_FILTERED_EXTRACT_SQL}),
+p AS ({prep.PREPARED_TABLE_SQL}),
+l AS ({LATEST_SALE_PER_PARCEL_SQL})
+SELECT 'properties' AS stage, count(*) AS rows FROM properties_2017
+UNION ALL SELECT 'predictions', count(*) FROM predictions_2017
+UNION ALL SELECT 'narrow_extract', count(*) FROM n
+UNION ALL SELECT 'distinct_parcels', count(DISTINCT parcelid) FROM n
+UNION ALL SELECT 'latest_with_ties', count(*) FROM l
+UNION ALL SELECT 'complete_rows', count(*) FROM c
+UNION ALL SELECT 'outlier_filtered', count(*) FROM f
+UNION ALL SELECT 'error_over', count(*) FILTER (WHERE prediction_error > 0.3) FROM p
+UNION ALL SELECT 'error_under', count(*) FILTER (WHERE prediction_error < -0.3) FROM p
+UNION ALL SELECT 'coastal', count(*) FILTER (WHERE is_coastal) FROM p
+UNION ALL SELECT 'in_zone', count(*) FILTER (WHERE in_zone) FROM p
+"""

@@ -224,7 +224,8 @@ def westmost_extreme_row(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = prep.clean(workspace(spark, base_dir)).withColumn(
         "lat_cell", snap_to_grid("latitude", presets.DRAFT_GRID))
     best = extreme_row(rows.where(F.col("longitude").isNotNull()), [
-        F.col("longitude").asc(), F.col("lat_cell").desc(), F.col("transaction_id").asc()])
+        F.col("longitude").asc(), F.col("lat_cell").desc(), F.col("transaction_id").asc(),
+        F.col("latitude").desc()])
     return best.select("transaction_id", "parcel_id", "latitude", "longitude", "lat_cell")
 
 
@@ -487,3 +488,10 @@ CARDINALITY_PROFILE_SQL = _PREP + "\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) AS rows, "
     f"count(DISTINCT {c}) + CASE WHEN count(*) > count({c}) THEN 1 ELSE 0 END AS distinct "
     f"FROM prep" for c in prep.PREPARED_COLUMNS)
+
+WESTMOST_EXTREME_ROW_SQL = _CLEAN + """,
+w AS (SELECT *, CAST(round_even(latitude / 2.5e6 * 1e3, 0) AS BIGINT) AS lat_cell FROM clean
+      WHERE longitude = (SELECT min(longitude) FROM clean))
+SELECT transaction_id, parcel_id, latitude, longitude, lat_cell FROM w
+ORDER BY lat_cell DESC, transaction_id ASC, latitude DESC LIMIT 1
+"""

@@ -21,6 +21,7 @@ WITH_SQL = [
     (audit.wide_extract, audit.WIDE_EXTRACT_SQL),
     (audit.null_profile, audit.NULL_PROFILE_SQL),
     (audit.prune_sparse_columns, audit.PRUNE_SPARSE_COLUMNS_SQL),
+    (audit.stage_row_counts, audit.STAGE_ROW_COUNTS_SQL),
 ]
 
 

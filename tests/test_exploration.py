@@ -34,6 +34,7 @@ WITH_SQL = [
     (ex.train_flag_gaps, ex.TRAIN_FLAG_GAPS_SQL),
     (ex.correlation_matrix, ex.CORRELATION_MATRIX_SQL),
     (ex.cardinality_profile, ex.CARDINALITY_PROFILE_SQL),
+    (ex.westmost_extreme_row, ex.WESTMOST_EXTREME_ROW_SQL),
 ]
 
 
