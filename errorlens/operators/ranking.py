@@ -56,19 +56,25 @@ def widest_group(df: DataFrame, keys: Sequence[str], value: str) -> int:
 
 def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
                           weights: Sequence[str], buckets: int = DEFAULT_BUCKETS,
-                          direct_limit: int = DIRECT_LIMIT) -> DataFrame:
+                          direct_limit: int = DIRECT_LIMIT,
+                          bucket_by: str | None = None) -> DataFrame:
     """Add ``<w>_below``: the sum of ``w`` over rows of the same keys with a smaller ``order``.
 
     ``freq`` must hold one row per distinct (keys, order) value; ``keys``
-    must be non-empty and of small cardinality (segments, columns, flags).
-    Null keys form their own group.
+    must be small in number (segments, columns, flags).  Null keys form
+    their own group.  ``bucket_by`` names a numeric column that orders rows
+    like ``order`` does, or at least never against it (for example the
+    leading field of a struct ``order``); it places the bucket boundaries
+    and defaults to ``order`` itself.
     """
+    bucket_by = bucket_by or order
     keys = list(keys)
     if not keys:
         # A generated constant key: a plain literal would be folded away by
         # the optimizer and turn the joins below into cartesian products.
         keyed = freq.withColumn("_key", F.explode(F.array(F.lit(0))))
-        out = exclusive_prefix_sums(keyed, ["_key"], order, weights, buckets, direct_limit)
+        out = exclusive_prefix_sums(keyed, ["_key"], order, weights, buckets, direct_limit,
+                                    bucket_by)
         return out.drop("_key")
     widest = widest_group(freq, keys, order)
     if widest <= direct_limit:
@@ -78,14 +84,14 @@ def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
             F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"{w}_below") for w in weights])
     probs = [i / buckets for i in range(1, buckets)]
     bounds = freq.groupBy(*keys).agg(
-        F.percentile_approx(order, probs, _BOUNDARY_ACCURACY).alias("_bounds"))
+        F.percentile_approx(bucket_by, probs, _BOUNDARY_ACCURACY).alias("_bounds"))
     tagged = (
         freq.alias("f")
         .join(F.broadcast(bounds.alias("b")),
               _null_safe(keys, "f", "b"), "inner")
         .select(*[F.col(f"f.{c}") for c in freq.columns], F.col("b._bounds"))
         .withColumn("_bucket",
-                    F.size(F.filter("_bounds", lambda x: x < F.col(order))))
+                    F.size(F.filter("_bounds", lambda x: x < F.col(bucket_by))))
         .drop("_bounds")
     )
     per_bucket = tagged.groupBy(*keys, "_bucket").agg(

@@ -290,3 +290,24 @@ def test_general_filters_and_counts(spark):
     top = first_rows(df, [F.col("latitude").desc()], 2).collect()
     assert [r.position for r in top] == [1, 2] and top[0].latitude == 34_000_001
     assert extreme_row(df, [F.col("longitude").asc()]).collect()[0].longitude == -118_000_001
+
+
+def test_exact_split_sizes_and_copies(spark):
+    from errorlens.operators.split import exact_hash_split
+
+    for n, expected in ((10, {"train": 6, "validate": 2, "test": 2}),
+                        (11, {"train": 6, "validate": 2, "test": 3})):
+        df = spark.range(n).withColumnRenamed("id", "key")
+        got = {r.split: r["count"] for r in exact_hash_split(df, ["key"]).groupBy("split").count().collect()}
+        assert got == expected
+    # Repeated rows stay in the output as often as in the input.
+    rows = [(1, "a"), (1, "a"), (1, "a"), (2, "b"), (3, None), (3, None)] + [(k, "x") for k in range(4, 24)]
+    df = frame(spark, rows, "key long, v string")
+    out = exact_hash_split(df, ["key"])
+    assert out.drop("split").exceptAll(df).count() == 0 and df.exceptAll(out.drop("split")).count() == 0
+    sizes = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
+    assert sizes == {"test": 6, "validate": 5, "train": 15}
+    again = exact_hash_split(df.repartition(5), ["key"])
+    assert out.exceptAll(again).count() == 0
+    bucketed = exact_hash_split(df, ["key"], direct_limit=0)
+    assert out.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(out).count() == 0
