@@ -196,6 +196,11 @@ def _terms(fit: LinearFit, names: Sequence[str]) -> list[tuple[str, float]]:
         (n, float(w)) for n, w in zip(names, fit.coef)]
 
 
+def model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per train and validate sale: actuals and the sixteen models' predictions."""
+    return main_predictions(workspace(spark, base_dir))
+
+
 def ols_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Intercept and slopes of least squares on the six scaled features (train rows)."""
     suite = main_suite(workspace(spark, base_dir))

@@ -188,3 +188,11 @@ def test_assign_new_sales_with_stored_model(spark, sf_medium):
     sales = prep.prepared_table(spark, sf_medium)
     again = clustering.assign_clusters(spark, sf_medium, sales)
     assert {(r.transaction_id, r.cluster) for r in again.collect()} == labelled
+
+
+def test_model_predictions_table(spark, sf_medium):
+    pred = modeling.model_predictions(spark, sf_medium)
+    assert pred.columns[:4] == ["transaction_id", "home_value_scaled", "split", "actuals"]
+    assert pred.columns[4:] == list(modeling.MODELS)
+    scored = prep.prepare_dataset(spark, sf_medium).where("split != 'test'").count()
+    assert pred.count() == scored
