@@ -12,7 +12,6 @@ still scanning an older version is never disturbed.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import time
 import uuid
 from collections.abc import Callable
@@ -21,23 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def store_root(spark: SparkSession) -> str:
-    """The shared folder for stored results: the session's checkpoint folder.
+    """The shared folder for stored results.
 
-    On a cluster the folder must be configured (``spark.checkpoint.dir``).
-    A local-mode session runs on one machine, so when nothing is configured
-    it gets a fresh folder of its own under the system temporary folder.
+    That is the checkpoint folder (``spark.checkpoint.dir``) or, where none is
+    set, the warehouse, which a cluster shares as well.  Both outlive the
+    session, so later sessions find what earlier ones stored.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="errorlens-"))
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared folder for stored results: set spark.checkpoint.dir "
-            "to a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_stored"
     return root.rstrip("/")
 
 
