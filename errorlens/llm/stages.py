@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +40,21 @@ def small_side(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
 def buckets_for(total_bytes: int, bucket_bytes: int) -> int:
     """How many buckets of at most about bucket_bytes hold total_bytes."""
     return max(1, math.ceil(total_bytes / bucket_bytes))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], by: str, rows: int) -> Iterator[pa.Table]:
+    """Join batches sorted by a column to tables of about `rows` rows that split none of its values."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        if sum(map(len, held)) < rows:
+            continue
+        values = batch[by].to_numpy(zero_copy_only=False)
+        cut = int(np.flatnonzero(values == values[-1])[0])
+        if cut:
+            yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
+            held = [batch.slice(cut)]
+    if held:
+        yield pa.Table.from_batches(held)
