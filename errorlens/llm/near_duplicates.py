@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from errorlens.llm.components import connected_components
-from errorlens.llm.stages import small_side, stored, whole_groups
+from errorlens.llm.stages import small_side, stored, whole_groups, without
 from errorlens.llm.words import SPACED, hashed_words, mix
 
 SIMILARITY = 80  # percent
@@ -308,8 +308,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = SIMILARIT
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The rows of docs with the least key of their component, all columns as they were."""
     groups = near_duplicates(docs, key=key, text=text, **options)
-    dropped = groups.filter(f"`{key}` != component_id").select(key)
-    return docs.join(dropped, key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return without(docs, key, groups.filter(f"`{key}` != component_id"))
 
 
 def duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -37,6 +37,13 @@ def small_side(df: DataFrame, rows: int, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if rows * row_bytes <= BROADCAST_BYTES else df
 
 
+def without(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """The rows of df whose key is not in `dropped`, a table of that column; null keys stay."""
+    dropped = stored(dropped.select(key), "dropped-keys")
+    return df.join(small_side(dropped, dropped.count(), 16), key, "left_anti").select(
+        *[F.col(f"`{c}`") for c in df.columns])
+
+
 def buckets_for(total_bytes: int, bucket_bytes: int) -> int:
     """How many buckets of at most about bucket_bytes hold total_bytes."""
     return max(1, math.ceil(total_bytes / bucket_bytes))

@@ -18,6 +18,9 @@ _LOWER[65:91] += 32
 #: Words between white space (space and the controls 9 to 13).
 SPACED = _LOWER.copy()
 SPACED[[9, 10, 11, 12, 13, 32]] = 0
+#: The same with letters as they are.
+EXACT = np.arange(256, dtype=np.uint8)
+EXACT[[9, 10, 11, 12, 13, 32]] = 0
 #: Words of letters and digits; every character beyond ASCII belongs to a word.
 ALNUM = _LOWER.copy()
 ALNUM[[i for i in range(128) if not chr(i).isalnum()]] = 0
@@ -26,11 +29,19 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of texts first to first + len(bounds) - 2; bounds cut hashes by text."""
+    """The words of a run of texts, the first of which has number `first`.
+
+    bounds cuts hashes by text. data is the texts' bytes, cuts their limits in it,
+    and starts and sizes say where in data each word lies.
+    """
 
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    data: np.ndarray
+    cuts: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -49,11 +60,9 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _hashed(data: np.ndarray, cuts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of data, and how many words begin before each cut between texts."""
+def _hashed(first: int, data: np.ndarray, cuts: np.ndarray, table: np.ndarray) -> Words:
     kept = table[data]
-    inside = np.empty(len(kept) + 1, bool)
-    inside[0] = False
+    inside = np.zeros(len(kept) + 1, bool)
     np.not_equal(kept, 0, out=inside[1:])
     begins = inside[1:] & ~inside[:-1]
     inner = cuts[cuts < len(kept)]
@@ -61,13 +70,13 @@ def _hashed(data: np.ndarray, cuts: np.ndarray, table: np.ndarray) -> tuple[np.n
     starts = np.flatnonzero(begins)
     bounds = np.searchsorted(starts, cuts)
     if not len(starts):
-        return np.empty(0, np.uint64), bounds
-    place = np.arange(len(kept), dtype=np.int64)
-    place -= np.repeat(starts, np.diff(np.append(starts, len(kept)))) if starts[0] == 0 else np.concatenate(
-        [np.zeros(starts[0], np.int64), np.repeat(starts, np.diff(np.append(starts, len(kept))))])
-    powers = _powers(int(place.max()) + 1)
-    sums = np.add.reduceat(kept * powers[place], starts)
-    return mix(sums), bounds
+        return Words(first, np.empty(0, np.uint64), bounds, data, cuts, starts, starts)
+    sizes = np.add.reduceat(inside[1:].view(np.int8), starts, dtype=np.int64)
+    place = np.arange(len(kept))
+    place[: starts[0]] = 0
+    place[starts[0] :] -= np.repeat(starts, np.diff(np.append(starts, len(kept))))
+    spread = kept * _powers(int(place.max()) + 1)[place]
+    return Words(first, mix(np.add.reduceat(spread, starts)), bounds, data, cuts, starts, sizes)
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -94,5 +103,4 @@ def hashed_words(texts: pa.Array, table: np.ndarray = SPACED) -> Iterator[Words]
     hashes in every process. Null and empty texts have no words.
     """
     for first, data, cuts in text_slices(texts):
-        hashes, bounds = _hashed(data, cuts, table)
-        yield Words(first, hashes, bounds)
+        yield _hashed(first, data, cuts, table)
