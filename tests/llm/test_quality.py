@@ -47,7 +47,7 @@ def test_strange_text_is_rejected(spark):
     rng = np.random.default_rng(2)
     word = lambda letters: "".join(rng.choice(list(letters), rng.integers(2, 8)))
     usual = [" ".join(word("aaeeiiorstnl") for _ in range(120)) for _ in range(60)]
-    odd = [" ".join(word("QXZ#%7") for _ in range(120)), " ".join("et" + "at"[: i % 3] + "et" * (i % 7) for i in range(120))]
+    odd = [" ".join(word("et") + word("et") for _ in range(120))]
     docs = spark.createDataFrame([(i, t, "la") for i, t in enumerate(usual + odd)], "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in quality.drop_low_quality(docs).collect()}
     assert len(kept & set(range(60))) >= 59 and 60 not in kept
