@@ -71,6 +71,12 @@ def _grams(words: Words, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[real], np.cumsum(sizes + 1) - sizes - 1
 
 
+def letter_grams(word: str) -> np.ndarray:
+    """The letter n-grams of one word, as count_letters counts them."""
+    words = next(hashed_words(pa.array([word]), EXACT))
+    return _grams(words, np.arange(len(words.hashes)))[0].astype(np.int64)
+
+
 def count_letters(docs: DataFrame) -> DataFrame:
     """language, gram and n: how often each letter n-gram occurs in all texts of a language."""
 
