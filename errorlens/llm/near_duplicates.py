@@ -10,6 +10,7 @@ only forms candidate groups. Within those, links are decided on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -147,28 +148,23 @@ def candidate_links(classes: DataFrame, similarity: int = SIMILARITY) -> DataFra
              for level in range(1, LEVELS + 1)]
     rows = (able.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
             .select("id", "n", "sketch", *paths))
-    inside, path = rows.select("id", *[f"path{i}" for i in range(1, LEVELS + 1)]), F.col("path1")
-    leader = F.lit(None).cast("long")
+    settled, stars = [], None
     for level in range(1, LEVELS + 1):
         on = f"path{level}"
-        crowded = stored(inside.groupBy(on).agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias(f"leader{level}"))
+        crowded = stored(rows.groupBy(on).agg(F.count(F.lit(1)).alias("rows"), F.min("id").alias("leader"))
                          .filter(F.col("rows") > CROWDED).drop("rows"), "crowded-nodes")
         n = crowded.count()
+        crowded = small_side(crowded, n, 16)
+        settled.append(rows.join(crowded, on, "left_anti").select(F.col(on).alias("path"), "id", "n", "sketch"))
         if not n:
             break
-        crowded = small_side(crowded, n, 16)
-        rows = rows.join(crowded, on, "left")
-        inside = inside.join(crowded, on, "left_semi")
         if level < LEVELS:
-            path = F.when(F.col(f"leader{level}").isNotNull(), F.col(f"path{level + 1}")).otherwise(path)
-        else:
-            leader = F.col(f"leader{level}")
-    # Nodes crowded to the end hold sets that agree on all minima of a tree: candidates without a comparison.
-    stars = rows.filter(leader.isNotNull()).select(F.col("id").alias("a"), leader.alias("b")).filter("a != b")
-    compared = (rows.filter(leader.isNull()).select(path.alias("path"), "id", "n", "sketch")
-                .repartition("path").sortWithinPartitions("path")
+            rows = stored(rows.join(crowded, on, "left_semi").drop(on), "crowded-rows")
+        else:  # sets that agree on all minima of a tree are candidates without a comparison
+            stars = rows.join(crowded, on).select(F.col("id").alias("a"), F.col("leader").alias("b")).filter("a != b")
+    compared = (reduce(DataFrame.unionByName, settled).repartition("path").sortWithinPartitions("path")
                 .mapInArrow(_compare_nodes(similarity), "a long, b long"))
-    return compared.unionByName(stars)
+    return compared if stars is None else compared.unionByName(stars)
 
 
 def _linked(sets: list[np.ndarray], similarity: int) -> np.ndarray:
