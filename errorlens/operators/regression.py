@@ -171,14 +171,18 @@ def summarize(r: np.ndarray, n: int, p: int) -> FactorSummary:
     return FactorSummary(n, x_mean, float(y_mean), rc, cy, tail)
 
 
-def least_squares(s: FactorSummary, rcond: float | None = None) -> LinearFit:
+# Singular values below this share of the largest are rounding errors of dependent
+# columns. The factor has as many rows as columns, so the table's row count is no part of it.
+RANK_CUT = 1e-12
+
+
+def least_squares(s: FactorSummary, rcond: float = RANK_CUT) -> LinearFit:
     """Minimum-norm least squares on the centred design, intercept fitted separately."""
     p = s.rc.shape[0]
     if s.n == 0:
         return LinearFit(float("nan"), np.full(p, np.nan), p)
     u, sv, vt = np.linalg.svd(s.rc)
-    cut = (rcond if rcond is not None else np.finfo(float).eps * max(s.n, p)) * (
-        sv[0] if sv.size else 0.0)
+    cut = rcond * (sv[0] if sv.size else 0.0)
     keep = sv > cut
     proj = u.T @ s.cy
     w = vt[keep].T @ (proj[keep] / sv[keep])

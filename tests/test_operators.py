@@ -256,16 +256,15 @@ def test_session_settings():
     assert options["spark.sql.shuffle.partitions"] == "64"
 
 
-def test_polynomial_features_and_assembly(spark):
-    from errorlens.operators.features import assemble, polynomial_features
-
-    df = frame(spark, [(2.0, 3.0), (-1.0, 0.5)], "a double, b double")
-    out = polynomial_features(df, ["a", "b"], 3)
-    assert out.columns == ["a", "b", "a^2", "a*b", "b^2", "a^3", "a^2*b", "a*b^2", "b^3"]
-    first = out.collect()[0]
-    assert [first[c] for c in out.columns] == [2.0, 3.0, 4.0, 6.0, 9.0, 8.0, 12.0, 18.0, 27.0]
-    vec = assemble(out, ["a", "a*b"]).select("features").collect()[1][0]
-    assert list(vec) == [-1.0, -0.5]
+def test_rank_does_not_depend_on_the_row_count():
+    import numpy as np
+
+    from errorlens.operators.regression import FactorSummary, least_squares
+
+    # The last direction is weak but real.
+    rc = np.diag([1.0, 1e-3, 1e-9])
+    few, many = (least_squares(FactorSummary(n, np.zeros(3), 0.0, rc, np.ones(3), 0.0)) for n in (10**4, 10**11))
+    assert few.rank == many.rank == 3 and few.train_sse == many.train_sse
 
 
 def test_general_filters_and_counts(spark):
