@@ -1,18 +1,17 @@
 """k-means clustering with many starts in one pass, reproducible numbering
 and SQL assignment.
 
-Each start is seeded with k-means++ on a bounded, seeded sample of the rows
-(at most ``sample_rows`` points reach the Spark driver, whatever the data
-size) and refined by Lloyd iterations on that sample.  Lloyd iterations
-on the full data then run for all starts together: every iteration
-is one Spark job in which each partition assigns its rows under every
-start (numpy on Arrow batches) and emits partial sums, and a grouped sum
-over (start, cluster) returns the new centres, a table of starts x k rows.  Starts stop when their centres no
-longer move; the start with the lowest cost is kept.  At that point every
-centre is the mean of the rows assigned to it.  Clusters are renumbered by
-their centres in ascending order, so labels do not depend on seeding order.
-Assignment of any table is a JVM-side expression: squared distance to each
-centre, nearest wins, ties to the lower number.
+Every start draws its centres by k-means++ from all rows: each pass over the
+table adds one centre to all starts, so a small, distant group is as likely
+to get a centre as in a table that fits one machine.  A few Lloyd iterations
+on a bounded sample then only shorten the way; the iterations that follow run
+on all rows, for all starts together: in one Spark job each partition assigns
+its rows under every start and emits partial sums, and a grouped sum returns
+the new centres.  A centre that loses all its rows moves to the row furthest
+from its own centre.  The start with the lowest cost is kept and each of its
+centres is the mean of the rows assigned to it.  Clusters are renumbered by
+their centres in ascending order.  Assignment of any table is a JVM-side
+expression: nearest centre wins, ties to the lower number.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +53,9 @@ def squared_distance(features: Sequence[str], centre: np.ndarray) -> Column:
 
 
 def distances(features: Sequence[str], centres: np.ndarray) -> Column:
-    """Array of squared distances to every centre."""
+    """Array of squared distances to every centre; without centres one null."""
+    if not len(centres):
+        return F.array(F.lit(None).cast("double"))
     return F.array(*[squared_distance(features, c) for c in centres])
 
 
@@ -67,25 +68,53 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     return argmin(distances(features, centres))
 
 
-def kmeans_plus_plus(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: first centre uniform, then proportional to squared distance."""
-    centres = [points[rng.integers(len(points))]]
-    closest = ((points - centres[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = closest.sum()
-        if total <= 0:
-            idx = rng.integers(len(points))
-        else:
-            idx = int(np.searchsorted(np.cumsum(closest), rng.random() * total, side="right"))
-            idx = min(idx, len(points) - 1)
-        centres.append(points[idx])
-        closest = np.minimum(closest, ((points - points[idx]) ** 2).sum(axis=1))
-    return np.array(centres, dtype=float)
+def _to_each(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances of every row to every centre."""
+    diff = x[:, None, :] - centres[None, :, :]
+    return (diff * diff).sum(axis=2)
+
+
+def drawn_centres(rows: DataFrame, features: Sequence[str], k: int, seed: int,
+                  starts: int) -> np.ndarray:
+    """k-means++ centres (starts x k x d) drawn from all rows, one pass per centre.
+
+    Each row waits for an exponential time at the rate of its squared distance
+    to the centres so far, and the first row of all is the next centre; that is
+    a draw in proportion to the rates.  Fewer than k distinct rows give one
+    centre each, and an empty table gives none.
+    """
+    feats, d = list(features), len(features)
+    centres = np.empty((starts, 0, d))
+    for step in range(k):
+        def first_rows(batches, centres=centres, step=step):
+            rng = np.random.default_rng([seed, step, TaskContext.get().partitionId()])
+            first, points = np.full(starts, np.inf), np.zeros((starts, d))
+            for pdf in batches:
+                x = pdf.to_numpy(dtype=np.float64)
+                for s in range(starts if len(x) else 0):
+                    rate = _to_each(x, centres[s]).min(axis=1) if step else np.ones(len(x))
+                    with np.errstate(divide="ignore"):
+                        wait = -np.log(rng.uniform(1e-300, 1.0, len(x))) / rate
+                    at = int(wait.argmin())
+                    if wait[at] < first[s]:
+                        first[s], points[s] = wait[at], x[at]
+            found = np.flatnonzero(np.isfinite(first))
+            if len(found):
+                yield pd.DataFrame({"s": found, "wait": first[found], "point": list(points[found])})
+
+        drawn = rows.select(*feats).mapInPandas(
+            first_rows, "s int, wait double, point array<double>").groupBy("s").agg(
+            F.min_by("point", "wait").alias("point")).collect()
+        if len(drawn) < starts:
+            break
+        new = np.array([r["point"] for r in sorted(drawn, key=lambda r: r["s"])])
+        centres = np.concatenate([centres, new[:, None, :]], axis=1)
+    return centres
 
 
 def local_lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int = 100,
                 tol: float = 1e-9) -> np.ndarray:
-    """Lloyd iterations on the (bounded) seeding sample, to start close to an optimum.
+    """Lloyd iterations on the (bounded) sample, to start close to an optimum.
 
     Only a starting point: the iterations over all rows finish convergence.
     """
@@ -106,7 +135,7 @@ def local_lloyd(points: np.ndarray, centres: np.ndarray, max_iter: int = 100,
     return centres
 
 
-def seeding_sample(rows: DataFrame, features: Sequence[str], n: int, sample_rows: int,
+def refining_sample(rows: DataFrame, features: Sequence[str], n: int, sample_rows: int,
                    seed: int) -> np.ndarray:
     """At most about ``sample_rows`` rows drawn uniformly with a fixed seed."""
     fraction = min(1.0, 2.0 * sample_rows / max(n, 1))
@@ -119,34 +148,36 @@ def seeding_sample(rows: DataFrame, features: Sequence[str], n: int, sample_rows
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int, starts: int = 10,
-               max_iter: int = 300, sample_rows: int = 20_000, tol: float = 1e-12) -> KMeansFit:
-    """Lowest-cost of ``starts`` k-means runs on the rows of ``df``, renumbered."""
+               max_iter: int = 300, sample_rows: int = 20_000, tol: float = 1e-7) -> KMeansFit:
+    """Lowest-cost of ``starts`` k-means runs on the rows of ``df``, renumbered.
+
+    Fewer than k distinct rows give one cluster each; no complete row gives none.
+    """
     features = tuple(features)
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in features]).na.drop()
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = rows.count()
-        if n == 0:
-            raise ValueError("k-means needs at least one complete row")
-        sample = seeding_sample(rows, features, n, sample_rows, seed)
-        centres = np.stack([
-            local_lloyd(sample, kmeans_plus_plus(sample, k, np.random.default_rng(seed + s)))
-            for s in range(starts)])
+        centres = drawn_centres(rows, features, k, seed, starts)
+        k = centres.shape[1]
+        if k == 0:
+            return KMeansFit(features, centres[0], 0.0)
+        sample = refining_sample(rows, features, rows.count(), sample_rows, seed)
+        if len(sample):
+            centres = np.stack([local_lloyd(sample, c) for c in centres])
         active = list(range(starts))
         costs = np.full(starts, np.inf)
         for _ in range(max_iter):
-            means, sizes, cost = _lloyd_step(rows, features, centres, active)
+            means, cost, furthest = _lloyd_step(rows, features, centres, active)
             still = []
             for s in active:
-                new = centres[s].copy()
-                for c in range(k):
-                    if sizes.get((s, c), 0) > 0:
-                        new[c] = means[(s, c)]
+                new = np.array([means.get((s, c), centres[s][c]) for c in range(k)])
+                empty = [c for c in range(k) if (s, c) not in means]
+                if empty:
+                    new[empty[0]] = furthest[s][1]
                 moved = np.max(np.abs(new - centres[s]))
-                scale = max(1.0, float(np.max(np.abs(new))))
                 costs[s] = cost[s]
                 centres[s] = new
-                if moved > tol * scale:
+                if empty or moved > tol * max(1.0, float(np.max(np.abs(new)))):
                     still.append(s)
             active = still
             if not active:
@@ -161,11 +192,9 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int, starts
 
 def _lloyd_step(rows: DataFrame, features: Sequence[str], centres: np.ndarray,
                 active: list[int]):
-    """One Lloyd update for every active start: means, sizes and cost per start.
+    """One pass for every active start: cluster means, cost, and the furthest row.
 
-    Each partition assigns its rows under every start with numpy and emits
-    per-(start, cluster) partial sums; a grouped sum combines them.  The
-    centres travel with the function, so the plan does not change between
+    The centres travel with the function, so the plan does not change between
     iterations and nothing is recompiled.
     """
     feats = list(features)
@@ -174,34 +203,37 @@ def _lloyd_step(rows: DataFrame, features: Sequence[str], centres: np.ndarray,
 
     def partial_sums(batches):
         sums = np.zeros((len(active), k, d))
-        counts = np.zeros((len(active), k))
-        cost = np.zeros((len(active), k))
+        counts, cost = np.zeros((len(active), k)), np.zeros((len(active), k))
+        far, point = np.full(len(active), -1.0), np.zeros((len(active), d))
         for pdf in batches:
-            x = pdf[feats].to_numpy(dtype=np.float64)
-            if not len(x):
-                continue
-            for i in range(len(active)):
-                diff = x[:, None, :] - chosen[i][None, :, :]
-                dist = (diff * diff).sum(axis=2)
-                lab = dist.argmin(axis=1)
-                np.add.at(sums[i], lab, x)
+            x = pdf.to_numpy(dtype=np.float64)
+            for i in range(len(active) if len(x) else 0):
+                dist = _to_each(x, chosen[i])
+                lab, near = dist.argmin(axis=1), dist.min(axis=1)
                 counts[i] += np.bincount(lab, minlength=k)
-                np.add.at(cost[i], lab, dist[np.arange(len(x)), lab])
-        out = [(int(active[i]), c, float(counts[i, c]), float(cost[i, c]), *map(float, sums[i, c]))
+                cost[i] += np.bincount(lab, near, k)
+                for j in range(d):
+                    sums[i, :, j] += np.bincount(lab, x[:, j], k)
+                at = int(near.argmax())
+                if near[at] > far[i]:
+                    far[i], point[i] = near[at], x[at]
+        out = [(active[i], c, counts[i, c], cost[i, c], far[i], point[i], *sums[i, c])
                for i in range(len(active)) for c in range(k) if counts[i, c] > 0]
-        yield pd.DataFrame(out, columns=["s", "c", "n", "cost", *[f"x{j}" for j in range(d)]])
+        yield pd.DataFrame(out, columns=["s", "c", "n", "cost", "far", "point",
+                                         *[f"x{j}" for j in range(d)]])
 
-    schema = "s int, c int, n double, cost double, " + ", ".join(f"x{j} double" for j in range(d))
+    schema = ("s int, c int, n double, cost double, far double, point array<double>, "
+              + ", ".join(f"x{j} double" for j in range(d)))
     got = rows.select(*feats).mapInPandas(partial_sums, schema).groupBy("s", "c").agg(
         F.sum("n").alias("n"), F.sum("cost").alias("cost"),
+        F.max(F.struct("far", "point")).alias("furthest"),
         *[F.sum(f"x{j}").alias(f"x{j}") for j in range(d)]).collect()
-    means, sizes, cost = {}, {}, {s: 0.0 for s in active}
+    means, cost, furthest = {}, dict.fromkeys(active, 0.0), dict.fromkeys(active, (-1.0, None))
     for r in got:
-        key = (r["s"], r["c"])
-        sizes[key] = r["n"]
-        means[key] = np.array([r[f"x{j}"] for j in range(d)]) / r["n"]
+        means[r["s"], r["c"]] = np.array([r[f"x{j}"] for j in range(d)]) / r["n"]
         cost[r["s"]] += r["cost"]
-    return means, sizes, cost
+        furthest[r["s"]] = max(furthest[r["s"]], tuple(r["furthest"]), key=lambda f: f[0])
+    return means, cost, furthest
 
 
 def polish(rows: DataFrame, fit: KMeansFit, steps: int = 20) -> KMeansFit:

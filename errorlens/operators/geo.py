@@ -44,29 +44,33 @@ def _cell_bound(low, high, divisor: float, scale: float) -> int:
 def edge_flags(df: DataFrame, grid: Grid, lat_cell_max: int | None = None,
                lon_cell_min: int | None = None, lat: str = "latitude",
                lon: str = "longitude", keep_cells: bool = False,
-               keep_parts: bool = False, box: dict | None = None) -> DataFrame:
+               keep_parts: bool = False, box: dict | None = None,
+               reference: DataFrame | None = None) -> DataFrame:
     """Add ``is_coastal``: westmost in its latitude band and southmost in its longitude band.
 
     ``lat_cell_max`` bounds the latitude band (band cell at most this value) and
     ``lon_cell_min`` the longitude band (cell at least this value); ``None``
     means unbounded.  Minima are over all rows of ``df`` and ties all count.
+    With ``reference`` the minima are those of its rows instead, and rows of
+    ``df`` at or beyond them are on the edge; bands without any have no edge.
     ``keep_cells`` keeps ``lat_cell``/``lon_cell``; ``keep_parts`` keeps the
     partial flags ``is_coastal_horizontal`` and ``is_coastal_vertical``.
     The input is read several times, so callers should persist it.
     """
-    box = box or extent(df, lat, lon)
+    source = df if reference is None else reference
+    box = box or extent(source, lat, lon)
     lat_bands = _cell_bound(box["lat_min"], box["lat_max"], grid.divisor, grid.scale)
     lon_bands = _cell_bound(box["lon_min"], box["lon_max"], grid.divisor, grid.scale)
-    cells = df.withColumns({"lat_cell": snap_to_grid(lat, grid),
-                            "lon_cell": snap_to_grid(lon, grid)})
-    west = cells.groupBy("lat_cell").agg(F.min(lon).alias("_band_min_lon"))
-    south = cells.groupBy("lon_cell").agg(F.min(lat).alias("_band_min_lat"))
+    snapped = {"lat_cell": snap_to_grid(lat, grid), "lon_cell": snap_to_grid(lon, grid)}
+    cells, known = df.withColumns(snapped), source.withColumns(snapped)
+    west = known.groupBy("lat_cell").agg(F.min(lon).alias("_band_min_lon"))
+    south = known.groupBy("lon_cell").agg(F.min(lat).alias("_band_min_lat"))
     joined = (cells.join(maybe_broadcast(west, rows=lat_bands), "lat_cell", "left")
                    .join(maybe_broadcast(south, rows=lon_bands), "lon_cell", "left"))
-    horizontal = F.col(lon) == F.col("_band_min_lon")
+    horizontal = F.col(lon) <= F.col("_band_min_lon")
     if lat_cell_max is not None:
         horizontal = horizontal & (F.col("lat_cell") <= F.lit(lat_cell_max))
-    vertical = F.col(lat) == F.col("_band_min_lat")
+    vertical = F.col(lat) <= F.col("_band_min_lat")
     if lon_cell_min is not None:
         vertical = vertical & (F.col("lon_cell") >= F.lit(lon_cell_min))
     out = joined.withColumns({
@@ -175,11 +179,14 @@ def grid_sweep(df: DataFrame, multipliers: Sequence[int], digits: int, lat_limit
         F.struct(F.lit(f).alias("flag"), F.col(f"{f}_n").alias("n"),
                  F.col(f"{f}_in").alias("mi"), F.col(f"{f}_out").alias("mo"))
         for f in names])).alias("_f"))
-    return stacked.select(
-        F.col("m").cast("int").alias("multiplier"), F.col("_f.flag").alias("flag"),
-        F.col("_f.n").alias("rows_flagged"),
-        F.try_divide(F.col("_f.n").cast("double"), F.col("total").cast("double")).alias("share_flagged"),
-        F.col("_f.mi").alias("mean_error_flagged"), F.col("_f.mo").alias("mean_error_other"))
+    counted = stacked.select("m", "total", "_f.*")
+    every = df.sparkSession.createDataFrame(
+        [(int(m), f) for m in multipliers for f in names], "m int, flag string")
+    return every.join(F.broadcast(counted), ["m", "flag"], "left").select(
+        F.col("m").cast("int").alias("multiplier"), "flag",
+        F.coalesce("n", F.lit(0)).alias("rows_flagged"),
+        F.try_divide(F.col("n").cast("double"), F.col("total").cast("double")).alias("share_flagged"),
+        F.col("mi").alias("mean_error_flagged"), F.col("mo").alias("mean_error_other"))
 
 
 def grid_counts(df: DataFrame, width: int, counts: dict | None = None, target: str | None = None,

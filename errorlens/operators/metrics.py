@@ -97,6 +97,15 @@ def decomposition(pred: DataFrame, models: Sequence[str], label: str = "actuals"
         (F.sqrt(mse) < base).alias("beats_baseline"))
 
 
+def held_out_score(pred: DataFrame, model: str, label: str = "actuals",
+                   split: str = "split") -> DataFrame:
+    """Per split: rows, rmse and r2 of one model, and the RMSE of the split's own mean."""
+    return _per_split(pred, [model], label, split).select(
+        "split", "n", F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
+        r_squared(F.col("sse"), F.col("sst")).alias("r2"),
+        F.sqrt(F.col("sst") / F.col("n")).alias("baseline_rmse"))
+
+
 def residuals(pred: DataFrame, models: Sequence[str], keep: Sequence[str],
               label: str = "actuals") -> DataFrame:
     """Long table: one row per input row and model with actual, prediction, residual."""

@@ -75,7 +75,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             F.struct(F.col("_lo").alias("k"), F.lit(False).alias("hi")),
             F.struct(F.least(F.col("_lo") + 1, F.col("n") - 1).alias("k"), F.lit(True).alias("hi")),
         )))
-        .select(*keys, "n", "p", "_frac", "_pick.k", "_pick.hi")
+        .select(*keys, "n", "p", "_pos", "_lo", "_frac", "_pick.k", "_pick.hi")
     )
     cond = None
     for k in keys:
@@ -83,14 +83,17 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
         cond = term if cond is None else cond & term
     cond = cond & (F.col("r.w_below") <= F.col("q.k")) & (
         F.col("q.k") < F.col("r.w_below") + F.col("r.w"))
-    picked = ranked.alias("r").join(F.broadcast(wanted.alias("q")), cond, "inner").select(
-        *[F.col(f"q.{k}").alias(k) for k in keys], "q.n", "q.p", "q._frac", "q.hi", "r.v")
-    out = picked.groupBy(*keys, "p", "n", "_frac").agg(
+    picked = ranked.alias("r").join(wanted.alias("q"), cond, "inner").select(
+        *[F.col(f"q.{k}").alias(k) for k in keys], "q.n", "q.p", "q._pos", "q._lo", "q._frac",
+        "q.hi", "r.v")
+    out = picked.groupBy(*keys, "p", "n", "_pos", "_lo", "_frac").agg(
         F.max(F.when(~F.col("hi"), F.col("v"))).alias("_vlo"),
         F.max(F.when(F.col("hi"), F.col("v"))).alias("_vhi"),
     )
-    value = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-    return out.select(*keys, "p", "n", F.when(F.col("_frac") == 0, F.col("_vlo"))
+    # The weights and their order are those of Spark's percentile: both ways give the same doubles.
+    value = ((F.col("_lo") + 1).cast("double") - F.col("_pos")) * F.col("_vlo") + F.col("_frac") * F.col("_vhi")
+    same = (F.col("_frac") == 0) | (F.col("_vlo") == F.col("_vhi"))
+    return out.select(*keys, "p", "n", F.when(same, F.col("_vlo"))
                       .otherwise(value).alias("quantile"))
 
 

@@ -32,9 +32,6 @@ from pyspark.sql.window import Window
 
 DEFAULT_BUCKETS = 256
 DIRECT_LIMIT = 500_000
-# Most key groups whose per-group tables (boundaries, offsets, wanted ranks)
-# are broadcast; these tables have groups x buckets rows.
-MAX_GROUPS = 10_000
 _BOUNDARY_ACCURACY = 10000
 
 
@@ -42,16 +39,11 @@ def widest_group(df: DataFrame, keys: Sequence[str], value: str) -> int:
     """Upper estimate of the largest number of distinct ``value``s in one key group.
 
     HyperLogLog estimate with 5% relative error, inflated by 20% so that it
-    bounds the true count; 0 when ``df`` is empty.  The same job counts the
-    key groups and refuses more than ``MAX_GROUPS``, which bounds every
-    per-group table the quantile and ranking operators broadcast.
+    bounds the true count; 0 when ``df`` is empty.
     """
     per_key = df.groupBy(*keys).agg(F.approx_count_distinct(value, 0.05).alias("_d"))
-    row = per_key.agg(F.max("_d").alias("d"), F.count(F.lit(1)).alias("g")).collect()[0]
-    if row["g"] > MAX_GROUPS:
-        raise ValueError(f"{row['g']} key groups; ranking and exact quantiles "
-                         f"support at most {MAX_GROUPS} (segments, not entities)")
-    return 0 if row["d"] is None else int(row["d"] * 1.2) + 1
+    widest = per_key.agg(F.max("_d")).first()[0]
+    return 0 if widest is None else int(widest * 1.2) + 1
 
 
 def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
@@ -60,9 +52,10 @@ def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
                           bucket_by: str | None = None) -> DataFrame:
     """Add ``<w>_below``: the sum of ``w`` over rows of the same keys with a smaller ``order``.
 
-    ``freq`` must hold one row per distinct (keys, order) value; ``keys``
-    must be small in number (segments, columns, flags).  Null keys form
-    their own group.  ``bucket_by`` names a numeric column that orders rows
+    ``freq`` must hold one row per distinct (keys, order) value.  Null keys
+    form their own group.  The tables of boundaries and offsets grow with the
+    number of groups, so they carry no broadcast hint: adaptive execution
+    broadcasts them when their measured size allows.  ``bucket_by`` names a numeric column that orders rows
     like ``order`` does, or at least never against it (for example the
     leading field of a struct ``order``); it places the bucket boundaries
     and defaults to ``order`` itself.
@@ -87,7 +80,7 @@ def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
         F.percentile_approx(bucket_by, probs, _BOUNDARY_ACCURACY).alias("_bounds"))
     tagged = (
         freq.alias("f")
-        .join(F.broadcast(bounds.alias("b")),
+        .join(bounds.alias("b"),
               _null_safe(keys, "f", "b"), "inner")
         .select(*[F.col(f"f.{c}") for c in freq.columns], F.col("b._bounds"))
         .withColumn("_bucket",
@@ -109,7 +102,7 @@ def exclusive_prefix_sums(freq: DataFrame, keys: Sequence[str], order: str,
         "*", *[F.coalesce(F.sum(w).over(inside), F.lit(0)).alias(f"_in_{w}") for w in weights])
     joined = (
         local.alias("l")
-        .join(F.broadcast(offsets.alias("o")),
+        .join(offsets.alias("o"),
               _null_safe(keys + ["_bucket"], "l", "o"), "inner")
     )
     return joined.select(

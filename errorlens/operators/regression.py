@@ -223,6 +223,8 @@ def lasso(s: FactorSummary, alpha: float, tol: float = 1e-15,
 def ridge(s: FactorSummary, alpha: float) -> LinearFit:
     """(1/2n)||y - b - Xw||^2 + (alpha/2)||w||^2, intercept unpenalised."""
     p = s.rc.shape[0]
+    if s.n == 0:
+        return LinearFit(float("nan"), np.full(p, np.nan), p)
     a = s.gram / s.n + alpha * np.eye(p)
     w = np.linalg.lstsq(a, s.xty / s.n, rcond=None)[0]
     return LinearFit(s.y_mean - float(s.x_mean @ w), w, p)

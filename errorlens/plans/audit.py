@@ -9,11 +9,12 @@ missing-value profile.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from errorlens import presets
-from errorlens.operators.joins import maybe_broadcast
 from errorlens.operators.stats import coverage
 from errorlens.operators.stats import null_profile as column_null_profile
 from errorlens.plans import preparation as prep
@@ -66,18 +67,15 @@ def duplicate_parcel_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmatched_lookup_codes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Property code values that no lookup row explains, with their record counts."""
     ws = workspace(spark, base_dir)
-    props = ws.table("properties_2017")
-    parts = []
-    for name, (key, _) in LOOKUPS.items():
-        codes = props.where(F.col(key).isNotNull()).groupBy(key).agg(
-            F.count(F.lit(1)).alias("records"))
-        missing = codes.join(maybe_broadcast(ws.table(name).select(key)), key, "left_anti")
-        parts.append(missing.select(F.lit(name).alias("lookup"), F.col(key).alias("code"),
-                                    "records"))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    codes = ws.table("properties_2017").select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("lookup"), F.col(key).alias("code"))
+        for name, (key, _) in LOOKUPS.items()])).alias("_c")).select("_c.*")
+    used = codes.where(F.col("code").isNotNull()).groupBy("lookup", "code").agg(
+        F.count(F.lit(1)).alias("records"))
+    known = reduce(DataFrame.unionByName, [
+        ws.table(name).select(F.lit(name).alias("lookup"), F.col(key).alias("code"))
+        for name, (key, _) in LOOKUPS.items()])
+    return used.join(known, ["lookup", "code"], "left_anti")
 
 
 # --------------------------------------------------------------------------- populations

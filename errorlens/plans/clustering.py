@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from errorlens import presets
 from errorlens.operators.cluster import KMeansFit, fit_kmeans
-from errorlens.operators.metrics import scoreboard
+from errorlens.operators.metrics import held_out_score
 from errorlens.operators.scaling import fit_standardizer
 from errorlens.plans import modeling, preparation as prep
 from errorlens.plans.workspace import Workspace, workspace
@@ -23,6 +23,7 @@ from errorlens.plans.workspace import Workspace, workspace
 CLUSTER_FEATURES = ("home_value_scaled", "baths_scaled", "beds_scaled",
                     "finished_area_scaled", "coastal_scaled")
 REGRESSION_FEATURES = CLUSTER_FEATURES + ("in_chosen",)
+VALUE_AREA_COAST = ("home_value_scaled", "finished_area_scaled", "is_coastal_scaled")
 
 
 def coastal_scaler(ws: Workspace):
@@ -117,7 +118,7 @@ def coastal_only_suite(ws: Workspace) -> modeling.Suite:
 
 
 def _board(rows: DataFrame, suite: modeling.Suite) -> DataFrame:
-    return modeling.small_table(scoreboard(modeling.predictions(rows, suite), modeling.MODELS))
+    return modeling.model_board(modeling.predictions(rows, suite))
 
 
 def cluster_board(ws: Workspace) -> DataFrame:
@@ -163,3 +164,50 @@ def compare_feature_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     best = Window.partitionBy("feature_set").orderBy(
         F.col("validate_rmse").asc_nulls_last(), F.col("model").asc())
     return out.withColumn("best", F.row_number().over(best) == 1)
+
+
+def value_area_coast_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five clusters of train sales on value, area and coast: size, centre and mean error."""
+    train = prep.dataset(workspace(spark, base_dir)).where(F.col("split") == "train")
+    fit = fit_kmeans(train, VALUE_AREA_COAST, presets.KMEANS_K, presets.KMEANS_SEED,
+                     presets.KMEANS_STARTS)
+    return fit.assign(train).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("train_rows"), *[F.avg(c).alias(c) for c in VALUE_AREA_COAST],
+        F.avg(presets.TARGET).alias("mean_error"))
+
+
+def cluster_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train sales per cluster and cell of a tenth of a deviation of value and area."""
+    train = clustered(workspace(spark, base_dir)).where(F.col("split") == "train")
+    cell = lambda c: F.floor(F.col(c) * 10).cast("long")
+    return train.groupBy(cell("home_value_scaled").alias("value_cell"),
+                         cell("finished_area_scaled").alias("area_cell"), "cluster").agg(
+        F.count(F.lit(1)).alias("rows"))
+
+
+def best_fitted(boards: list[tuple]) -> tuple:
+    """The (feature_set, model, validate_rmse) of least error; near-equal ones by name."""
+    least = min((b[2] for b in boards if b[2] is not None), default=None)
+    close = boards if least is None else [
+        b for b in boards if b[2] is not None and b[2] <= least * (1 + 1e-9)]
+    return min(close, key=lambda b: b[:2])
+
+
+def final_test_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted model of least validation error, judged once on the untouched test sales."""
+    ws = workspace(spark, base_dir)
+    fitted = [m for m in modeling.MODELS if m not in ("mean_bl", "median_bl")]
+    scores = compare_feature_sets(spark, base_dir).where(F.col("model").isin(fitted))
+    name, model, error = best_fitted(
+        [tuple(r) for r in scores.select("feature_set", "model", "validate_rmse").collect()])
+    rows, suite = {
+        "coastal_cluster": lambda: (regression_rows(ws), cluster_suite(ws)),
+        "coastal_zone": lambda: (prep.dataset(ws), modeling.main_suite(ws)),
+        "coastal_only": lambda: (prep.dataset(ws), coastal_only_suite(ws)),
+    }[name]()
+    test = held_out_score(modeling.predictions(rows, suite, splits=("test",)), model).first()
+    n, rmse, r2, baseline = test[1:] if test else (0, None, None, None)
+    return spark.createDataFrame(
+        [(name, model, error, n, rmse, r2, baseline, rmse < baseline if test else None)],
+        "feature_set string, model string, validate_rmse double, test_rows bigint, test_rmse double, "
+        "test_r2 double, baseline_rmse double, beats_baseline boolean")

@@ -154,18 +154,24 @@ def error_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return box_summary(stacked, TARGET, ["trim", "flag", "value"])
 
 
+def _every_column(spark: SparkSession, figures: DataFrame) -> DataFrame:
+    """One row per model column, with null figures where a column has no values."""
+    names = spark.createDataFrame([(c,) for c in QUANTILE_COLUMNS], "column_name string")
+    return names.join(F.broadcast(figures), "column_name", "left")
+
+
 def feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact minimum, quartiles, median and maximum of the model columns."""
     long = exact_quantiles(_prepared(spark, base_dir), QUANTILE_COLUMNS,
                            [0.0, 0.25, 0.5, 0.75, 1.0])
-    return widen(long, ["column_name"],
-                 {0.0: "min", 0.25: "q25", 0.5: "median", 0.75: "q75", 1.0: "max"})
+    return _every_column(spark, widen(
+        long, ["column_name"], {0.0: "min", 0.25: "q25", 0.5: "median", 0.75: "q75", 1.0: "max"}))
 
 
 def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles and median of the model columns (rank error 0.0001 n)."""
-    return approx_column_quantiles(_prepared(spark, base_dir), QUANTILE_COLUMNS,
-                                   presets.APPROX_ACCURACY)
+    return _every_column(spark, approx_column_quantiles(
+        _prepared(spark, base_dir), QUANTILE_COLUMNS, presets.APPROX_ACCURACY))
 
 
 def feature_histograms(spark: SparkSession, base_dir: str) -> DataFrame:

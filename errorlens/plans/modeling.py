@@ -170,13 +170,21 @@ def small_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
+def model_board(pred: DataFrame) -> DataFrame:
+    """Scores of the sixteen models, computed once; null figures where there are no rows."""
+    board = scoreboard(pred, MODELS)
+    found = {r["model"]: tuple(r) for r in board.collect()}
+    blank = (None,) * (len(board.columns) - 1)
+    return pred.sparkSession.createDataFrame([found.get(m, (m, *blank)) for m in MODELS], board.schema)
+
+
 def main_suite(ws: Workspace) -> Suite:
     return ws.stage("suite_main",
                     lambda: fit_suite(prep.dataset(ws), FEATURES, split_baselines(ws)))
 
 
 def main_board(ws: Workspace) -> DataFrame:
-    return ws.stage("board_main", lambda: small_table(scoreboard(main_predictions(ws), MODELS)))
+    return ws.stage("board_main", lambda: model_board(main_predictions(ws)))
 
 
 def main_predictions(ws: Workspace) -> DataFrame:

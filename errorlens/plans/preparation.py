@@ -60,9 +60,9 @@ def stored_extract(ws: Workspace, refresh: bool = False) -> DataFrame:
     return ws.stage("narrow", lambda: materialize_once(ws.spark, folder, build, refresh))
 
 
-def clean_columns(narrow: DataFrame) -> DataFrame:
+def clean_columns(narrow: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:
     """Complete rows, cast to the analysis schema with renamed, decoded columns."""
-    complete = drop_incomplete(narrow, REQUIRED_COLUMNS)
+    complete = drop_incomplete(narrow, required)
     return complete.select(
         "transaction_id", "transactiondate",
         F.col("parcelid").cast("string").alias("parcel_id"),
@@ -117,22 +117,23 @@ def split_rows(df: DataFrame) -> DataFrame:
                       presets.VALIDATE_SHARE_OF_REST)
 
 
+def fit_scaler(rows: DataFrame):
+    """Statistics of the train rows among split rows with encoded flags."""
+    return fit_standardizer(rows.where(F.col("split") == "train"), presets.FEATURES, FLAG_SOURCES)
+
+
 def scaler(ws: Workspace):
-    def build():
-        rows = encoded_flags(split_rows(prepared(ws)))
-        return fit_standardizer(rows.where(F.col("split") == "train"), presets.FEATURES,
-                                FLAG_SOURCES)
+    return ws.stage("scaler", lambda: fit_scaler(encoded_flags(split_rows(prepared(ws)))))
 
-    return ws.stage("scaler", build)
 
+def scaled_columns(rows: DataFrame, fitted) -> DataFrame:
+    scaled = fitted.apply(rows, sources=FLAG_SOURCES)
+    return scaled.select(*PREPARED_COLUMNS, "split", *presets.SCALED_FEATURES)
 
-def dataset(ws: Workspace) -> DataFrame:
-    def build():
-        rows = encoded_flags(split_rows(prepared(ws)))
-        scaled = scaler(ws).apply(rows, sources=FLAG_SOURCES)
-        return scaled.select(*PREPARED_COLUMNS, "split", *presets.SCALED_FEATURES)
 
-    return ws.persisted("dataset", build)
+def dataset(ws: Workspace) -> DataFrame:
+    return ws.persisted("dataset", lambda: scaled_columns(
+        encoded_flags(split_rows(prepared(ws))), scaler(ws)))
 
 
 # --------------------------------------------------------------------------- jobs
@@ -185,6 +186,15 @@ def prepare_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return dataset(workspace(spark, base_dir))
 
 
+def prepare_with_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The prepared data set with outliers kept: every complete sale flagged, split and scaled.
+
+    Coast bands and scaling statistics come from these rows, not from the filtered ones.
+    """
+    rows = encoded_flags(split_rows(add_location_flags(clean(workspace(spark, base_dir)))))
+    return scaled_columns(rows, fit_scaler(rows))
+
+
 def exploration_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train rows with boolean flags beside their six scaled columns."""
     rows = dataset(workspace(spark, base_dir))

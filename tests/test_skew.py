@@ -63,9 +63,17 @@ def test_rank_test_ignores_partitioning(skewed):
     assert a.z == pytest.approx(b.z, rel=1e-12)
 
 
-def test_too_many_groups_is_refused(spark, monkeypatch):
-    from errorlens.operators import ranking
-    monkeypatch.setattr(ranking, "MAX_GROUPS", 5)
-    df = spark.range(100).selectExpr("CAST(id AS STRING) AS g", "CAST(id AS DOUBLE) AS x")
-    with pytest.raises(ValueError):
-        exact_quantiles(df, ["x"], [0.5], ["g"])
+def test_many_groups(spark):
+    df = spark.range(60_000).selectExpr("CAST(id % 12000 AS STRING) AS g", "CAST(id AS DOUBLE) AS x")
+    for limit in (0, 500_000):
+        rows = exact_quantiles(df, ["x"], [0.5], ["g"], buckets=4, direct_limit=limit).collect()
+        assert len(rows) == 12_000
+        assert all(r.quantile == int(r.g) + 24_000 for r in rows)
+
+
+def test_both_quantile_ways_give_the_same_doubles(spark):
+    df = spark.range(3001).selectExpr("CAST(hash(id) AS DOUBLE) / 700 AS x")
+    probs = [0.01, 0.25, 0.33, 0.5, 0.75, 0.987]
+    direct, bucketed = [{r.p: r.quantile for r in exact_quantiles(df, ["x"], probs, direct_limit=n).collect()}
+                        for n in (500_000, 0)]
+    assert direct == bucketed and len(direct) == len(probs)
