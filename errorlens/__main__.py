@@ -14,10 +14,11 @@ import argparse
 import inspect
 import sys
 
-from errorlens.plans import audit, clustering, exploration, modeling, preparation
+from errorlens.plans import audit, clustering, drivers, exploration, modeling, preparation, scoring
 from errorlens.streaming import extract_stream, latest_sale
 
-MODULES = (preparation, exploration, modeling, clustering, audit, extract_stream, latest_sale)
+MODULES = (preparation, exploration, modeling, clustering, drivers, scoring, audit, extract_stream,
+           latest_sale)
 
 
 def jobs() -> dict:
