@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from errorlens.llm.stages import stored
+from errorlens.llm.stages import small_side, stored
 
 #: A segment is kept if at least so many URLs of its host have it there, and this share of them.
 MIN_SUPPORT = 5
@@ -72,10 +72,11 @@ def path_templates(urls: DataFrame) -> DataFrame:
     split = urls.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
     counts = (split.select("host", F.posexplode(F.slice("segments", 1, MAX_DEPTH)).alias("depth", "segment"))
               .groupBy("host", "depth", "segment").count())
-    level = Window.partitionBy("host", "depth")
-    shared = (counts.withColumn("share", F.col("count") / F.sum("count").over(level))
-              .filter((F.col("count") >= MIN_SUPPORT) & (F.col("share") >= MIN_SHARE))
-              .groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("shared")))
+    levels = counts.groupBy("host", "depth").agg(F.sum("count").alias("all"))
+    shared = stored(counts.filter(F.col("count") >= MIN_SUPPORT).join(levels, ["host", "depth"])
+                    .filter(F.col("count") >= MIN_SHARE * F.col("all"))
+                    .groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("shared")), "shared-segments")
+    size = shared.agg(F.count(F.lit(1)) + F.coalesce(F.sum(F.size("shared")), F.lit(0))).first()[0]
     known = F.coalesce("shared", F.expr("cast(array() as array<struct<depth:int,segment:string>>)"))
     general = F.transform(
         F.slice("segments", 1, MAX_DEPTH),
@@ -83,7 +84,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
         .otherwise("*"))
     deep = F.when(F.size("segments") > MAX_DEPTH, F.array(F.lit("**"))).otherwise(
         F.expr("cast(array() as array<string>)"))
-    return (split.join(shared, "host", "left").withColumn("template", F.concat(general, deep))
+    return (split.join(small_side(shared, size, 64), "host", "left").withColumn("template", F.concat(general, deep))
             .drop("segments", "shared"))
 
 
@@ -133,7 +134,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...], key: str = "page_id",
     by_rule = F.when(F.col("found.verdict") == "block", 1).when(F.col("found.verdict") == "allow", 0)
     labelled = stored(path_templates(found.withColumn("bad", by_rule if bad is None else F.col("given"))),
                       "url-templates")
-    judged = labelled.join(template_purity(labelled), ["host", "template"], "left")
+    purity = stored(template_purity(labelled), "template-purity")
+    judged = labelled.join(small_side(purity, purity.count(), 256), ["host", "template"], "left")
     own = F.when(F.col("purity") < min_purity, "block").otherwise("allow")
     return judged.select(
         F.col("key").alias(key), "host", "path", F.col("found.address").alias("rule"),
