@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -207,3 +208,47 @@ def grid_counts(df: DataFrame, width: int, counts: dict | None = None, target: s
         F.floor(F.col(lat) / F.lit(width)).cast("long").alias("lat_cell"),
         F.floor(F.col(lon) / F.lit(width)).cast("long").alias("lon_cell"),
     ).agg(*aggs)
+
+
+def strongest_boxes(cells: Sequence[tuple[int, int, int]], most: int) -> list[tuple[int, int, int, int]]:
+    """Up to ``most`` boxes of whole map cells that share no cell, strongest first.
+
+    ``cells`` has (lat_cell, lon_cell, weight) with integer weights; cells not
+    named weigh nothing.  Each box (lowest and highest lat_cell, lowest and
+    highest lon_cell) has the greatest sum, above 0, among those that avoid
+    the boxes before it.  Equal sums: fewest cells, then the lowest lat_low,
+    lon_low and lat_high.  For each pair of latitudes one running minimum
+    finds the best span of longitudes, so time grows with lats**2 * lons.
+    """
+    if not cells:
+        return []
+    lats, row = np.unique([c[0] for c in cells], return_inverse=True)
+    lons, column = np.unique([c[1] for c in cells], return_inverse=True)
+    taken = sum(abs(c[2]) for c in cells) + 1  # outweighs everything
+    exact = np.int64 if taken * (len(lats) * len(lons) + 1) < 2 ** 62 else object
+    grid = np.zeros((len(lats), len(lons)), exact)
+    np.add.at(grid, (row, column), np.array([c[2] for c in cells], exact))
+    boxes = []
+    while len(boxes) < most:
+        found = []
+        for low in range(len(lats)):
+            sums = np.cumsum(np.cumsum(grid[low:], axis=0), axis=1)
+            before = np.concatenate([np.zeros((len(sums), 1), exact), sums[:, :-1]], axis=1)
+            least = np.minimum.accumulate(before, axis=1)
+            start = np.maximum.accumulate(np.where(before == least, np.arange(len(lons)), 0), axis=1)
+            gain = sums - least
+            best = gain.max()
+            if best <= 0 or found and best < -found[0]:
+                continue
+            for high, last in zip(*np.nonzero(gain == best)):
+                first = start[high, last]
+                box = (int(lats[low]), int(lats[low + high]), int(lons[first]), int(lons[last]))
+                size = (box[1] - box[0] + 1) * (box[3] - box[2] + 1)
+                entry = (-int(best), size, box[0], box[2], box[1], box[3])
+                found = min(found, entry) if found else entry
+        if not found:
+            break
+        _, _, lat_low, lon_low, lat_high, lon_high = found
+        boxes.append((lat_low, lat_high, lon_low, lon_high))
+        grid[np.ix_((lats >= lat_low) & (lats <= lat_high), (lons >= lon_low) & (lons <= lon_high))] = -taken
+    return boxes

@@ -119,7 +119,8 @@ def wide_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wide-extract column: type, non-null and missing counts, missing percent."""
-    return column_null_profile(wide(workspace(spark, base_dir)))
+    ws = workspace(spark, base_dir)
+    return ws.persisted("wide_profile", lambda: column_null_profile(wide(ws)))
 
 
 def column_tiers(spark: SparkSession, base_dir: str) -> DataFrame:

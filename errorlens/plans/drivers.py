@@ -1,14 +1,23 @@
-"""Where prediction errors come from: every property attribute, and cities by cost."""
+"""Where prediction errors come from: property attributes, cities by cost, and zones on the map."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from errorlens import presets
+from errorlens.operators.geo import grid_counts, strongest_boxes
 from errorlens.operators.ranking import exclusive_prefix_sums
+from errorlens.plans import preparation as prep
 from errorlens.plans.audit import wide
 from errorlens.plans.workspace import workspace
 
+#: Error zones are boxes of map cells this many microdegrees wide.
+ZONE_CELL = 50_000
+MAX_ZONES = 5
+ZONE_SCHEMA = ("zone int, lat_low long, lat_high long, lon_low long, lon_high long, over_rows long, under_rows long, "
+               "score double, train_mean_error double, validate_mean_error double")
+
 NOT_ATTRIBUTES = ("parcelid", "transactiondate", "logerror", "property_id", "transaction_id")
 
 
@@ -78,3 +87,40 @@ def with_cost_tier(sales: DataFrame) -> DataFrame:
 def city_cost_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cities of low, medium and high cost by the average value of their sold homes."""
     return cost_tiers(wide(workspace(spark, base_dir)))
+
+
+def error_zones(rows: DataFrame, threshold: float = presets.TAIL_THRESHOLD) -> DataFrame:
+    """Map boxes where large positive errors most outweigh large negative ones.
+
+    A box scores its share of all errors above ``threshold`` less its share of
+    those below ``-threshold``, on train rows; a share of none is 0.  Validation
+    rows confirm the zones with their mean error.  Only the cells that hold large
+    errors reach the Spark driver, and their number is bounded by the mapped area.
+    """
+    error, train = F.col(presets.TARGET), F.col("split") == "train"
+    tails = {"over": error > threshold, "under": error < -threshold}
+    cells = grid_counts(rows.where(train & (tails["over"] | tails["under"])), ZONE_CELL, tails).collect()
+    over, under = (sum(c[tail] for c in cells) for tail in tails)
+    boxes = strongest_boxes([(c["lat_cell"], c["lon_cell"], c["over"] * max(under, 1) - c["under"] * max(over, 1))
+                             for c in cells], MAX_ZONES)
+    bounds = [(a * ZONE_CELL, (b + 1) * ZONE_CELL, c * ZONE_CELL, (d + 1) * ZONE_CELL) for a, b, c, d in boxes]
+    if not bounds:
+        return rows.sparkSession.createDataFrame([], ZONE_SCHEMA)
+    means = []
+    for lat_low, lat_high, lon_low, lon_high in bounds:
+        inside = ((F.col("latitude") >= lat_low) & (F.col("latitude") < lat_high)
+                  & (F.col("longitude") >= lon_low) & (F.col("longitude") < lon_high))
+        means += [F.avg(F.when(inside & (F.col("split") == split), error)) for split in ("train", "validate")]
+    found = list(rows.agg(*means).first())
+    out = []
+    for i, (a, b, c, d) in enumerate(boxes):
+        own = [x for x in cells if a <= x["lat_cell"] <= b and c <= x["lon_cell"] <= d]
+        n_over, n_under = (sum(x[tail] for x in own) for tail in tails)
+        score = n_over / max(over, 1) - n_under / max(under, 1)
+        out.append((i + 1, *bounds[i], n_over, n_under, score, *found[2 * i : 2 * i + 2]))
+    return rows.sparkSession.createDataFrame(out, ZONE_SCHEMA)
+
+
+def find_error_zones(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to five map boxes of too high predictions, chosen on train sales and confirmed on validation sales."""
+    return error_zones(prep.dataset(workspace(spark, base_dir)))

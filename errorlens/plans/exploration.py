@@ -127,7 +127,7 @@ def train_flag_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coastal and zone flags recomputed on train rows only, with mean error per value."""
     ws = workspace(spark, base_dir)
     train = prep.dataset(ws).where(F.col("split") == "train").select(
-        "transaction_id", "latitude", "longitude", TARGET).persist()
+        "transaction_id", "latitude", "longitude", TARGET)
     flagged = zone_flag(edge_flags(train, presets.COAST_GRID, presets.COAST_LAT_CELL_MAX,
                                    presets.COAST_LON_CELL_MIN), presets.ZONES)
     stacked = flagged.select(TARGET, F.explode(F.array(

@@ -87,7 +87,7 @@ def outlier_passes(ws: Workspace, approximate: bool = False):
     def build():
         kept, passes = iqr_filter(clean(ws), presets.OUTLIER_COLUMNS, presets.OUTLIER_K,
                                   approximate=approximate, accuracy=presets.APPROX_ACCURACY)
-        return kept.persist(), passes
+        return ws.keep(kept), passes
 
     return ws.stage(name, build)
 

@@ -26,6 +26,7 @@ class Workspace:
         self.base_dir = base_dir
         self.source = absolute_source(base_dir)
         self._stages: dict[str, object] = {}
+        self._kept: list[DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -38,13 +39,18 @@ class Workspace:
 
     def persisted(self, name: str, build) -> DataFrame:
         """Like ``stage`` for a DataFrame, persisted at MEMORY_AND_DISK."""
-        return self.stage(name, lambda: build().persist(StorageLevel.MEMORY_AND_DISK))
+        return self.stage(name, lambda: self.keep(build()))
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Persist a table that belongs to a stage until ``forget``."""
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
 
     def forget(self) -> None:
         """Unpersist every stage and start over (after a source refresh)."""
-        for value in self._stages.values():
-            if isinstance(value, DataFrame):
-                value.unpersist()
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
         self._stages.clear()
 
 

@@ -131,12 +131,14 @@ def wide_extract(properties: DataFrame, predictions: DataFrame, lookups: dict[st
     Sales in the window are joined to their property records, the seven code
     lookups are left-joined (land use becomes inner through its filter), the
     parcel list is left-joined as well (a parcel listed twice doubles its
-    rows), and each parcel keeps its rows at its latest sale date.  Columns:
+    rows). Only sales at a parcel's latest date take part.  Columns:
     parcelid, transactiondate, property_id, transaction_id, the property
     attributes in file order, logerror, then the seven descriptions.
     """
     sales = sales_in_window(predictions, start, end).select(
         F.col("id").alias("transaction_id"), "parcelid", "transactiondate", "logerror")
+    # Every kept record of a parcel meets all its sales, so its latest date can be found before the join.
+    sales = latest_per_key(sales, "parcelid", "transactiondate")
     homes = located(properties).withColumnRenamed("id", "property_id")
     joined = sales.join(homes, "parcelid", "inner")
     check_many([lookups[name] for name in LOOKUPS])
@@ -144,7 +146,6 @@ def wide_extract(properties: DataFrame, predictions: DataFrame, lookups: dict[st
         joined = join_dimension(joined, lookups[name], key)
     joined = joined.where(F.col("propertylandusedesc") == F.lit(land_use_desc))
     joined = joined.join(parcel_list.select("parcelid"), "parcelid", "left")
-    joined = latest_per_key(joined, "parcelid", "transactiondate")
     attributes = [n for n, _ in PROPERTY_COLUMNS if n not in ("id", "parcelid")]
     descriptions = [desc for _, desc in LOOKUPS.values()]
     return joined.select(*WIDE_LEAD, *attributes, "logerror", *descriptions)

@@ -2,12 +2,12 @@
 
 For each parcel the table holds the distinct sales at the latest date seen
 so far: a later date replaces the parcel's rows, an equal date adds rows,
-an earlier date or a repeated row changes nothing.  Every micro-batch is
-merged into the previous version of the table and written as a new
-version folder named by the batch id; a version counts once its
-``_SUCCESS`` marker exists and readers take the highest.  If a batch is
-replayed after a failure it is merged into the same previous version and
-yields the same rows, so a restart neither loses nor doubles anything.
+an earlier date or a repeated row changes nothing.  Every micro-batch writes
+only its own latest sales, as a folder named by the batch id that counts
+once its ``_SUCCESS`` marker exists, so a batch costs what it brings and not
+what the table holds.  Readers merge the folders.  A batch replayed after a
+failure writes the same rows again, which the merge takes once.  From time
+to time ``compact`` stores the merged table, from which later reads start.
 The merge is a grouped maximum and a semi join, so no parcel's rows are
 gathered into one task.
 """
@@ -17,7 +17,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from errorlens.sources import extract
@@ -29,34 +28,52 @@ COLUMNS = ("parcelid", "id", "transactiondate", "logerror")
 SCHEMA = "parcelid bigint, id bigint, transactiondate date, logerror double"
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Distinct rows at each parcel's latest date over the current table and new rows."""
-    rows = current.select(*COLUMNS).unionByName(incoming.select(*COLUMNS)).distinct()
-    return extract.latest_per_key(rows, "parcelid", "transactiondate")
+def latest_sales(rows: DataFrame) -> DataFrame:
+    """Distinct rows at each parcel's latest date."""
+    return extract.latest_per_key(rows.select(*COLUMNS).distinct(), "parcelid", "transactiondate")
 
 
 def _batch_of(version: str) -> int:
     return int(version.rsplit("/", 1)[1][1:].split("-", 1)[0])
 
 
-def read_table_version(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The newest complete version (optionally older than batch ``before``)."""
-    versions = complete_versions(spark, table_dir)
-    if before is not None:
-        versions = [v for v in versions if _batch_of(v) < before]
-    if not versions:
+def _parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """The newest compacted table, if any, and the batches written after those it holds."""
+    whole = complete_versions(spark, f"{table_dir}/compacted")[-1:]
+    held = _batch_of(whole[0]) if whole else -1
+    return whole + [v for v in complete_versions(spark, f"{table_dir}/batches") if _batch_of(v) > held]
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The table as of the newest complete batch."""
+    parts = _parts(spark, table_dir)
+    if not parts:
         return spark.createDataFrame([], SCHEMA)
-    return spark.read.schema(SCHEMA).parquet(versions[-1])
+    return latest_sales(spark.read.schema(SCHEMA).parquet(*parts))
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Store the merged table so that later reads need not merge the batches up to now.
+
+    Run it while no stream writes, or while one does: batches that finish later are
+    merged on top.  Older folders stay for readers that still use them.
+    """
+    parts = _parts(spark, table_dir)
+    if len(parts) > 1:
+        merged = latest_sales(spark.read.schema(SCHEMA).parquet(*parts))
+        merged.write.parquet(_folder(f"{table_dir}/compacted", max(map(_batch_of, parts))))
+
+
+def _folder(parent: str, batch_id: int) -> str:
+    return f"{parent}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def start_upsert_stream(spark: SparkSession, transactions_path: str, table_dir: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Start upserting arriving transactions into the versioned table under ``table_dir``."""
+    """Start upserting arriving transactions into the table under ``table_dir``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = read_table_version(batch.sparkSession, table_dir, before=batch_id)
-        merged = merge_latest(current, batch)
-        merged.write.parquet(f"{table_dir}/v{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        latest_sales(batch).write.parquet(_folder(f"{table_dir}/batches", batch_id))
 
     stream = transaction_stream(spark, transactions_path, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -67,12 +84,11 @@ def start_upsert_stream(spark: SparkSession, transactions_path: str, table_dir:
 def stream_latest_sale_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the upsert stream over ``base_dir``'s transactions and read the table."""
     folder = store_path(spark, "stream_latest_sale", absolute_source(base_dir),
-                        extract.definition_key("latest_sale", 1, COLUMNS))
+                        extract.definition_key("latest_sale", 2, COLUMNS))
     query = start_upsert_stream(spark, table_path(base_dir, "predictions_2017"),
                                 f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
-    return read_table_version(spark, f"{folder}/table").select(
-        *[F.col(c) for c in COLUMNS])
+    return read_latest(spark, f"{folder}/table")
 
 
 # Equivalent SQL: distinct sales at each parcel's latest transaction date.

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from errorlens.plans import audit
 from errorlens.plans import preparation as prep
+from errorlens.sources import extract
+from errorlens.sources.tables import LOOKUPS, read_table
 from oracle import assert_same_rows
 
 WITH_SQL = [
@@ -78,3 +80,11 @@ def test_stage_row_counts(spark, sf_medium):
     assert got["narrow_extract"] == prep.narrow_extract(spark, sf_medium).count()
     assert got["narrow_extract"] >= got["complete_rows"] >= got["outlier_filtered"]
     assert got["in_zone"] >= got["coastal"]
+
+
+def test_wide_extract_reads_properties_once(spark, sf_small):
+    tables = {name: read_table(spark, sf_small, name) for name in (*LOOKUPS, "unique_properties")}
+    rows = extract.wide_extract(read_table(spark, sf_small, "properties_2017"), read_table(spark, sf_small, "predictions_2017"),
+                                tables, tables["unique_properties"])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(tables) + 3  # properties once, the small sales table twice

@@ -12,7 +12,7 @@ from errorlens.plans import preparation as prep
 from errorlens.sources import extract
 from errorlens.sources.tables import read_table
 from errorlens.streaming.extract_stream import read_sink, start_extract_stream
-from errorlens.streaming.latest_sale import merge_latest, read_table_version, start_upsert_stream
+from errorlens.streaming.latest_sale import compact, latest_sales, read_latest, start_upsert_stream
 
 
 def _multiset(df):
@@ -49,10 +49,15 @@ def test_upsert_stream_restart(spark, odd_dir):
     start_upsert_stream(spark, source, table, ckpt, max_files_per_trigger=1).awaitTermination()
     second.repartition(4).write.mode("append").parquet(source)
     start_upsert_stream(spark, source, table, ckpt, max_files_per_trigger=3).awaitTermination()
-    got = read_table_version(spark, table)
-    everything = read_table(spark, odd_dir, "predictions_2017")
-    expected = merge_latest(spark.createDataFrame([], got.schema), everything)
+    got = read_latest(spark, table)
+    expected = latest_sales(read_table(spark, odd_dir, "predictions_2017"))
     assert _multiset(got) == _multiset(expected)
+    stored = sum(spark.read.parquet(os.path.join(table, "batches", v)).count()
+                 for v in os.listdir(os.path.join(table, "batches")))
+    assert stored <= first.count() + second.count()  # no batch rewrites what others brought
+    compact(spark, table)
+    assert len(read_latest(spark, table).inputFiles()) < len(got.inputFiles())
+    assert _multiset(read_latest(spark, table)) == _multiset(expected)
     # Each parcel keeps one date, and no (parcel, id) appears twice.
     assert got.groupBy("parcelid").agg(F.countDistinct("transactiondate").alias("d")).where("d > 1").count() == 0
     assert got.groupBy("parcelid", "id").count().where("count > 1").count() == 0
