@@ -23,6 +23,11 @@ def record_size(text: str) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8
 
 
+def bucket_of(key: str, text: str, buckets: int, seed: int = SEED) -> Column:
+    """The bucket a record is scattered to. The text counts too, so one key on many rows does not fill a bucket."""
+    return F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(buckets)).cast("int")
+
+
 def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, seed: int = SEED,
                  key: str = "doc_id", text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Write docs to folder, one sub-folder for each shard, and return the table read back.
@@ -38,7 +43,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int = SHARDS, seed: int =
     total = sized.agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).first()
     n, buckets = total["n"], buckets_for(total["size"] or 0, bucket_bytes)
 
-    bucket = F.pmod(F.xxhash64(F.lit(seed), f"record.`{key}`"), F.lit(buckets)).cast("int")
+    bucket = bucket_of(f"record.`{key}`", f"record.`{text}`", buckets, seed)
     counts = sized.groupBy(bucket.alias("bucket")).count()
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))

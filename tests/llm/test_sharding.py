@@ -33,3 +33,12 @@ def test_few_rows_and_none(spark, tmp_path):
     assert few.count() == 2 and few.agg(F.max("slot")).first()[0] == 0
     none = sharding.write_shards(table(spark, 1).filter("false"), str(tmp_path / "d"), shards=24)
     assert none.count() == 0
+
+
+def test_one_key_on_many_rows_is_spread(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("cast(null as long) doc_id", "concat('text ', id) text")
+    sizes = rows.groupBy(sharding.bucket_of("doc_id", "text", 10)).count().toPandas()["count"]
+    assert len(sizes) == 10 and sizes.max() < 400
+    out = sharding.write_shards(rows, str(tmp_path / "e"), shards=3, bucket_bytes=2000)
+    assert sorted(r["count"] for r in out.groupBy("shard").count().collect()) == [1000] * 3
+    assert out.select("record.text").distinct().count() == 3000
