@@ -125,6 +125,16 @@ def design_factor(df: DataFrame, features: Sequence[str], label: str,
     return r, int(round(r[0, 0] ** 2))
 
 
+def factor_of_fewer(r: np.ndarray, n_features: int, kept: Sequence[int], max_degree: int) -> np.ndarray:
+    """The factor of the design on some of its features, from the factor on all ``n_features``.
+
+    The monomials of fewer features are columns of the larger design, so no row is read again.
+    """
+    place = {combo: i for i, (_, _, combo) in enumerate(monomial_plan(n_features, max_degree))}
+    columns = [1 + place[tuple(kept[v] for v in combo)] for _, _, combo in monomial_plan(len(kept), max_degree)]
+    return np.linalg.qr(r[:, [0, *columns, -1]], mode="r")
+
+
 # --------------------------------------------------------------------------- fits
 
 @dataclass

@@ -12,7 +12,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,41 +99,33 @@ def as_number(df: DataFrame, column: str):
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of columns over pairwise-complete rows.
 
-    One aggregate finds each column's mean; then every Arrow batch turns into
-    four small matrix products over the mean-shifted values (nulls as 0 with
-    a 0/1 presence mask M): pair counts M'M, sums X'M, squares (X*X)'M and
-    cross products X'X.  The per-batch p x p partials are summed by Spark,
-    so the work is one pass whatever the number of pairs.  r is null when
-    either column is constant on the pair's rows or fewer than two rows
-    remain, exactly 1 on the diagonal otherwise, and clamped to [-1, 1].
+    One aggregate finds each column's mean.  A second one, by which columns a
+    row has, sums the mean-shifted values and their products; rows with nulls
+    or NaN fall into few such groups, each of which serves the pairs it has.
+    r is null when either column is constant on the pair's rows or fewer than
+    two rows remain, exactly 1 on the diagonal otherwise, and clamped to [-1, 1].
     """
     cols = list(columns)
     p = len(cols)
-    nums = [as_number(df, c).alias(f"_v{i}") for i, c in enumerate(cols)]
-    values = df.select(*nums)
-    means = values.agg(*[F.avg(f"_v{i}").alias(f"m{i}") for i in range(p)]).collect()[0]
-    shift = np.array([means[f"m{i}"] or 0.0 for i in range(p)], dtype=float)
-    names = [f"_v{i}" for i in range(p)]
-
-    def partial(batches):
-        acc = np.zeros((4, p, p))
-        for pdf in batches:
-            raw = pdf[names].to_numpy(dtype=np.float64, na_value=np.nan)
-            present = ~np.isnan(raw)
-            x = np.where(present, raw - shift, 0.0)
-            m = present.astype(np.float64)
-            acc[0] += m.T @ m
-            acc[1] += x.T @ m
-            acc[2] += (x * x).T @ m
-            acc[3] += x.T @ x
-        yield pd.DataFrame({"k": np.arange(4 * p * p), "v": acc.ravel()})
-
-    summed = values.mapInPandas(partial, "k long, v double").groupBy("k").agg(
-        F.sum("v").alias("v")).collect()
-    flat = np.zeros(4 * p * p)
-    for r in summed:
-        flat[r["k"]] = r["v"]
-    n, sx, sxx, sxy = flat.reshape(4, p, p)
+    values = df.select(*[F.nanvl(as_number(df, c), F.lit(None)).alias(f"_v{i}") for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(f"_v{i}") for i in range(p)]).first()
+    shifted = values.select(
+        F.array(*[F.col(f"_v{i}").isNotNull() for i in range(p)]).alias("present"),
+        *[F.coalesce(F.col(f"_v{i}") - F.lit(means[i]), F.lit(0.0)).alias(f"_v{i}") for i in range(p)])
+    pairs = [(a, b) for a in range(p) for b in range(a, p)]
+    groups = shifted.groupBy("present").agg(
+        F.count(F.lit(1)), *[F.sum(f"_v{i}") for i in range(p)],
+        *[F.sum(F.col(f"_v{a}") * F.col(f"_v{b}")) for a, b in pairs]).collect()
+    n, sx, sxx, sxy = np.zeros((4, p, p))
+    for present, rows_, *sums in groups:
+        held = np.array(present, dtype=float)
+        cross = np.zeros((p, p))
+        for (a, b), total in zip(pairs, sums[p:]):
+            cross[a, b] = cross[b, a] = total
+        n += rows_ * np.outer(held, held)
+        sx += np.outer(sums[:p], held)      # column a over rows where b is present
+        sxx += np.outer(np.diag(cross), held)
+        sxy += cross
     rows = []
     for a in range(p):
         for b in range(p):
@@ -292,24 +283,18 @@ def sketch_input(df: DataFrame, column: str):
     return c.cast("string")
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14,
-                    exact_below: int = 10_000) -> DataFrame:
-    """Approximate distinct non-null values per column, exact for small counts.
+def approx_distinct(df: DataFrame, columns: Sequence[str], lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct non-null values per column, in one pass.
 
-    One pass builds a HyperLogLog sketch per column (2**14 buckets, about 0.8%
-    standard error; the sketch is one object per column, merged map-side).
-    Columns whose estimate is below ``exact_below`` are then counted exactly,
-    which is cheap because they have few values.
+    A HyperLogLog sketch per column (2**14 buckets, about 0.8% standard error)
+    is merged map-side.  A sketch of few values lists them, so small counts
+    come out exact.
     """
-    est = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_config_k))
-                   .alias(f"_{i}") for i, c in enumerate(columns)]).collect()[0]
-    small = [c for i, c in enumerate(columns) if (est[f"_{i}"] or 0) < exact_below]
-    exact = {}
-    if small:
-        for r in exact_distinct(df, small).select("column_name", "distinct").collect():
-            exact[r["column_name"]] = r["distinct"]
-    rows = [(c, int(exact.get(c, est[f"_{i}"] or 0))) for i, c in enumerate(columns)]
-    return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct bigint")
+    sketches = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(df, c), lg_config_k)).alias(f"_{i}")
+                        for i, c in enumerate(columns)])
+    return sketches.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(f"_{i}", F.lit(0)).cast("long").alias("approx_distinct"))
+        for i, c in enumerate(columns)])).alias("_d")).select("_d.*")
 
 
 def approx_column_quantiles(df: DataFrame, columns: Sequence[str], accuracy: int) -> DataFrame:

@@ -114,7 +114,7 @@ def cluster_suite(ws: Workspace) -> modeling.Suite:
 
 def coastal_only_suite(ws: Workspace) -> modeling.Suite:
     return ws.stage("suite_coastal_only", lambda: modeling.fit_suite(
-        prep.dataset(ws), presets.SCALED_FEATURES[:5], modeling.split_baselines(ws)))
+        prep.dataset(ws), presets.SCALED_FEATURES[:5], modeling.split_baselines(ws), modeling.main_suite(ws)))
 
 
 def _board(rows: DataFrame, suite: modeling.Suite) -> DataFrame:

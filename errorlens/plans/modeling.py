@@ -25,6 +25,7 @@ from errorlens.operators.regression import (
     LinearFit,
     design_factor,
     expand,
+    factor_of_fewer,
     lasso,
     least_squares,
     linear_prediction,
@@ -104,14 +105,20 @@ def baselines(rows: DataFrame, splits: Sequence[str] = ("train", "validate"),
 
 
 def fit_suite(rows: DataFrame, features: Sequence[str],
-              baseline_table: DataFrame | None = None) -> Suite:
+              baseline_table: DataFrame | None = None, larger: Suite | None = None) -> Suite:
     """Fit OLS, lasso and polynomial models on the train rows of ``rows``.
 
-    ``baseline_table`` reuses already computed split baselines of the same rows.
+    ``baseline_table`` reuses already computed split baselines of the same rows,
+    and ``larger`` the factor of a suite on the same complete rows and more features.
     """
     features = tuple(features)
-    train = rows.where(F.col("split") == "train")
-    factor, n = design_factor(train, features, TARGET, MAX_DEGREE)
+    if larger is None:
+        train = rows.where(F.col("split") == "train")
+        factor, n = design_factor(train, features, TARGET, MAX_DEGREE)
+    else:
+        kept = sorted(larger.features.index(c) for c in features)
+        features, n = tuple(larger.features[i] for i in kept), larger.n_train
+        factor = factor_of_fewer(larger.factor, len(larger.features), kept, MAX_DEGREE)
     p1 = len(features)
     first = summarize(factor, n, p1)
     ols = least_squares(first)

@@ -196,3 +196,14 @@ def test_model_predictions_table(spark, sf_medium):
     assert pred.columns[4:] == list(modeling.MODELS)
     scored = prep.prepare_dataset(spark, sf_medium).where("split != 'test'").count()
     assert pred.count() == scored
+
+
+def test_fewer_features_need_no_second_pass(spark, sf_small):
+    rows = modeling.prep.dataset(modeling.workspace(spark, sf_small))
+    full = modeling.fit_suite(rows, presets.SCALED_FEATURES)
+    reused = modeling.fit_suite(rows, presets.SCALED_FEATURES[:5], full.baselines, full)
+    fresh = modeling.fit_suite(rows, presets.SCALED_FEATURES[:5], full.baselines)
+    assert (reused.features, reused.n_train) == (fresh.features, fresh.n_train)
+    np.testing.assert_allclose(reused.ols.coef, fresh.ols.coef, rtol=1e-8, atol=1e-12)
+    for degree in presets.POLY_DEGREES:
+        np.testing.assert_allclose(reused.poly[degree].train_sse, fresh.poly[degree].train_sse, rtol=1e-7)
