@@ -6,7 +6,8 @@ Tokens with equal vectors form a class; classes of tokens that come in a fixed
 number on nearly all pages are the host's template, and nest by their paths. What
 lies between template tokens are slots. A slot is boilerplate if its element is
 one by meaning (menu, footer, advert, form) or if pages repeat its text word for
-word; the others hold the main text. Vectors are compared by their sums of page
+word; the others hold the main text. Hosts with too few pages for a template are
+read by their elements' meaning alone. Vectors are compared by their sums of page
 hashes, so that no host's pages ever have to be gathered.
 """
 
@@ -131,64 +132,81 @@ def _hash(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) >> 1
 
 
+def _text_id(block: Block) -> int:
+    return _hash(block.element.path, block.text)
+
+
 def page_tokens(pages: DataFrame) -> DataFrame:
     """host, slot, content, pages and vector: the tokens of all pages, summed up by host.
 
-    `content` is 0 for an element. For a text outside of any main or side element it
-    identifies the text. `vector` is the sum of the token's hashes with each page and
+    `pages` has host, html and share, what the page counts for. `content` is 0 for an
+    element. For a text outside of any side element it identifies the text in its
+    slot. `vector` is the sum of the token's hashes with each page and
     its count there, so tokens with the same occurrence vector have the same sum.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str, int], list[int]] = {}
-            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            sums: dict[tuple[str, str, int], list[float]] = {}
+            for host, page, share in zip(*[batch[c].to_pylist() for c in ("host", "html", "share")]):
                 blocks, elements = read_page(page or "")
                 seen = Counter((e.path, 0) for e in elements)
-                seen.update((b.element.path, _hash(b.text)) for b in blocks if not b.element.side and not b.element.main)
+                seen.update((b.element.path, _text_id(b)) for b in blocks if not b.element.side)
                 name = _hash(page or "")
                 for (path, content), n in seen.items():
-                    entry = sums.setdefault((host, path, content), [0, 0])
-                    entry[0] += 1
+                    entry = sums.setdefault((host, path, content), [0.0, 0])
+                    entry[0] += share
                     entry[1] += _hash(str(name), str(n)) >> 24  # sums of 2**24 pages still fit
             hosts, slots, contents = zip(*sums) if sums else ((), (), ())
             n, vector = zip(*sums.values()) if sums else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hosts, pa.string()), pa.array(slots, pa.string()),
-                 *[pa.array(x, pa.int64()) for x in (contents, n, vector)]],
+                 pa.array(contents, pa.int64()), pa.array(n, pa.float64()), pa.array(vector, pa.int64())],
                 ["host", "slot", "content", "pages", "vector"])
 
-    return (pages.mapInArrow(count, "host string, slot string, content long, pages long, vector long")
-            .groupBy("host", "slot", "content").agg(F.sum("pages").alias("pages"), F.sum("vector").alias("vector")))
+    return (pages.mapInArrow(count, "host string, slot string, content long, pages double, vector long")
+            .groupBy("host", "slot", "content").agg(F.round(F.sum("pages"), 6).alias("pages"), F.sum("vector").alias("vector")))
 
 
 def template_texts(pages: DataFrame) -> DataFrame:
-    """host and fixed: the texts (hashes of path and text) that belong to the host's template.
+    """host and fixed, for hosts with enough pages: the texts (hashes of path and text) of the host's template.
 
     The class of the page's outermost element gives the number of pages. A class of
     tokens on nearly all pages is valid; its texts are fixed if they stand in an
-    element of a valid class.
+    element of a valid class. Exact copies of a page count as one page together, as
+    what they repeat is no template.
     """
-    tokens = stored(page_tokens(pages), "page-tokens")
-    hosts = tokens.filter("content = 0").groupBy("host").agg(F.max("pages").alias("all"))
+    own = F.xxhash64("html")
+    copies = stored(pages.groupBy("host", own.alias("own")).agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"),
+                    "page-copies")
+    shared = pages.withColumn("own", own).join(small_side(copies, copies.count(), 64), ["host", "own"], "left").select(
+        "host", "html", (1 / F.coalesce("copies", F.lit(1))).alias("share"))
+    # Rarer tokens are in no template.
+    tokens = stored(page_tokens(shared).filter((F.col("content") == 0) | (F.col("pages") >= REPEATED_SHARE * MIN_PAGES)),
+                    "page-tokens")
+    hosts = tokens.filter("content = 0").groupBy("host").agg(F.max("pages").alias("all")).filter(F.col("all") >= MIN_PAGES)
     classes = tokens.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.collect_set("slot").alias("slots"))
-    valid = classes.join(hosts, "host").filter(
-        (F.col("all") >= MIN_PAGES) & (F.col("pages") >= TEMPLATE_SHARE * F.col("all")))
+    valid = classes.join(hosts, "host").filter(F.col("pages") >= TEMPLATE_SHARE * F.col("all"))
     inside = valid.select("host", F.explode("slots").alias("slot")).distinct()
-    repeated = tokens.filter("content != 0").join(hosts, "host").filter(
-        (F.col("all") >= MIN_PAGES) & (F.col("pages") >= REPEATED_SHARE * F.col("all")))
-    return repeated.join(inside, ["host", "slot"]).groupBy("host").agg(F.collect_set("content").alias("fixed"))
+    repeated = tokens.filter("content != 0").join(hosts, "host").filter(F.col("pages") >= REPEATED_SHARE * F.col("all"))
+    fixed = repeated.join(inside, ["host", "slot"]).groupBy("host").agg(F.collect_set("content").alias("fixed"))
+    return hosts.join(fixed, "host", "left").select(
+        "host", F.coalesce("fixed", F.expr("cast(array() as array<bigint>)")).alias("fixed"))
 
 
 def main_text(page: str | None, fixed: list[int] | None = None) -> str:
-    """The blocks of the main element, or where a page has none, those that no side element or template holds."""
+    """The blocks that neither a side element nor the host's template holds.
+
+    Without a template (`fixed` is None) a page's main element, if it has one, tells where the text is.
+    """
     blocks, elements = read_page(page or "")
-    if any(e.main for e in elements):
-        kept = [b.text for b in blocks if b.element.main and not b.element.side]
-    else:
-        known = set(fixed or ())
-        kept = [b.text for b in blocks if not b.element.side and _hash(b.text) not in known]
-    return "\n\n".join(kept)
+    kept = [b for b in blocks if not b.element.side]
+    if fixed is not None:
+        known = set(fixed)
+        kept = [b for b in kept if _text_id(b) not in known]
+    elif any(e.main for e in elements):
+        kept = [b for b in kept if b.element.main]
+    return "\n\n".join(b.text for b in kept)
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:

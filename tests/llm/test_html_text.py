@@ -34,3 +34,14 @@ def test_template_texts_are_left_out(spark):
     assert [out[i] for i in range(12)] == [f"text {i}" for i in range(12)]
     assert out[20] == "Welcome to the site\n\nalone" and out[21] == out[22] == ""
     assert extract_text(pages.filter("false")).count() == 0
+
+
+def test_template_decides_inside_and_outside_of_articles(spark):
+    frame = ("<html><body><div class=lead><p>lead {0}</p></div><article><p>Read us every day</p><p>text {0}</p>"
+             "<div><p>Read us every day, {0}</p></div></article></body></html>")
+    rows = [(i, f"http://a.example/{i}", frame.format(i)) for i in range(12)]
+    rows += [(100 + i, f"http://copies.example/{i}", frame.format("same")) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r["record"]["page_id"]: r["text"] for r in extract_text(pages).collect()}
+    assert all(out[i] == f"lead {i}\n\ntext {i}\n\nRead us every day, {i}" for i in range(12))
+    assert all(out[100 + i] == "Read us every day\n\ntext same\n\nRead us every day, same" for i in range(12))
