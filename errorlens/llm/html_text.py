@@ -48,22 +48,25 @@ _ENDS_P = frozenset("address article aside blockquote details div dl fieldset fi
                     "h6 header hr main menu nav ol p pre section table ul".split())
 _ENDS_SAME = frozenset("li dt dd tr td th option".split())
 
-#: Elements, and words in class, id or role, that mark what is not main text.
+#: Elements, and whole names in class, id, role or aria-label, that mark what is not main text.
 _SIDE_ELEMENTS = frozenset("nav footer aside form head button dialog menu".split())
-_SIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement adverts advertising banner breadcrumb breadcrumbs comment comments comments-area "
-    "complementary contentinfo cookie cookies consent copyright disqus footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice notices pagination popup privacy promo promoted promotion related replies reply "
-    "respond search share sharing sidebar signup skip social sponsor sponsored subscribe tagcloud toolbar widget".split())
-
-
+_SIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments comment-list comment-form "
+    "comment-respond comments-area complementary contentinfo cookie cookies cookie-banner cookie-bar cookie-consent "
+    "cookie-notice consent copyright disqus disqus_thread footer footer-widgets gdpr header main-menu main-nav "
+    "main-navigation masthead menu modal nav nav-links nav-menu navbar navigation newsletter notice notices page-footer "
+    "page-header pagination popup post-navigation primary-menu privacy promo promoted promotion related related-posts "
+    "replies reply respond search search-form share share-buttons sharing sidebar signup site-footer site-header skip "
+    "skip-link social social-links social-share sponsor sponsored subscribe tag-cloud tagcloud toolbar widget "
+    "widget-area".split())
 
 
 class Element(NamedTuple):
-    """An open element: its path, and whether it or one around it is a side or the main element."""
+    """An element: its path, the number of the one around it, and whether it or one around it is a side or the main element."""
 
     name: str
     path: str
+    above: int
     side: bool
     main: bool
 
@@ -75,28 +78,58 @@ class Block(NamedTuple):
     text: str
 
 
-def _opened(name: str, rest: str, above: Element) -> Element:
+def _opened(name: str, rest: str, number: int, above: Element) -> Element:
+    """An element with side as its own marks say; `number` is that of the element above."""
     marks = {}
     for key, *values in _ATTRIBUTE.findall(rest) if "=" in rest else ():
         marks[key.lower()] = next(filter(None, values), "").lower()
-    words = set(re.findall(r"[a-z]+", " ".join(marks.get(k, "") for k in ("class", "id", "role", "aria-label"))))
+    names = {marks.get("id"), marks.get("aria-label"), *marks.get("class", "").split(), *marks.get("role", "").split()}
     main = name in ("article", "main") or marks.get("role") == "main" or marks.get("itemprop") == "articlebody"
-    side = name in _SIDE_ELEMENTS or bool(words & _SIDE_WORDS) or name == "header" and not above.main
+    side = name in _SIDE_ELEMENTS or bool(names & _SIDE_NAMES) or name == "header" and not above.main
+    if name in ("html", "body") or main and not above.main:  # an article inside another can be a comment
+        side = False
     label = f"{name}.{marks['class']}" if marks.get("class") else name
     # Deep nesting keeps the path's start, which is where templates are.
     path = f"{above.path}/{label}" if len(above.path) < 400 else above.path
-    return Element(name, path, above.side or side, above.main or main and not (above.side or side))
+    return Element(name, path, number, side, above.main or main)
+
+
+def _placed(elements: list[Element]) -> list[Element]:
+    """The elements with side and main as those around them say, too.
+
+    What holds the main element is no side. That element is the one with the fewest
+    sides around it, so an article in a sidebar is the main element only without a better one.
+    """
+    sides, outermost = [0], []
+    for i, e in enumerate(elements[1:], 1):
+        sides.append(sides[e.above] + e.side)
+        if e.main and not elements[e.above].main:
+            outermost.append(i)
+    fewest = min((sides[i] for i in outermost), default=0)
+    holders: set[int] = set()
+    for i in outermost if fewest else ():
+        at = elements[i].above
+        while sides[i] == fewest and at and at not in holders:
+            holders.add(at)
+            at = elements[at].above
+    placed = elements[:1]
+    for i, e in enumerate(elements[1:], 1):
+        above = placed[e.above]
+        side = above.side or e.side and i not in holders
+        placed.append(e._replace(side=side, main=above.main or e.main and not side))
+    return placed
 
 
 def read_page(page: str) -> tuple[list[Block], list[Element]]:
     """The text blocks of a page in order, and all its elements."""
-    stack, blocks, elements = [Element("", "", False, False)], [], []
+    elements = [Element("", "", 0, False, False)]
+    stack, blocks = [0], []  # numbers of the open elements; number and text of each block
     text: list[str] = []
 
     def flush() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            blocks.append(Block(stack[-1], words))
+            blocks.append((stack[-1], words))
         text.clear()
 
     at = 0
@@ -113,19 +146,20 @@ def read_page(page: str) -> tuple[list[Block], list[Element]]:
         flush()
         if tag["close"]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].name == name:
+                if elements[stack[depth]].name == name:
                     del stack[depth:]
                     break
             continue
-        if name in _ENDS_P and stack[-1].name == "p" or name in _ENDS_SAME and stack[-1].name == name:
+        last = elements[stack[-1]].name
+        if name in _ENDS_P and last == "p" or name in _ENDS_SAME and last == name or name == "body" and last == "head":
             stack.pop()
-        element = _opened(name, tag["rest"], stack[-1])
-        elements.append(element)
+        elements.append(_opened(name, tag["rest"], stack[-1], elements[stack[-1]]))
         if name not in _VOID and not tag["rest"].endswith("/"):
-            stack.append(element)
+            stack.append(len(elements) - 1)
     text.append(page[at:])
     flush()
-    return blocks, elements
+    elements = _placed(elements)
+    return [Block(elements[i], words) for i, words in blocks], elements[1:]
 
 
 def _hash(*parts: str) -> int:

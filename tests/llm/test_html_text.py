@@ -18,6 +18,16 @@ def test_main_text():
     assert main_text("<article>é<article class='comment'>no</article>yes") == "é\n\nyes"
 
 
+def test_what_holds_the_main_element_is_no_side():
+    article = "<article class='post comments-open'><p>text</p><div class='comments'>no</div></article>"
+    for page in (article, f"<body class='has-sidebar'>{article}", f"<body class=no-sidebar>{article}",
+                 f"<form><nav>menu</nav>{article}<aside><article>teaser</article></aside></form>",
+                 f"<html><head><title>t</title><body><div class='page search'>{article}</div>",
+                 f"<div id=share-prices aria-label='Search results'>{article}</div><aside><article>teaser</article></aside>"):
+        assert main_text(page) == "text", page
+    assert main_text("<p>a</p><div class='wide sidebar'>b</div><div class='sidebar-left-open'>c</div>") == "a\n\nc"
+
+
 def test_odd_pages_take_linear_time():
     start = time.time()
     for page in ("<div>" * 20_000 + "x", "<a '" * 3_000, "</p>" * 50_000, "<p>x" * 50_000, "&" * 100_000, "<" * 100_000):
