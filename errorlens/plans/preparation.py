@@ -57,7 +57,12 @@ def stored_extract(ws: Workspace, refresh: bool = False) -> DataFrame:
     if refresh:
         ws.forget()
     folder = store_path(ws.spark, "narrow_extract", ws.source, extract.NARROW_DEFINITION)
-    return ws.stage("narrow", lambda: materialize_once(ws.spark, folder, build, refresh))
+
+    def load() -> DataFrame:
+        materialize_once(ws.spark, folder, build, refresh)
+        return ws.leased(folder)
+
+    return ws.stage("narrow", load)
 
 
 def clean_columns(narrow: DataFrame, required=REQUIRED_COLUMNS) -> DataFrame:

@@ -5,7 +5,8 @@ stage once per Spark application and source folder and keeps it persisted
 (memory, spilling to disk), so the extract, the four outlier passes and the
 flag joins are not recomputed for every report.  Persisted blocks that are
 lost with an executor are recomputed from their short lineage: the stored
-extract, literal filter bounds and two small joins.
+extract, literal filter bounds and two small joins.  A workspace leases the
+stored version it reads, so a refresh by another session can't remove it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from errorlens.sources.store import Lease, lease_latest
 from errorlens.sources.tables import absolute_source, read_table
 
 _WORKSPACES: dict[tuple[str, str], "Workspace"] = {}
@@ -27,6 +29,7 @@ class Workspace:
         self.source = absolute_source(base_dir)
         self._stages: dict[str, object] = {}
         self._kept: list[DataFrame] = []
+        self._leases: list[Lease] = []
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -46,8 +49,16 @@ class Workspace:
         self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return df
 
+    def leased(self, folder: str) -> DataFrame:
+        """The newest stored version under ``folder``, which stays at least until ``forget``."""
+        self._leases.append(lease_latest(self.spark, folder))
+        return self._leases[-1].read()
+
     def forget(self) -> None:
-        """Unpersist every stage and start over (after a source refresh)."""
+        """Unpersist every stage, release all leases and start over (after a source refresh)."""
+        for lease in self._leases:
+            lease.release()
+        self._leases.clear()
         for df in self._kept:
             df.unpersist()
         self._kept.clear()

@@ -8,7 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from errorlens.sources.store import complete_versions, materialize_once, store_path
+from errorlens.sources import store
+from errorlens.sources.store import complete_versions, lease_latest, materialize_once, store_path
 from errorlens.sources.tables import SCHEMAS, read_table
 
 
@@ -43,6 +44,41 @@ def test_materialize_once_and_refresh(spark):
     assert first.count() == 5
 
 
+def _refresh(spark, folder, number):
+    return materialize_once(spark, folder, lambda: spark.range(number + 1), refresh=True)
+
+
+def test_refreshes_keep_storage_level_and_leased_versions(spark):
+    folder = store_path(spark, "test_expiry", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert lease_latest(spark, folder) is None
+    _refresh(spark, folder, 0)
+    lease = lease_latest(spark, folder)
+    old = lease.read()
+    for i in range(1, 11):
+        previous = _refresh(spark, folder, i)
+        assert len(complete_versions(spark, folder)) <= store.KEPT_VERSIONS + 1
+    assert old.count() == 1
+    newest = _refresh(spark, folder, 11)
+    assert (previous.count(), newest.count()) == (11, 12)
+    lease.release()
+    assert store.expire_versions(spark, folder) == [lease.version]
+    assert len(complete_versions(spark, folder)) == store.KEPT_VERSIONS
+
+
+def test_leases_run_out_and_other_writers_versions_stay(spark, monkeypatch):
+    folder = store_path(spark, "test_leases", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    _refresh(spark, folder, 0)
+    with lease_latest(spark, folder) as lease:
+        for i in (1, 2):
+            _refresh(spark, folder, i)
+        assert store.superseded_versions(spark, folder) == []
+        monkeypatch.setattr(store, "LEASE_SECONDS", -60)
+        assert store.superseded_versions(spark, folder) == [lease.version]
+        monkeypatch.setattr(store, "_written", set())  # as in a later session
+        assert store.expire_versions(spark, folder) == []
+        assert lease.read().count() == 1
+
+
 def test_command_line_lists_every_job():
     from errorlens.__main__ import jobs
 
