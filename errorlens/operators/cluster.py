@@ -8,7 +8,9 @@ on a bounded sample then only shorten the way; the iterations that follow run
 on all rows, for all starts together: in one Spark job each partition assigns
 its rows under every start and emits partial sums, and a grouped sum returns
 the new centres.  A centre that loses all its rows moves to the row furthest
-from its own centre.  The start with the lowest cost is kept and each of its
+from its own centre.  A start that could not reach the lowest cost so far in
+``PATIENCE`` passes, if each gained as much as its last one, is given up.  The
+start with the lowest cost is kept and each of its
 centres is the mean of the rows assigned to it.  Clusters are renumbered by
 their centres in ascending order.  Assignment of any table is a JVM-side
 expression: nearest centre wins, ties to the lower number.
@@ -26,6 +28,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Passes, as good as its last one, in which a start must be able to catch up with the best.
+PATIENCE = 20
+
+
 @dataclass
 class KMeansFit:
     """Fitted centres (k x d) over named feature columns."""
@@ -168,6 +174,7 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int, starts
         costs = np.full(starts, np.inf)
         for _ in range(max_iter):
             means, cost, furthest = _lloyd_step(rows, features, centres, active)
+            lowest = min([*cost.values(), *costs[np.isfinite(costs)]])
             still = []
             for s in active:
                 new = np.array([means.get((s, c), centres[s][c]) for c in range(k)])
@@ -175,9 +182,11 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int, starts
                 if empty:
                     new[empty[0]] = furthest[s][1]
                 moved = np.max(np.abs(new - centres[s]))
+                gain = costs[s] - cost[s]
                 costs[s] = cost[s]
                 centres[s] = new
-                if empty or moved > tol * max(1.0, float(np.max(np.abs(new)))):
+                hopeless = cost[s] - PATIENCE * gain > lowest
+                if empty or not hopeless and moved > tol * max(1.0, float(np.max(np.abs(new)))):
                     still.append(s)
             active = still
             if not active:

@@ -42,11 +42,18 @@ def _cell_bound(low, high, divisor: float, scale: float) -> int:
     return int(math.floor(high / divisor * scale) - math.floor(low / divisor * scale)) + 3
 
 
+def band_minima(df: DataFrame, grid: Grid, lat: str = "latitude", lon: str = "longitude") -> tuple[DataFrame, DataFrame]:
+    """The least longitude of each latitude band, and the least latitude of each longitude band."""
+    return (df.groupBy(snap_to_grid(lat, grid).alias("lat_cell")).agg(F.min(lon).alias("_band_min_lon")),
+            df.groupBy(snap_to_grid(lon, grid).alias("lon_cell")).agg(F.min(lat).alias("_band_min_lat")))
+
+
 def edge_flags(df: DataFrame, grid: Grid, lat_cell_max: int | None = None,
                lon_cell_min: int | None = None, lat: str = "latitude",
                lon: str = "longitude", keep_cells: bool = False,
                keep_parts: bool = False, box: dict | None = None,
-               reference: DataFrame | None = None) -> DataFrame:
+               reference: DataFrame | None = None,
+               minima: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Add ``is_coastal``: westmost in its latitude band and southmost in its longitude band.
 
     ``lat_cell_max`` bounds the latitude band (band cell at most this value) and
@@ -54,18 +61,20 @@ def edge_flags(df: DataFrame, grid: Grid, lat_cell_max: int | None = None,
     means unbounded.  Minima are over all rows of ``df`` and ties all count.
     With ``reference`` the minima are those of its rows instead, and rows of
     ``df`` at or beyond them are on the edge; bands without any have no edge.
+    ``minima`` gives such minima as they come from ``band_minima``.
     ``keep_cells`` keeps ``lat_cell``/``lon_cell``; ``keep_parts`` keeps the
     partial flags ``is_coastal_horizontal`` and ``is_coastal_vertical``.
     The input is read several times, so callers should persist it.
     """
-    source = df if reference is None else reference
-    box = box or extent(source, lat, lon)
-    lat_bands = _cell_bound(box["lat_min"], box["lat_max"], grid.divisor, grid.scale)
-    lon_bands = _cell_bound(box["lon_min"], box["lon_max"], grid.divisor, grid.scale)
-    snapped = {"lat_cell": snap_to_grid(lat, grid), "lon_cell": snap_to_grid(lon, grid)}
-    cells, known = df.withColumns(snapped), source.withColumns(snapped)
-    west = known.groupBy("lat_cell").agg(F.min(lon).alias("_band_min_lon"))
-    south = known.groupBy("lon_cell").agg(F.min(lat).alias("_band_min_lat"))
+    lat_bands = lon_bands = None  # measured before a broadcast
+    if minima is None:
+        source = df if reference is None else reference
+        box = box or extent(source, lat, lon)
+        lat_bands = _cell_bound(box["lat_min"], box["lat_max"], grid.divisor, grid.scale)
+        lon_bands = _cell_bound(box["lon_min"], box["lon_max"], grid.divisor, grid.scale)
+        minima = band_minima(source, grid, lat, lon)
+    west, south = minima
+    cells = df.withColumns({"lat_cell": snap_to_grid(lat, grid), "lon_cell": snap_to_grid(lon, grid)})
     joined = (cells.join(maybe_broadcast(west, rows=lat_bands), "lat_cell", "left")
                    .join(maybe_broadcast(south, rows=lon_bands), "lon_cell", "left"))
     horizontal = F.col(lon) <= F.col("_band_min_lon")

@@ -146,6 +146,7 @@ class LinearFit:
     terms: int  # number of monomial columns used (without the constant)
     rank: int = 0
     train_sse: float = float("nan")
+    converged: bool = True  # False where an iterative fit ran out of passes
 
 
 @dataclass
@@ -240,49 +241,83 @@ def ridge(s: FactorSummary, alpha: float) -> LinearFit:
     return LinearFit(s.y_mean - float(s.x_mean @ w), w, p)
 
 
-def tweedie_irls(df: DataFrame, features: Sequence[str], label: str, power: float,
-                 alpha: float, max_iter: int = 100, tol: float = 1e-12) -> LinearFit:
-    """Log-link Tweedie fit: half mean deviance + (alpha/2)||w||^2, by Fisher scoring.
+def _tweedie_sums(fits: list[tuple[int, float, np.ndarray]]):
+    """Per partition and open fit (number, power, coefficients): loss, slope and curvature."""
 
-    Each iteration is one Spark aggregate of the weighted Gram matrix of
-    [1, x] with weights mu^(2 - power) and the working response; only that
-    fixed-size matrix reaches the driver.
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {number: 0.0 for number, _, _ in fits}
+        for pdf in batches:
+            values = pdf.to_numpy(dtype=np.float64)
+            x, y = np.hstack([np.ones((len(values), 1)), values[:, :-1]]), values[:, -1]
+            for number, power, beta in fits:
+                eta = x @ beta
+                with np.errstate(over="ignore", invalid="ignore"):
+                    part = lambda k: eta if k == 0 else np.exp(k * eta) / k
+                    loss = part(2 - power) - y * part(1 - power)
+                    slope = np.exp((2 - power) * eta) - y * np.exp((1 - power) * eta)
+                    bend = (2 - power) * np.exp((2 - power) * eta) - (1 - power) * y * np.exp((1 - power) * eta)
+                    curve = x.T @ (x * bend[:, None])
+                    totals[number] = totals[number] + np.concatenate([[loss.sum()], x.T @ slope, curve.ravel()])
+        out = [(number, *total) for number, total in totals.items() if np.ndim(total)]
+        if out:
+            yield pd.DataFrame(out)
+
+    return sums
+
+
+def tweedie_fits(df: DataFrame, features: Sequence[str], label: str, settings: Sequence[tuple[float, float]],
+                 max_iter: int = 100, tol: float = 1e-10) -> list[LinearFit]:
+    """Log-link Tweedie fits for several (power, alpha), each the least of
+    half the mean deviance + (alpha/2)||w||^2.
+
+    All fits that are still open share each pass over the rows, which sums their
+    loss, slope and curvature at the next trial point; only those fixed-size
+    sums reach the driver.  Steps are Newton's, turned downhill where the loss
+    curves the other way, as it can for powers above 2.  A trial that doesn't lower the loss is
+    halved, so no fit runs away.  ``converged`` tells whether the last step was
+    negligible within ``max_iter`` passes.  Rows with a null feature or label are
+    left out; without any, coefficients are NaN.
     """
-    feats = list(features)
-    p = len(feats)
-    y = F.col(label).cast("double")
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in feats]
-    rows = df.where(F.col(label).isNotNull())
-    n, y_mean = rows.agg(F.count(F.lit(1)), F.avg(y)).collect()[0]
-    beta = np.zeros(p + 1)
-    beta[0] = np.log(y_mean) if y_mean and y_mean > 0 else 0.0
-    penalty = np.eye(p + 1) * alpha
-    penalty[0, 0] = 0.0
+    p = len(features)
+    rows = df.select(*[F.col(c).cast("double") for c in features], F.col(label).cast("double").alias("_y")).na.drop()
+    n, y_mean = rows.agg(F.count(F.lit(1)), F.avg("_y")).first()
+    if n == 0:
+        return [LinearFit(float("nan"), np.full(p, np.nan), p, converged=False) for _ in settings]
+    start = np.zeros(p + 1)
+    start[0] = np.log(y_mean) if y_mean > 0 else 0.0
+    reached, trial = [start] * len(settings), [start] * len(settings)
+    least, done = [np.inf] * len(settings), [False] * len(settings)
+    columns = ["loss", *[f"s{i}" for i in range(p + 1)], *[f"c{i}" for i in range((p + 1) ** 2)]]
+    schema = "fit long, " + ", ".join(f"{c} double" for c in columns)
     for _ in range(max_iter):
-        eta = F.lit(float(beta[0]))
-        for j, c in enumerate(feats):
-            eta = eta + F.lit(float(beta[j + 1])) * F.col(c).cast("double")
-        mu = F.exp(eta)
-        wgt = F.pow(mu, F.lit(2.0 - power))
-        z = eta + (y - mu) / mu
-        aggs = []
-        for i in range(p + 1):
-            for j in range(i, p + 1):
-                aggs.append(F.sum(wgt * xs[i] * xs[j]).alias(f"g{i}_{j}"))
-            aggs.append(F.sum(wgt * xs[i] * z).alias(f"h{i}"))
-        got = rows.agg(*aggs).collect()[0]
-        gram = np.zeros((p + 1, p + 1))
-        rhs = np.zeros(p + 1)
-        for i in range(p + 1):
-            for j in range(i, p + 1):
-                gram[i, j] = gram[j, i] = got[f"g{i}_{j}"]
-            rhs[i] = got[f"h{i}"]
-        new = np.linalg.solve(gram / n + penalty, rhs / n)
-        step = float(np.max(np.abs(new - beta)))
-        beta = new
-        if step <= tol * max(1.0, float(np.max(np.abs(beta)))):
+        still = [(i, settings[i][0], trial[i]) for i in range(len(settings)) if not done[i]]
+        if not still:
             break
-    return LinearFit(float(beta[0]), beta[1:], p)
+        found = {r[0]: np.array(r[1:]) / n for r in rows.mapInPandas(_tweedie_sums(still), schema).groupBy(
+            "fit").agg(*[F.sum(c) for c in columns]).collect()}
+        for i, _, _ in still:
+            penalty = np.full(p + 1, settings[i][1])
+            penalty[0] = 0.0
+            loss = found[i][0] + penalty @ trial[i] ** 2 / 2
+            if not loss <= least[i] + 1e-13 * max(1.0, abs(least[i])):  # infinite and NaN ones too
+                trial[i] = (reached[i] + trial[i]) / 2
+                continue
+            least[i], reached[i] = loss, trial[i]
+            slope = found[i][1 : p + 2] + penalty * trial[i]
+            curve = found[i][p + 2 :].reshape(p + 1, p + 1) + np.diag(penalty)
+            bends, axes = np.linalg.eigh(curve)
+            bends = np.abs(bends)
+            known = bends > RANK_CUT * bends.max()  # dependent columns leave the rest open
+            step = -axes[:, known] @ ((axes[:, known].T @ slope) / bends[known])
+            trial[i] = trial[i] + step
+            done[i] = bool(np.abs(step).max() <= tol * max(1.0, np.abs(trial[i]).max()))
+    ends = [t if ok else r for t, r, ok in zip(trial, reached, done)]
+    return [LinearFit(float(b[0]), b[1:], p, converged=ok) for b, ok in zip(ends, done)]
+
+
+def tweedie_irls(df: DataFrame, features: Sequence[str], label: str, power: float, alpha: float) -> LinearFit:
+    """A single log-link Tweedie fit (see ``tweedie_fits``)."""
+    return tweedie_fits(df, features, label, [(power, alpha)])[0]
 
 
 def linear_prediction(fit: LinearFit, features: Sequence[str]):

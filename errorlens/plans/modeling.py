@@ -10,6 +10,7 @@ scored by one grouped aggregate.  Only the test rows are never scored.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ from errorlens.operators.regression import (
     monomial_plan,
     ridge,
     summarize,
-    tweedie_irls,
+    tweedie_fits,
 )
 from errorlens.plans import preparation as prep
 from errorlens.plans.workspace import Workspace, workspace
@@ -260,9 +261,10 @@ def tweedie_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tweedie fits for powers 0-3 and eight penalties; powers the target forbids are skipped.
 
     Power 0 is ridge regression (identity link) solved from the shared QR
-    factor; powers 1-3 use a log link and are fitted by Fisher scoring with
-    one Spark aggregate per iteration.  Power 1 needs every train target
-    >= 0 and powers 2 and 3 need it > 0.
+    factor; powers 1-3 use a log link, and all of their fits share each pass
+    over the train rows.  Power 1 needs every train target >= 0 and powers 2
+    and 3 need it > 0.  A fit that doesn't converge keeps its best coefficients
+    and is named in a warning.
     """
     ws = workspace(spark, base_dir)
     rows = prep.dataset(ws)
@@ -271,21 +273,21 @@ def tweedie_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     y_min = train.agg(F.min(TARGET)).collect()[0][0]
     first = suite.summary(len(FEATURES))
     exprs, records = [], []
+    allowed = {power: power == 0 or (y_min is not None and (y_min >= 0 if power == 1 else y_min > 0))
+               for power in presets.TWEEDIE_POWERS}
+    settings = [(power, alpha) for power in presets.TWEEDIE_POWERS if power and allowed[power] for alpha in presets.ALPHAS]
+    fits = dict(zip(settings, tweedie_fits(train, FEATURES, TARGET, settings) if settings else []))
     for power in presets.TWEEDIE_POWERS:
-        allowed = power == 0 or (y_min is not None and (y_min >= 0 if power == 1 else y_min > 0))
         for alpha in presets.ALPHAS:
             name = tweedie_name(power, alpha)
-            if not allowed:
-                records.append((name, power, float(alpha), "skipped"))
-                continue
+            records.append((name, power, float(alpha), "fitted" if allowed[power] else "skipped"))
             if power == 0:
-                fit = ridge(first, alpha)
-                expr = linear_prediction(fit, FEATURES)
-            else:
-                fit = tweedie_irls(train, FEATURES, TARGET, power, alpha)
-                expr = F.exp(linear_prediction(fit, FEATURES))
-            exprs.append(expr.alias(name))
-            records.append((name, power, float(alpha), "fitted"))
+                exprs.append(linear_prediction(ridge(first, alpha), FEATURES).alias(name))
+            elif allowed[power]:
+                exprs.append(F.exp(linear_prediction(fits[power, alpha], FEATURES)).alias(name))
+    open_fits = [tweedie_name(*setting) for setting, fit in fits.items() if not fit.converged]
+    if open_fits:
+        warnings.warn(f"not converged: {', '.join(open_fits)}", stacklevel=2)
     meta = spark.createDataFrame(records, "model string, power int, alpha double, status string")
     if not exprs:
         return meta.select("*", F.lit(None).cast("double").alias("train_rmse"),

@@ -49,6 +49,10 @@ PREPARED_COLUMNS = (
 
 # --------------------------------------------------------------------------- stages
 
+def extract_folder(ws: Workspace) -> str:
+    return store_path(ws.spark, "narrow_extract", ws.source, extract.NARROW_DEFINITION)
+
+
 def stored_extract(ws: Workspace, refresh: bool = False) -> DataFrame:
     """The narrow extract of ``ws``'s sources, stored once in the shared store."""
     def build() -> DataFrame:
@@ -56,7 +60,7 @@ def stored_extract(ws: Workspace, refresh: bool = False) -> DataFrame:
 
     if refresh:
         ws.forget()
-    folder = store_path(ws.spark, "narrow_extract", ws.source, extract.NARROW_DEFINITION)
+    folder = extract_folder(ws)
 
     def load() -> DataFrame:
         materialize_once(ws.spark, folder, build, refresh)

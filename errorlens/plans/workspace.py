@@ -29,7 +29,7 @@ class Workspace:
         self.source = absolute_source(base_dir)
         self._stages: dict[str, object] = {}
         self._kept: list[DataFrame] = []
-        self._leases: list[Lease] = []
+        self._leases: dict[str, Lease] = {}
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -51,12 +51,20 @@ class Workspace:
 
     def leased(self, folder: str) -> DataFrame:
         """The newest stored version under ``folder``, which stays at least until ``forget``."""
-        self._leases.append(lease_latest(self.spark, folder))
-        return self._leases[-1].read()
+        return self._lease(folder).read()
+
+    def version(self, folder: str) -> str:
+        """The stored version under ``folder`` that this workspace reads."""
+        return self._lease(folder).version
+
+    def _lease(self, folder: str) -> Lease:
+        if folder not in self._leases:
+            self._leases[folder] = lease_latest(self.spark, folder)
+        return self._leases[folder]
 
     def forget(self) -> None:
         """Unpersist every stage, release all leases and start over (after a source refresh)."""
-        for lease in self._leases:
+        for lease in self._leases.values():
             lease.release()
         self._leases.clear()
         for df in self._kept:

@@ -90,6 +90,18 @@ def test_later_sales_are_scored_with_fitted_figures(spark, sf_medium):
         assert r.predicted_error == pytest.approx(expected, abs=1e-9)
 
 
+def test_a_new_session_scores_without_the_old_sales(spark, sf_medium, monkeypatch):
+    before = sorted(map(tuple, scoring.score_new_sales(spark, sf_medium).collect()))
+    monkeypatch.setattr("errorlens.plans.workspace._WORKSPACES", {})  # as a new session begins
+
+    def no_fit(*args):
+        raise AssertionError("fitted again")
+
+    for name in ("clean", "outlier_passes", "prepared", "scaler"):
+        monkeypatch.setattr(prep, name, no_fit)
+    assert sorted(map(tuple, scoring.score_new_sales(spark, sf_medium).collect())) == before
+
+
 def test_final_score(spark, sf_medium):
     boards = [("b", "x", 1.0), ("a", "z", 1.0 + 1e-12), ("a", "y", 1.1), ("a", "w", None)]
     assert clustering.best_fitted(boards) == ("a", "z", 1.0 + 1e-12)

@@ -23,6 +23,7 @@ from errorlens.operators.regression import (
     least_squares,
     ridge,
     summarize,
+    tweedie_fits,
     tweedie_irls,
 )
 from errorlens.operators.scaling import fit_standardizer
@@ -212,6 +213,41 @@ def test_tweedie_log_link_matches_numpy(spark):
         assert np.max(np.abs(grad)) < 1e-8
 
 
+def test_tweedie_fits_together_match_a_dense_solver(spark):
+    # Made-up positive targets with a long tail; far starting points need shortened steps.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 3)) * [1.0, 3.0, 0.2]
+    y = np.exp(2.0 + x @ [1.5, -0.8, 0.4]) * rng.gamma(0.7, 1.5, size=600) + 1e-6
+    df = frame(spark, [tuple(map(float, (*a, b))) for a, b in zip(x, y)], "a double, b double, c double, y double")
+    settings = [(power, alpha) for power in (1, 2) for alpha in (0.0, 0.01, 10.0)]
+    design = np.hstack([np.ones((600, 1)), x])
+    for (power, alpha), fit in zip(settings, tweedie_fits(df, ["a", "b", "c"], "y", settings)):
+        beta, penalty = np.array([np.log(y.mean()), 0, 0, 0]), np.array([0, alpha, alpha, alpha])
+
+        def loss(b):
+            eta = design @ b
+            part = np.exp(eta) - y * eta if power == 1 else y * np.exp(-eta) + eta
+            return part.mean() + penalty @ b**2 / 2
+
+        for _ in range(300):  # Newton with the exact curvature, which is convex for these powers
+            mu = np.exp(design @ beta)
+            slope = design.T @ ((mu - y) * mu ** (1 - power)) / 600 + penalty * beta
+            exact = mu if power == 1 else y / mu
+            step = np.linalg.solve((design * exact[:, None]).T @ design / 600 + np.diag(penalty), slope)
+            while loss(beta - step) > loss(beta) + 1e-12 * abs(loss(beta)):
+                step = step / 2
+            beta = beta - step
+        assert fit.converged
+        np.testing.assert_allclose([fit.intercept, *fit.coef], beta, rtol=1e-6, atol=1e-7)
+
+
+def test_tweedie_fits_report_what_is_still_open(spark):
+    df = frame(spark, [(0.0, 1.0), (1.0, 5.0), (2.0, 9.0), (None, 3.0)], "a double, y double")
+    fits = tweedie_fits(df, ["a"], "y", [(1, 0.0), (2, 1e9)], max_iter=3)
+    assert [f.converged for f in fits] == [False, True]
+    assert not tweedie_fits(df.limit(0), ["a"], "y", [(1, 0.0)])[0].converged
+
+
 def test_kmeans_separated_groups(spark):
     rng = np.random.default_rng(11)
     centres = np.array([[0.0, 0.0], [10.0, 0.0], [0.0, 10.0]])
@@ -310,3 +346,19 @@ def test_exact_split_sizes_and_copies(spark):
     assert out.exceptAll(again).count() == 0
     bucketed = exact_hash_split(df, ["key"], direct_limit=0)
     assert out.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(out).count() == 0
+
+
+def test_kmeans_gives_up_hopeless_starts_without_a_worse_result(spark, monkeypatch):
+    from errorlens.operators import cluster
+
+    rows = spark.range(3000).selectExpr("randn(3) * (1 + id % 4) AS a", "id % 3 + rand(4) AS b").persist()
+    passes = []
+    step = cluster._lloyd_step
+    monkeypatch.setattr(cluster, "_lloyd_step", lambda *args: passes.append(len(args[-1])) or step(*args))
+    found = {}
+    for patience in (float("inf"), 20):
+        monkeypatch.setattr(cluster, "PATIENCE", patience)
+        passes.clear()
+        found[patience] = cluster.fit_kmeans(rows, ["a", "b"], 5, seed=1, starts=6, sample_rows=50).cost, sum(passes)
+    assert found[20][0] <= found[float("inf")][0] * (1 + 1e-9)
+    assert found[20][1] < found[float("inf")][1]
