@@ -14,11 +14,12 @@ import argparse
 import inspect
 import sys
 
-from errorlens.plans import audit, clustering, drivers, exploration, modeling, preparation, scoring
+from errorlens.plans import (audit, clustering, drivers, exploration, locations, modeling, preparation, scoring,
+                             selection)
 from errorlens.streaming import extract_stream, latest_sale
 
-MODULES = (preparation, exploration, modeling, clustering, drivers, scoring, audit, extract_stream,
-           latest_sale)
+MODULES = (preparation, exploration, modeling, clustering, drivers, locations, selection, scoring, audit,
+           extract_stream, latest_sale)
 
 
 def jobs() -> dict:

@@ -63,15 +63,21 @@ def expand(x: np.ndarray, plan: list[tuple[int, int, tuple]]) -> np.ndarray:
 
 # --------------------------------------------------------------------------- TSQR
 
-def _r_rows(r: np.ndarray, block: int) -> pd.DataFrame:
-    return pd.DataFrame({"block": np.full(r.shape[0], block, dtype=np.int64),
-                         "vals": list(r)})
+def _r_rows(r: np.ndarray, part: int, block: int) -> pd.DataFrame:
+    return pd.DataFrame({"part": np.full(r.shape[0], part, dtype=np.int64),
+                         "block": np.full(r.shape[0], block, dtype=np.int64), "vals": list(r)})
 
 
-def design_factor(df: DataFrame, features: Sequence[str], label: str,
-                  max_degree: int = 1) -> tuple[np.ndarray, int]:
-    """R of [1, monomials(features), label] over the rows of ``df``, and the row count.
+def merged_factor(factors: Sequence[np.ndarray]) -> np.ndarray:
+    """The factor of all rows behind several factors of the same design."""
+    return np.linalg.qr(np.vstack(factors), mode="r")
+
+
+def design_factors(df: DataFrame, features: Sequence[str], label: str, max_degree: int = 1,
+                   part: str | None = None, parts: int = 1) -> list[tuple[np.ndarray, int]]:
+    """R of [1, monomials(features), label] and the row count, for each of ``parts`` parts.
 
+    The column ``part`` numbers a row's part from 0.  All parts come from one pass.
     Rows with a null feature or label are left out.
     """
     from pyspark import TaskContext
@@ -79,22 +85,23 @@ def design_factor(df: DataFrame, features: Sequence[str], label: str,
     features = list(features)
     plan = monomial_plan(len(features), max_degree)
     width = len(plan) + 2
-    rows = df.select(*[F.col(c).cast("double") for c in features],
+    number = F.lit(0) if part is None else F.col(part)
+    rows = df.select(number.cast("double").alias("_part"), *[F.col(c).cast("double") for c in features],
                      F.col(label).cast("double")).na.drop()
 
     def factor_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        r = np.zeros((0, width))
+        found: dict[int, np.ndarray] = {}
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
             values = pdf.to_numpy(dtype=np.float64)
-            x, y = values[:, :-1], values[:, -1:]
-            design = np.hstack([np.ones((len(values), 1)), expand(x, plan), y])
-            r = np.linalg.qr(np.vstack([r, design]), mode="r")
-        if r.shape[0]:
-            yield _r_rows(r, TaskContext.get().partitionId())
-
-    schema = "block long, vals array<double>"
+            for own in np.unique(values[:, 0]) if len(values) else ():
+                chosen = values[values[:, 0] == own, 1:]
+                x, y = chosen[:, :-1], chosen[:, -1:]
+                design = np.hstack([np.ones((len(chosen), 1)), expand(x, plan), y])
+                found[int(own)] = merged_factor([found.get(int(own), np.zeros((0, width))), design])
+        for own, r in found.items():
+            yield _r_rows(r, own, TaskContext.get().partitionId())
+
+    schema = "part long, block long, vals array<double>"
     blocks = rows.rdd.getNumPartitions()
     cores = df.sparkSession.sparkContext.defaultParallelism
     if blocks < cores:
@@ -106,23 +113,39 @@ def design_factor(df: DataFrame, features: Sequence[str], label: str,
     blocks = max(1, blocks)
 
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        stacked = np.vstack(pdf["vals"].to_numpy())
-        r = np.linalg.qr(stacked, mode="r")
-        return _r_rows(r, int(pdf["block"].iloc[0]) // _FANOUT)
+        r = merged_factor([np.vstack(pdf["vals"].to_numpy())])
+        return _r_rows(r, int(pdf["part"].iloc[0]), int(pdf["block"].iloc[0]) // _FANOUT)
 
-    while blocks > 1 and blocks * width * width * 8 > _DRIVER_MERGE_BYTES:
+    while blocks > 1 and parts * blocks * width * width * 8 > _DRIVER_MERGE_BYTES:
         level = level.groupBy(
-            (F.col("block") / F.lit(_FANOUT)).cast("long").alias("_g")).applyInPandas(
+            "part", (F.col("block") / F.lit(_FANOUT)).cast("long").alias("_g")).applyInPandas(
             lambda key, pdf: merge(pdf), schema)
         blocks = (blocks + _FANOUT - 1) // _FANOUT
-    stacked = [np.asarray(r["vals"]) for r in level.collect()]
-    if not stacked:
-        return np.zeros((width, width)), 0
-    r = np.linalg.qr(np.vstack(stacked), mode="r")
-    if r.shape[0] < width:
-        r = np.vstack([r, np.zeros((width - r.shape[0], width))])
-    # The constant column has norm sqrt(n), so the first pivot gives the row count.
-    return r, int(round(r[0, 0] ** 2))
+    stacked: list[list] = [[] for _ in range(parts)]
+    for row in level.collect():
+        stacked[row["part"]].append(np.asarray(row["vals"]))
+    out = []
+    for own in stacked:
+        # The constant column has norm sqrt(n), so the first pivot gives the row count.
+        r = merged_factor([*own, np.zeros((width, width))])
+        out.append((r, int(round(r[0, 0] ** 2))))
+    return out
+
+
+def design_factor(df: DataFrame, features: Sequence[str], label: str,
+                  max_degree: int = 1) -> tuple[np.ndarray, int]:
+    """R of [1, monomials(features), label] over the rows of ``df``, and the row count.
+
+    Rows with a null feature or label are left out.
+    """
+    return design_factors(df, features, label, max_degree)[0]
+
+
+def squared_error(r: np.ndarray, intercept: float, coef: Sequence[float] = ()) -> float:
+    """Sum of squared errors of a linear fit on the rows behind a factor, without reading them."""
+    fit = np.zeros(r.shape[1])
+    fit[0], fit[1 : 1 + len(coef)], fit[-1] = intercept, coef, -1.0
+    return float(np.sum((r @ fit) ** 2))
 
 
 def factor_of_fewer(r: np.ndarray, n_features: int, kept: Sequence[int], max_degree: int) -> np.ndarray:

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from errorlens import presets
 from errorlens.operators.geo import grid_counts, strongest_boxes
+from errorlens.operators.outliers import quartiles
+from errorlens.operators.quantiles import exact_quantiles
 from errorlens.operators.ranking import exclusive_prefix_sums
+from errorlens.operators.regression import LinearFit, linear_prediction, tweedie_fits
 from errorlens.plans import preparation as prep
 from errorlens.plans.audit import wide
-from errorlens.plans.workspace import workspace
+from errorlens.plans.workspace import Workspace, workspace
+from errorlens.sources import extract
 
 #: Error zones are boxes of map cells this many microdegrees wide.
 ZONE_CELL = 50_000
@@ -71,12 +76,13 @@ def cost_tiers(sales: DataFrame) -> DataFrame:
     cities = sales.where("regionidcity is not null and taxvaluedollarcnt is not null").groupBy(
         "regionidcity").agg(F.count(F.lit(1)).alias("sales"), F.avg("taxvaluedollarcnt").alias("mean_value"),
                             F.avg("logerror").alias("mean_error"))
-    levels = exclusive_prefix_sums(cities.groupBy("mean_value").agg(F.count(F.lit(1)).alias("w")),
-                                   [], "mean_value", ["w"])
-    third = F.floor(3 * F.col("w_below") / F.lit(cities.count()))
-    names = levels.select("mean_value", F.when(third == 0, "low").when(third == 1, "medium")
-                          .otherwise("high").alias("tier"))
-    return cities.join(names, "mean_value").select("regionidcity", "sales", "mean_value", "tier", "mean_error")
+    ranked = exclusive_prefix_sums(
+        cities.select("*", F.lit(1).alias("w"), F.struct("mean_value", "regionidcity").alias("_order")),
+        [], "_order", ["w"], bucket_by="mean_value")
+    cheaper = F.min("w_below").over(Window.partitionBy("mean_value"))  # equal means share a tier
+    third = F.floor(3 * cheaper / F.lit(cities.count()))
+    return ranked.select("regionidcity", "sales", "mean_value", F.when(third == 0, "low").when(third == 1, "medium")
+                         .otherwise("high").alias("tier"), "mean_error")
 
 
 def with_cost_tier(sales: DataFrame) -> DataFrame:
@@ -124,3 +130,91 @@ def error_zones(rows: DataFrame, threshold: float = presets.TAIL_THRESHOLD) -> D
 def find_error_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """Up to five map boxes of too high predictions, chosen on train sales and confirmed on validation sales."""
     return error_zones(prep.dataset(workspace(spark, base_dir)))
+
+
+VALUE_ATTRIBUTES = ("lotsizesquarefeet", "calculatedfinishedsquarefeet", "bathroomcnt", "bedroomcnt")
+
+
+def value_model(ws: Workspace) -> tuple[DataFrame, LinearFit]:
+    """Sales with the logarithms of what a home offers, and a gamma regression of its value on them."""
+    def build():
+        wanted = F.col("taxvaluedollarcnt") > 0
+        for c in VALUE_ATTRIBUTES:
+            wanted = wanted & (F.col(c) >= 0)
+        sales = ws.keep(wide(ws).where(wanted).select(
+            "transaction_id", "property_id", F.col("taxvaluedollarcnt").alias("home_value"), "logerror",
+            *[F.log1p(c).alias(c) for c in VALUE_ATTRIBUTES]))
+        return sales, tweedie_fits(sales, VALUE_ATTRIBUTES, "home_value", [(2, 0.0)])[0]
+
+    return ws.stage("value_model", build)
+
+
+def home_value_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What goes with home value: the weights of the logarithms of lot, area, baths and beds."""
+    fit = value_model(workspace(spark, base_dir))[1]
+    return spark.createDataFrame([("intercept", float(fit.intercept)), *zip(VALUE_ATTRIBUTES, map(float, fit.coef))],
+                                 "term string, coefficient double")
+
+
+def high_value_homes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Homes worth far more than their lot, area, beds and baths suggest.
+
+    The bound lies 1.5 interquartile ranges above the upper quartile of the
+    logarithm of value over expected value.
+    """
+    ws = workspace(spark, base_dir)
+    sales, fit = value_model(ws)
+    expected = F.exp(linear_prediction(fit, VALUE_ATTRIBUTES))
+    rated = ws.persisted("rated_homes", lambda: sales.withColumn("expected_value", expected).withColumn(
+        "value_ratio", F.col("home_value") / F.col("expected_value")).withColumn("_log_ratio", F.log("value_ratio")))
+    q1, q3 = ws.stage("value_ratio_quartiles", lambda: quartiles(rated, "_log_ratio"))
+    high = F.lit(None).cast("boolean") if q1 is None else F.col("_log_ratio") > q3 + presets.OUTLIER_K * (q3 - q1)
+    return rated.select("transaction_id", "property_id", "home_value", "expected_value", "value_ratio",
+                        high.alias("is_high_value"), "logerror")
+
+
+DRIFT_SCHEMA = "month date, sales bigint, mean_error double, median_error double, shift double, drifted boolean"
+
+
+def month_shifts(sales: DataFrame, known_year: int, level: float = 1.358) -> DataFrame:
+    """Per month of ``sales`` (transactiondate, logerror): its errors against those of the known year's other months.
+
+    ``shift`` is the greatest distance between the two distributions, ``drifted``
+    whether it is significant at the 5 % level.  Rows are first reduced to
+    distinct errors with a count for each month, and only figures of months reach
+    the Spark driver.
+    """
+    spark = sales.sparkSession
+    rows = sales.where("logerror is not null").select(F.trunc("transactiondate", "month").alias("month"), "logerror")
+    months = {r["month"]: r for r in rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean")).collect()}
+    if not months:
+        return spark.createDataFrame([], DRIFT_SCHEMA)
+    medians = {r["month"]: r["quantile"] for r in exact_quantiles(rows, ["logerror"], [0.5], ["month"]).collect()}
+    order = sorted(months)
+    names = {m: f"m{i}" for i, m in enumerate(order)}
+    known = [m for m in order if m.year == known_year]
+    year = sum(months[m]["n"] for m in known)
+    counts = rows.groupBy("logerror").agg(
+        *[F.count_if(F.col("month") == F.lit(m)).alias(c) for m, c in names.items()],
+        F.count_if(F.year("month") == known_year).alias("year"))
+    ranked = exclusive_prefix_sums(counts, [], "logerror", [*names.values(), "year"])
+    reached = lambda c: F.col(f"{c}_below") + F.col(c)
+    others = {m: year - (months[m]["n"] if m in known else 0) for m in order}
+    gaps = [F.max(F.abs(reached(names[m]) / months[m]["n"]
+                        - (reached("year") - (reached(names[m]) if m in known else 0)) / others[m])).alias(names[m])
+            for m in order if others[m]]
+    shifts = ranked.agg(*gaps).first().asDict() if gaps else {}
+    out = []
+    for m in order:
+        n, k, shift = months[m]["n"], others[m], shifts.get(names[m])
+        drifted = None if shift is None else shift > level * (1 / n + 1 / k) ** 0.5
+        out.append((m, n, months[m]["mean"], medians[m], shift, drifted))
+    return spark.createDataFrame(out, DRIFT_SCHEMA)
+
+
+def monthly_error_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each month's prediction errors depart from those of 2017."""
+    ws = workspace(spark, base_dir)
+    sales = ws.persisted("sales_of_all_years", lambda: extract.narrow_extract(
+        ws.table("properties_2017"), ws.table("predictions_2017"), start="1000-01-01", end="9999-12-31"))
+    return month_shifts(sales, int(presets.SALE_START[:4]))

@@ -105,6 +105,15 @@ def baselines(rows: DataFrame, splits: Sequence[str] = ("train", "validate"),
                          F.lit(median_bl).cast("double").alias("median_bl"))
 
 
+def factor_fits(factor: np.ndarray, n: int, width: int) -> tuple[LinearFit, dict, dict]:
+    """OLS, the lasso fits by penalty and the polynomial fits by degree, from the factor of ``width`` features."""
+    first = summarize(factor, n, width)
+    plan = monomial_plan(width, MAX_DEGREE)
+    terms = {degree: sum(1 for _, _, combo in plan if len(combo) <= degree) for degree in presets.POLY_DEGREES}
+    return (least_squares(first), {a: lasso(first, a) for a in presets.ALPHAS},
+            {degree: least_squares(summarize(factor, n, k)) for degree, k in terms.items()})
+
+
 def fit_suite(rows: DataFrame, features: Sequence[str],
               baseline_table: DataFrame | None = None, larger: Suite | None = None) -> Suite:
     """Fit OLS, lasso and polynomial models on the train rows of ``rows``.
@@ -120,15 +129,7 @@ def fit_suite(rows: DataFrame, features: Sequence[str],
         kept = sorted(larger.features.index(c) for c in features)
         features, n = tuple(larger.features[i] for i in kept), larger.n_train
         factor = factor_of_fewer(larger.factor, len(larger.features), kept, MAX_DEGREE)
-    p1 = len(features)
-    first = summarize(factor, n, p1)
-    ols = least_squares(first)
-    fits = {a: lasso(first, a) for a in presets.ALPHAS}
-    plan = monomial_plan(p1, MAX_DEGREE)
-    poly = {}
-    for degree in presets.POLY_DEGREES:
-        terms = sum(1 for _, _, combo in plan if len(combo) <= degree)
-        poly[degree] = least_squares(summarize(factor, n, terms))
+    ols, fits, poly = factor_fits(factor, n, len(features))
     base = baseline_table if baseline_table is not None else baselines(rows).persist()
     return Suite(features, n, factor, ols, fits, poly, base)
 

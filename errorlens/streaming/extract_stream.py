@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from errorlens import presets
 from errorlens.sources import extract
 from errorlens.sources.store import is_directory, store_path
-from errorlens.sources.tables import SCHEMAS, absolute_source, read_table, table_path
+from errorlens.sources.tables import SCHEMAS, absolute_source, missing_as_null, read_table, table_path
 
 
 def transaction_stream(spark: SparkSession, path: str,
@@ -36,8 +36,8 @@ def transaction_stream(spark: SparkSession, path: str,
 
 
 def extract_rows(transactions: DataFrame, properties: DataFrame) -> DataFrame:
-    """The narrow extract's filters, join and columns over a (streaming) transaction frame."""
-    return extract.narrow_extract(properties, transactions, presets.SINGLE_FAMILY_CODE)
+    """The narrow extract's filters, join and columns over a (streaming) transaction frame; NaN is missing."""
+    return extract.narrow_extract(properties, missing_as_null(transactions), presets.SINGLE_FAMILY_CODE)
 
 
 def start_extract_stream(spark: SparkSession, transactions_path: str, properties: DataFrame,
