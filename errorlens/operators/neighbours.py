@@ -55,6 +55,10 @@ def nearest_mean(queries: DataFrame, points: DataFrame, member: str, value: str,
     found = (celled(asked).join(counts, cell).where((F.col("held") >= k + F.col("own")) | (F.col("level") == LEVELS - 1))
              .groupBy(member, lat, lon).agg(F.min("level").alias("level")))
 
+    # Coarse cells hold most points, so a level takes part only where a query needs it.
+    needed = [r["level"] for r in found.select("level").distinct().collect()]
+    leveled = leveled.where(F.col("level").isin(needed))
+
     # The farthest corner of that cell bounds the distance of the k-th nearest.
     size = _size(F.col("level"))
     far = lambda c, weight: F.lit(weight) * F.greatest(F.pmod(F.col(c), size), size - F.pmod(F.col(c), size))
