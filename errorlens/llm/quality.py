@@ -1,11 +1,18 @@
 """Judge documents by plain word statistics and by the perplexity of a language model.
 
-The model is an interpolated Kneser-Ney model with modified discounts over the
-letters of words. Spark counts its 4-grams over all documents, by language. A
-letter is one of 64 symbols, so a language has at most 64**4 n-grams and the
-finished model, sorted arrays of n-grams with their probabilities, fits every
-executor however large the corpus is. Documents whose perplexity lies far
-outside what is usual in their language, above or below, are rejected.
+The model is an interpolated Kneser-Ney model with modified discounts over pairs of
+words, counted in Spark over all documents. Three tables hold it:
+
+* the vocabulary, sorted hashes of the words that make up at least one in
+  VOCABULARY_SHARE bytes of text. There can't be more than VOCABULARY_SHARE / 2 of
+  them, so every task gets them all. Other words share one place in the model.
+* frequent pairs, chosen by the same share and bounded alike; every task gets these too.
+* all other pairs seen twice or more, sorted arrays in slices by hash. The documents'
+  pairs are sent to their slices. No slice gets many copies of one pair, since a pair
+  that common is a frequent one. Pairs found in no slice were seen once.
+
+Documents whose perplexity lies far outside what is usual in their language, above or
+below, are rejected.
 """
 
 from __future__ import annotations
@@ -15,140 +22,247 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errorlens.llm.stages import stored, without
+from errorlens.llm.stages import buckets_for, small_side, stored, without
 from errorlens.llm.words import EXACT, Words, hashed_words, mix
 
-ORDER = 4
-BITS = 6
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of words in repeated three-word windows
-#: A band reaches so many interquartile ranges beyond the quartiles of log-perplexity.
-FENCE = 3.0
+#: A band ends so many interquartile ranges above the upper quartile of log-perplexity,
+FENCE = 2.0
+#: and begins at this share of the median. Only a text that repeats itself is so easy to
+#: predict; copies of a document aren't, and it is not for a quality rule to drop them all.
+LEAST_SHARE = 0.25
 SYMBOLS = "#*$%&|<>"
+#: Words and pairs that occur at least once in so many bytes of text are known to every task.
+VOCABULARY_SHARE = 1 << 22
+#: Bytes of text whose pairs share a slice of the model.
+SLICE_TEXT = 24 << 20
+#: Pairs that a task gathers before it sends them on.
+HELD_PAIRS = 4 << 20
 
-#: Symbol of each byte: 0 for white space, then a-z, A-Z, digits, the symbols above,
-#: other marks, and eight classes of the bytes of letters beyond ASCII.
-_LETTERS = np.full(256, 55, np.uint8)
-_LETTERS[97:123] = np.arange(1, 27)
-_LETTERS[65:91] = np.arange(27, 53)
-_LETTERS[48:58] = 53
-_LETTERS[[ord(c) for c in SYMBOLS]] = 54
-_LETTERS[128:] = 56 + np.arange(128) % 8
-_LETTERS[EXACT == 0] = 0
+RARE = 0  # the place of all words outside the vocabulary; START is the place before a text
+START = 1
+_BITS = 22
 
 _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 _BEGINS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
 
-class Level(NamedTuple):
-    """Sorted n-grams with their probabilities, and sorted contexts with the weight of shorter n-grams."""
+class Model(NamedTuple):
+    """What every task knows of the language model.
 
-    grams: np.ndarray
-    chances: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
+    Places in the last three arrays are word numbers: RARE, START, then the vocabulary.
+    """
+
+    words: np.ndarray  # sorted hashes of the vocabulary
+    rare_words: int  # how many different words are outside it
+    pairs: np.ndarray  # sorted frequent pairs
+    counts: np.ndarray
+    discounts: np.ndarray  # for pairs seen 0, 1, 2 and more times
+    totals: np.ndarray  # pairs that begin with the word
+    backoffs: np.ndarray  # weight of the shorter model after the word
+    chances: np.ndarray  # probability of the word in the shorter model
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def word_pairs(words: Words, vocabulary: np.ndarray) -> np.ndarray:
+    """For each word, the pair of the word before it in its text (or START) and itself."""
+    at, known = _find(vocabulary, words.hashes.view(np.int64))
+    numbers = np.where(known, at + 2, RARE)
+    before = np.roll(numbers, 1)
+    before[words.bounds[:-1][np.diff(words.bounds) > 0]] = START
+    return before << _BITS | numbers
+
+
+def surprises(model: Model, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Minus the log-probability of each pair's second word after the first."""
+    first, second = pairs >> _BITS, pairs & ((1 << _BITS) - 1)
+    own = (counts - model.discounts[np.minimum(counts, 3)]) / np.maximum(model.totals[first], 1)
+    chance = own + model.backoffs[first] * model.chances[second]
+    return -np.log(chance / np.where(second == RARE, max(model.rare_words, 1), 1))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Integers byte by byte, all lowest bytes first, so that small ones compress well."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _grams(words: Words, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The letter n-grams of the picked words, one for each byte and the end; and where each word's begin."""
-    sizes = words.sizes[picked]
-    wide = sizes + ORDER  # empty letters before and one after
-    ends = np.cumsum(wide)
-    begins = ends - wide
-    letters = np.zeros(int(wide.sum()), np.uint32)
-    place = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    letters[np.repeat(begins + ORDER - 1, sizes) + place] = _LETTERS[
-        words.data[np.repeat(words.starts[picked], sizes) + place]]
-    codes = np.zeros(len(letters), np.uint32)
-    for back in range(ORDER):
-        codes[back:] |= letters[: len(letters) - back] << np.uint32(BITS * back)
-    real = np.ones(len(letters), bool)
-    real[(begins[:, None] + np.arange(ORDER - 1)).ravel()] = False
-    return codes[real], np.cumsum(sizes + 1) - sizes - 1
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
-def letter_grams(word: str) -> np.ndarray:
-    """The letter n-grams of one word, as count_letters counts them."""
-    words = next(hashed_words(pa.array([word]), EXACT))
-    return _grams(words, np.arange(len(words.hashes)))[0].astype(np.int64)
+def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sum of each one's amounts."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, amounts, len(distinct)).astype(np.int64)
 
 
-def count_letters(docs: DataFrame) -> DataFrame:
-    """language, gram and n: how often each letter n-gram occurs in all texts of a language."""
+def _slices(pairs: np.ndarray, slices: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each slice of the model with the places of its pairs, in their order."""
+    where = (mix(pairs.astype(np.uint64)) % np.uint64(slices)).astype(np.int64)
+    order = np.argsort(where, kind="stable")
+    numbers, begins = np.unique(where[order], return_index=True)
+    return zip(numbers.tolist(), np.split(order, begins[1:]))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """word (a hash) and n: how often each word occurs in the column text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[np.ndarray]] = {}
+        held, size = [], 0
+        for batch in batches:
+            for words in hashed_words(batch["text"], EXACT):
+                held.append(np.unique(words.hashes.view(np.int64), return_counts=True))
+                size += len(held[-1][0])
+                if size > HELD_PAIRS:
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, _summed(*map(np.concatenate, zip(*held))))], ["word", "n"])
+                    held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _summed(*map(np.concatenate, zip(*held))))], ["word", "n"])
+
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def count_pairs(texts: DataFrame, vocabulary: np.ndarray, slices: int, frequent: int) -> DataFrame:
+    """One row for each slice of the model.
+
+    pairs and counts are packed arrays of those seen from 2 to frequent - 1 times;
+    common lists those seen more often. words has, for each word, how many
+    different pairs begin with it that were seen once, twice and more often, their
+    total, and how many different words come before it. seen counts the pairs
+    seen one to four times.
+    """
 
-        def total(parts: list[np.ndarray]) -> np.ndarray:
-            both = np.concatenate(parts, 1)
-            grams, at = np.unique(both[0], return_inverse=True)
-            return np.stack([grams, np.bincount(at, both[1]).astype(np.int64)])
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent() -> pa.RecordBatch:
+            pairs, n = _summed(*map(np.concatenate, zip(*held)))
+            rows = [(s, _packed(np.diff(pairs[at], prepend=0)), _packed(n[at])) for s, at in _slices(pairs, slices)]
+            return pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["slice", "pairs", "counts"])
 
+        held, size = [], 0
         for batch in batches:
-            for language in batch["language"].unique().to_pylist():
-                texts = batch.filter(pa.compute.equal(batch["language"], language))["text"]
-                for words in hashed_words(texts, EXACT):
-                    _, picked, n = np.unique(words.hashes, return_index=True, return_counts=True)
-                    codes, begins = _grams(words, picked)
-                    times = np.repeat(n, words.sizes[picked] + 1)
-                    held.setdefault(language, []).append(total([np.stack([codes.astype(np.int64), times])]))
-                    if len(held[language]) > 8:
-                        held[language] = [total(held[language])]
-        for language, parts in held.items():
-            grams, n = total(parts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([language] * len(grams)), pa.array(grams), pa.array(n)], ["language", "gram", "n"])
-
-    return (docs.mapInArrow(count, "language string, gram long, n long")
-            .groupBy("language", "gram").agg(F.sum("n").alias("n")))
-
-
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and more."""
-    n = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].astype(float)
-    if not n.all():  # too few n-grams to estimate from
+            for words in hashed_words(batch["text"], EXACT):
+                if len(words.hashes):
+                    held.append(np.unique(word_pairs(words, vocabulary), return_counts=True))
+                    size += len(held[-1][0])
+                if size > HELD_PAIRS:
+                    yield sent()
+                    held, size = [], 0
+        if held:
+            yield sent()
+
+    def merge(rows: pa.Table) -> pa.Table:
+        pairs, n = _summed(np.concatenate([np.cumsum(_unpacked(p)) for p in rows["pairs"].to_pylist()]),
+                           np.concatenate([_unpacked(c) for c in rows["counts"].to_pylist()]))
+        first, second = pairs >> _BITS, pairs & ((1 << _BITS) - 1)
+        words, at = np.unique(np.concatenate([first, second]), return_inverse=True)
+        begins, ends = at[: len(pairs)], at[len(pairs) :]
+        total = lambda where, amounts: np.bincount(where, amounts, len(words)).astype(np.int64)
+        of_word = {"word": words, "once": total(begins, n == 1), "twice": total(begins, n == 2),
+                   "more": total(begins, n > 2), "total": total(begins, n), "before": total(ends, None)}
+        common, kept = n >= frequent, (n > 1) & (n < frequent)
+        listed = lambda columns: pa.ListArray.from_arrays(
+            pa.array([0, len(next(iter(columns.values())))], pa.int32()),
+            pa.StructArray.from_arrays([*map(pa.array, columns.values())], [*columns]))
+        return pa.table({
+            "slice": rows["slice"][:1], "pairs": pa.array([_packed(np.diff(pairs[kept], prepend=0))]),
+            "counts": pa.array([_packed(n[kept])]), "common": listed({"pair": pairs[common], "n": n[common]}),
+            "words": listed(of_word), "seen": pa.array([[int((n == i).sum()) for i in range(1, 5)]])})
+
+    return (texts.select("text").mapInArrow(gather, "slice long, pairs binary, counts binary").groupBy("slice").applyInArrow(
+        merge, "slice long, pairs binary, counts binary, common array<struct<pair:long,n:long>>, words array<struct<"
+               "word:long,once:long,twice:long,more:long,total:long,before:long>>, seen array<long>"))
+
+
+def _discounts(n: np.ndarray) -> np.ndarray:
+    """Modified Kneser-Ney discounts for counts of 0, 1, 2 and more, from how many have counts of 1 to 4."""
+    if not n.all():  # too few to estimate from
         return np.array([0, 0.5, 0.75, 0.75])
     y = n[0] / (n[0] + 2 * n[1])
     return np.concatenate([[0], np.clip([i + 1 - (i + 2) * y * n[i + 1] / n[i] for i in range(3)], 0.05, [0.95, 1.9, 2.8])])
 
 
-def smoothed_levels(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Levels 1 to ORDER of the interpolated model from sorted n-grams and their counts."""
-    tables = [(grams, counts)]
-    for order in range(ORDER - 1, 0, -1):  # shorter n-grams count the letters seen before them
-        tables.append(np.unique(tables[-1][0] & ((1 << BITS * order) - 1), return_counts=True))
-    levels: list[Level] = []
-    for order, (own, n) in enumerate(reversed(tables), 1):
-        discounts = _discounts(n)[np.minimum(n, 3)]
-        contexts, at = np.unique(own >> BITS, return_inverse=True)
-        total = np.bincount(at, n)
-        backoffs = np.bincount(at, discounts) / total
-        chances = (n - discounts) / total[at] + backoffs[at] * chance(levels, own & ((1 << BITS * (order - 1)) - 1))
-        levels.append(Level(own, chances, contexts, backoffs))
-    return levels
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
-
+def fit_model(texts: DataFrame) -> tuple[Model, DataFrame, int]:
+    """The language model of the column text, the table of its slices, and their number."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    frequent, slices = max(1, -(-size // VOCABULARY_SHARE)), buckets_for(size, SLICE_TEXT)
+    # words below the share count as one row, so the result is bounded
+    known = (count_words(texts).groupBy(F.when(F.col("n") >= frequent, F.col("word")).alias("word"))
+             .agg(F.count(F.lit(1)).alias("kinds")).toArrow())
+    rare = known.filter(known["word"].is_null())["kinds"].to_pylist()
+    vocabulary = np.sort(known["word"].drop_null().to_numpy())
+
+    table = stored(count_pairs(texts, vocabulary, slices, max(2, frequent)), "word-pairs")
+    common = table.select(F.inline("common")).toArrow().sort_by("pair")
+    words = table.select(F.inline("words")).groupBy("word").agg(
+        *[F.sum(c).alias(c) for c in ("once", "twice", "more", "total", "before")]).toArrow()
+    seen = table.agg(*[F.sum(F.col("seen")[i]) for i in range(4)]).first()
+    discounts = _discounts(np.array([n or 0 for n in seen], float))
+
+    def by_word(name: str) -> np.ndarray:
+        out = np.zeros(len(vocabulary) + 2)
+        out[words["word"].to_numpy()] = words[name].to_numpy()
+        return out
+
+    before, totals = by_word("before").astype(np.int64), by_word("total")
+    off = _discounts(np.bincount(np.minimum(before, 5), minlength=6)[1:5].astype(float))[np.minimum(before, 3)]
+    everything = max(before.sum(), 1)
+    chances = (before - off + off.sum() * (before > 0) / max((before > 0).sum(), 1)) / everything
+    backoffs = discounts[1] * by_word("once") + discounts[2] * by_word("twice") + discounts[3] * by_word("more")
+    return Model(vocabulary, sum(rare), common["pair"].to_numpy(), common["n"].to_numpy(), discounts, totals,
+                 backoffs / np.maximum(totals, 1), chances), table.select("slice", "pairs", "counts"), slices
+
+
+def rarer_pairs(texts: DataFrame, model: Model, table: DataFrame, slices: int) -> DataFrame:
+    """text_id and surprise: the mean over those pairs of a text that are not frequent.
+
+    The texts must be among those that the model was fitted on.
+    """
 
-def chance(levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """The probability of each n-gram's last letter after the others."""
-    if not levels:
-        return np.full(len(grams), 1 / (1 << BITS))
-    *shorter, level = levels
-    at, known = _find(level.grams, grams)
-    out = level.chances[at]
-    rest = grams[~known]
-    if len(rest):
-        at, seen = _find(level.contexts, rest >> BITS)
-        out[~known] = np.where(seen, level.backoffs[at], 1) * chance(shorter, rest & ((1 << BITS * len(shorter)) - 1))
-    return out
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["text_id"].to_numpy()
+            for words in hashed_words(batch["text"], EXACT):
+                pairs = word_pairs(words, model.words)
+                far = np.flatnonzero(~_find(model.pairs, pairs)[1])
+                if not len(far):
+                    continue
+                text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[far]
+                order = np.argsort(pairs[far])
+                pairs, text = pairs[far][order], text[order]
+                rows = []
+                for number, at in _slices(pairs, slices):
+                    own, place = np.unique(text[at], return_inverse=True)
+                    rows.append((number, _packed(np.diff(pairs[at], prepend=0)), _packed(place), ids[words.first + own].tobytes()))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["slice", "pairs", "places", "ids"])
+
+    def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
+        known = [np.cumsum(_unpacked(p)) for p in held["pairs"].to_pylist()]
+        counts = [_unpacked(c) for c in held["counts"].to_pylist()]
+        found = []
+        for pairs, places, ids in zip(*(asked[c].to_pylist() for c in ("pairs", "places", "ids"))):
+            pairs, places, ids = np.cumsum(_unpacked(pairs)), _unpacked(places), np.frombuffer(ids, np.int64)
+            n = np.ones(len(pairs), np.int64)
+            at, there = _find(known[0], pairs)
+            n[there] = counts[0][at[there]]
+            found.append((ids, np.bincount(places, surprises(model, pairs, n), len(ids)), np.bincount(places, minlength=len(ids))))
+        ids, sums, n = map(np.concatenate, zip(*found)) if found else (np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
+        own, at = np.unique(ids, return_inverse=True)
+        return pa.table({"text_id": own, "total": np.bincount(at, sums, len(own)), "n": np.bincount(at, n, len(own)).astype(np.int64)})
+
+    asked = texts.select("text_id", "text").mapInArrow(gather, "slice long, pairs binary, places binary, ids binary")
+    found = asked.groupBy("slice").cogroup(table.groupBy("slice")).applyInArrow(look_up, "text_id long, total double, n long")
+    # equal texts add up to a multiple of both sums
+    return found.groupBy("text_id").agg((F.sum("total") / F.sum("n")).alias("surprise"))
 
 
 def _by_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -178,67 +292,60 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def text_statistics(text: Column, language: Column, model: dict[str, list[Level]]) -> Column:
-    """Word counts of a text and its log-perplexity per letter (null without words)."""
+def text_statistics(text: Column, model: Model) -> Column:
+    """Word counts of a text, the summed surprise of its frequent pairs (near) and the number of others (far)."""
 
-    @F.arrow_udf("struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,surprise:double>")
-    def measure(texts: pa.Array, languages: pa.Array) -> pa.Array:
-        spoken = np.array(languages.to_pylist(), object)
-        columns: list[list[np.ndarray]] = [[] for _ in range(5)]
+    @F.arrow_udf("struct<n_words:long,word_chars:long,n_symbols:long,n_dup_lines:long,n_repeat_words:long,far:long,near:double>")
+    def measure(texts: pa.Array) -> pa.Array:
+        columns: list[list[np.ndarray]] = [[] for _ in range(6)]
         for words in hashed_words(texts, EXACT):
             n = np.diff(words.bounds)
             inside = EXACT[words.data] != 0
-            surprise, letters = np.zeros(len(n)), np.zeros(len(n))
-            own = spoken[words.first : words.first + len(n)]
-            for name in set(own[n > 0]):
-                at = np.flatnonzero(np.repeat(own == name, n))
-                _, picked, form = np.unique(words.hashes[at], return_index=True, return_inverse=True)
-                codes, begins = _grams(words, at[picked])
-                bits = np.add.reduceat(-np.log(chance(model[name], codes.astype(np.int64))), begins)
-                text = np.repeat(np.arange(len(n)), n)[at]
-                surprise += np.bincount(text, bits[form], len(n))
-                letters += np.bincount(text, words.sizes[at] + 1, len(n))
-            with np.errstate(invalid="ignore"):
-                surprise /= letters
+            pairs = word_pairs(words, model.words)
+            at, frequent = _find(model.pairs, pairs)
+            near = np.zeros(len(pairs))
+            near[frequent] = surprises(model, pairs[frequent], model.counts[at[frequent]])
+            text = np.repeat(np.arange(len(n)), n)
             for column, values in zip(columns, (
                     n, _by_text(inside & _BEGINS_CHARACTER[words.data], words.cuts),
-                    _by_text(_IS_SYMBOL[words.data], words.cuts), _repeated(words), surprise)):
+                    _by_text(_IS_SYMBOL[words.data], words.cuts), _repeated(words), _by_text(~frequent, words.bounds),
+                    np.bincount(text, near, len(n)))):
                 column.append(values)
-        counts = [pa.array(np.concatenate(c or [np.empty(0)]).astype(np.int64)) for c in columns[:4]]
+        counts = [pa.array(np.concatenate(c or [np.empty(0)]).astype(np.int64)) for c in columns[:5]]
         counts.insert(3, pa.array([_repeated_lines(t) for t in texts.to_pylist()], pa.int64()))
-        surprises = pa.array(np.concatenate(columns[4] or [np.empty(0)]), from_pandas=True)
         return pa.StructArray.from_arrays(
-            [*counts, surprises], ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "surprise"])
+            [*counts, pa.array(np.concatenate(columns[5] or [np.empty(0)]))],
+            ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "far", "near"])
 
-    return measure(text, language)
+    return measure(text)
 
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
-    """Counts, surprise (log-perplexity per letter), base_failed and kept for every row.
+    """Counts, surprise (log-perplexity per word), base_failed and kept for every row.
 
     base_failed: fewer than MIN_WORDS words, or more than MAX_REPEATED percent of
     them in repeated three-word windows. Of the others those are kept whose
-    surprise lies in the band of their language, FENCE interquartile ranges
-    around the middle half of its documents. A null language is one of its own.
+    surprise lies in the band of their language (see FENCE and LEAST_SHARE). A null
+    language is one of its own.
     Null and empty texts have no words and fail. An empty table gives no rows.
     """
     named = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"),
-                        F.coalesce(F.col(f"`{language}`"), F.lit("")).alias("language"))
-    counts = count_letters(named.select("language", "text")).toArrow().sort_by([("language", "ascending"), ("gram", "ascending")])
-    model = {}
-    for name in counts["language"].unique().to_pylist():
-        own = counts.filter(pa.compute.equal(counts["language"], name))
-        model[name] = smoothed_levels(own["gram"].to_numpy(), own["n"].to_numpy())
-
-    measured = named.select("key", "language", text_statistics(F.col("text"), F.col("language"), model).alias("found"))
+                        F.coalesce(F.col(f"`{language}`"), F.lit("")).alias("language"),
+                        F.xxhash64(f"`{text}`").alias("text_id"))
+    model, table, slices = fit_model(named)
+    rarer = stored(rarer_pairs(named, model, table, slices), "text-surprise")
+    measured = stored(named.select("key", "language", "text_id", text_statistics(F.col("text"), model).alias("found"))
+                      .select("key", "language", "text_id", "found.*"), "text-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    measured = stored(measured.select("key", "language", "found.*").withColumn("base_failed", failed), "text-statistics")
+    far = F.when(F.col("far") > 0, F.col("far") * F.col("surprise")).otherwise(0)
+    measured = measured.join(small_side(rarer, rarer.count(), 24), "text_id", "left").withColumn("base_failed", failed).withColumn(
+        "surprise", F.when(F.col("n_words") > 0, (F.col("near") + far) / F.col("n_words")))
     quartile = lambda q: F.percentile_approx("surprise", F.lit(q), F.lit(10_000))
-    bands = measured.filter("not base_failed").groupBy("language").agg(
-        (quartile(0.25) - FENCE * (quartile(0.75) - quartile(0.25))).alias("low"),
-        (quartile(0.75) + FENCE * (quartile(0.75) - quartile(0.25))).alias("high"))
+    bands = stored(measured.filter("not base_failed").groupBy("language").agg(
+        (LEAST_SHARE * quartile(0.5)).alias("low"),
+        (quartile(0.75) + FENCE * (quartile(0.75) - quartile(0.25))).alias("high")), "perplexity-bands")
     kept = ~F.col("base_failed") & F.col("surprise").between(F.col("low"), F.col("high"))
-    return measured.join(F.broadcast(bands), "language", "left").select(
+    return measured.join(small_side(bands, bands.count(), 64), "language", "left").select(
         F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", F.coalesce(kept, F.lit(False)).alias("kept"), "surprise", "low", "high")
 

@@ -1,9 +1,11 @@
-"""Word statistics against plain Python, and a language model whose chances add up to one."""
+"""Word statistics and the language model against plain Python."""
 
+import math
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from errorlens.llm import quality
 
@@ -33,21 +35,81 @@ def test_statistics(spark):
     assert quality.judge_quality(docs.filter("false")).count() == 0
 
 
-def test_chances_add_up():
-    rng = np.random.default_rng(1)
-    seen = rng.integers(0, 6, (3000, quality.ORDER)) ** 2
-    codes = (seen * (1 << quality.BITS * np.arange(quality.ORDER)[::-1])).sum(1)
-    levels = quality.smoothed_levels(*np.unique(codes, return_counts=True))
-    for context in [codes[0] >> quality.BITS, codes[1] >> quality.BITS, 63, 0, 5 << quality.BITS]:
-        every = (int(context) << quality.BITS) + np.arange(1 << quality.BITS)
-        assert abs(quality.chance(levels, every).sum() - 1) < 1e-9
+def plain_surprises(texts, least, discounts):
+    """Mean surprise of each text's words under an interpolated Kneser-Ney model, by the textbook."""
+    split = [WORD.findall(t) for t in texts]
+    n = Counter(w for words in split for w in words)
+    rare = sum(c < least for c in n.values())
+    rows = [["<s>", *[w if n[w] >= least else None for w in words]] for words in split]
+    pairs = Counter(p for row in rows for p in zip(row, row[1:]))
+    totals, before = Counter(), Counter()
+    for (first, second), c in pairs.items():
+        totals[first] += c
+        before[second] += 1
+    off = discounts(Counter(pairs.values()))
+    short_off = discounts(Counter(before.values()))
+    spare = sum(short_off[min(c, 3)] for c in before.values()) / len(before)
+    left = Counter()
+    for (first, _), c in pairs.items():
+        left[first] += off[min(c, 3)]
 
+    def chance(first, second):
+        short = (before[second] - short_off[min(before[second], 3)] + spare) / len(pairs)
+        own = (pairs[first, second] - off[min(pairs[first, second], 3)] + left[first] * short) / totals[first]
+        return own / (rare if second is None else 1)
 
-def test_strange_text_is_rejected(spark):
+    for first in list(totals)[:20]:
+        assert abs(sum(chance(first, w) * (rare if w is None else 1) for w in before) - 1) < 1e-9
+    return [-sum(math.log(chance(*p)) for p in zip(row, row[1:])) / len(words) for row, words in zip(rows, split)]
+
+
+def modified_discounts(seen):
+    n1, n2, n3, n4 = (seen[i] for i in range(1, 5))
+    if not (n1 and n2 and n3 and n4):
+        return [0, 0.5, 0.75, 0.75]
+    y = n1 / (n1 + 2 * n2)
+    return [0, max(1 - 2 * y * n2 / n1, 0.05), min(max(2 - 3 * y * n3 / n2, 0.05), 1.9), min(max(3 - 4 * y * n4 / n3, 0.05), 2.8)]
+
+
+def made_up_prose(rng, texts, words=200):
+    """Texts made up for the test, in which each of 300 words has only four that may follow it."""
+    after = rng.integers(0, 300, (300, 4))
+    out = []
+    for _ in range(texts):
+        at, text = int(rng.integers(300)), []
+        for _ in range(words):
+            at = int(after[at, rng.integers(4)]) if rng.random() < 0.95 else int(rng.integers(300))
+            text.append(f"w{at}" if rng.random() < 0.97 else f"r{rng.integers(10**6)}")
+        out.append(" ".join(text))
+    return out
+
+
+@pytest.mark.parametrize("share", [2000, 1 << 22])
+def test_surprise_is_that_of_a_plain_model(spark, monkeypatch, share):
+    monkeypatch.setattr(quality, "VOCABULARY_SHARE", share)
+    monkeypatch.setattr(quality, "SLICE_TEXT", 5000)
+    texts = made_up_prose(np.random.default_rng(3), 40)
+    texts += texts[:1] * 3  # copies
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    least = max(1, -(-sum(map(len, texts)) // share))
+    wanted = plain_surprises(texts, least, modified_discounts)
+    found = {r["doc_id"]: r["surprise"] for r in quality.judge_quality(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == pytest.approx(wanted, rel=1e-9)
+
+
+def test_shuffled_and_strange_texts_are_rejected(spark):
     rng = np.random.default_rng(2)
-    word = lambda letters: "".join(rng.choice(list(letters), rng.integers(2, 8)))
-    usual = [" ".join(word("aaeeiiorstnl") for _ in range(120)) for _ in range(60)]
-    odd = [" ".join(word("et") + word("et") for _ in range(120))]
-    docs = spark.createDataFrame([(i, t, "la") for i, t in enumerate(usual + odd)], "doc_id long, text string, lang string")
+    usual = made_up_prose(rng, 150)
+    shuffled = [" ".join(rng.permutation(t.split(" "))) for t in usual[:10]]
+    strange = [" ".join(f"x{rng.integers(10**9)}" for _ in range(120))]
+    texts = usual + shuffled + strange
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in quality.drop_low_quality(docs).collect()}
-    assert len(kept & set(range(60))) >= 59 and 60 not in kept
+    assert len(kept & set(range(150))) >= 148 and not kept & set(range(150, len(texts)))
+
+
+def test_copies_of_a_document_are_kept(spark):
+    texts = made_up_prose(np.random.default_rng(4), 60)
+    texts += texts[:1] * 60
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert quality.drop_low_quality(docs).count() == len(texts)
