@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errorlens.llm.quality import count_letters, letter_grams
+from errorlens.llm.letters import count_letters, letter_grams
 from errorlens.llm.stages import stored
 
 #: Codes of at least 16 characters with a digit.
@@ -51,7 +51,7 @@ def proposed_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", p
 
 def common_letters(docs: DataFrame, text: str = "text") -> np.ndarray:
     """The sorted letter n-grams that are common in all texts together; at most 1 / COMMON_SHARE."""
-    counts = count_letters(docs.select(F.lit("").alias("language"), F.col(f"`{text}`").alias("text")))
+    counts = count_letters(docs.select(F.col(f"`{text}`").alias("text")))
     total = F.lit(COMMON_SHARE) * (counts.agg(F.sum("n")).first()[0] or 0)
     return np.sort(counts.filter(F.col("n") >= total).select("gram").toArrow()["gram"].to_numpy())
 
