@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ SYMBOLS = "#*$%&|<>"
 #: Words and pairs that occur at least once in so many bytes of text are known to every task.
 VOCABULARY_SHARE = 1 << 22
 #: Bytes of text whose pairs share a slice of the model.
-SLICE_TEXT = 24 << 20
+SLICE_TEXT = 64 << 20
 #: Pairs that a task gathers before it sends them on.
 HELD_PAIRS = 4 << 20
 
@@ -92,12 +93,12 @@ def surprises(model: Model, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Integers byte by byte, all lowest bytes first, so that small ones compress well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Integers byte by byte, all lowest bytes first, since small ones compress well so."""
+    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
 def _summed(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
