@@ -37,8 +37,22 @@ def test_few_rows_and_none(spark, tmp_path):
 
 def test_one_key_on_many_rows_is_spread(spark, tmp_path):
     rows = spark.range(3000).selectExpr("cast(null as long) doc_id", "concat('text ', id) text")
-    sizes = rows.groupBy(sharding.bucket_of("doc_id", "text", 10)).count().toPandas()["count"]
+    sizes = rows.groupBy(sharding.bucket_of(F.struct("doc_id", "text"), 10)).count().toPandas()["count"]
     assert len(sizes) == 10 and sizes.max() < 400
     out = sharding.write_shards(rows, str(tmp_path / "e"), shards=3, bucket_bytes=2000)
     assert sorted(r["count"] for r in out.groupBy("shard").count().collect()) == [1000] * 3
     assert out.select("record.text").distinct().count() == 3000
+
+
+def test_equal_rows_are_spread(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("7L doc_id", "'same' text").union(
+        spark.range(500).selectExpr("id", "cast(null as string)"))
+    records = rows.select(F.struct("*").alias("record"), F.lit(1).alias("size"))
+    numbered = sharding.numbered_copies(records)
+    sizes = numbered.groupBy(sharding.bucket_of(F.struct("record", "copy"), 40)).count().toPandas()["count"]
+    assert sizes.sum() == 100_500 and len(sizes) == 40 and sizes.max() < 3000
+    assert numbered.filter("record.doc_id = 7 and record.text is not null").select("copy").distinct().count() == 100_000
+    out = sharding.write_shards(rows, str(tmp_path / "f"), shards=4, bucket_bytes=50_000)
+    assert {(r["record"]["doc_id"], r["count"]) for r in out.groupBy("record").count().collect()
+            if r["count"] > 1} == {(7, 100_000)}
+    assert out.count() == 100_500
