@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from errorlens.llm.stages import fresh_folder, stored
+from errorlens.llm.stages import fresh_folder, small_side, stored
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -35,36 +35,43 @@ def write_archive(pages: DataFrame, folder: str, date: str, key: str = "page_id"
     """Archive one record for each page: headers in folder/headers, payloads in folder/payloads.
 
     The payload is the html in UTF-8, empty where it is null. Of records with
-    equal payloads of at least revisit_from bytes, the one with the largest key
-    is the response and the others revisit it; the key must not repeat. A null
+    equal payloads of at least revisit_from bytes, one with the largest key is
+    the response and the others revisit it. Repeated rows and keys and null keys
+    get a record for each page; a record's id has a number beside the key. A null
     url leaves out the target line; blanks and controls in a url are escaped.
     `date` stands in every header. An empty table writes an empty archive.
     """
     payload = F.encode(F.coalesce(f"`{html}`", F.lit("")), "UTF-8")
     base = pages.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), payload.alias("payload"))
-    known = stored(base.select(
-        "key", "url", F.sha2("payload", 256).alias("digest"), sha1_base32(F.col("payload")).alias("sha1"),
-        F.octet_length("payload").cast("long").alias("n")), "page-digests")
-    firsts = known.groupBy("digest").agg(F.max("key").alias("first"))
-    records = known.join(firsts, "digest").withColumn(
-        "revisit", (F.col("first") != F.col("key")) & (F.col("n") >= revisit_from))
-
-    urn = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
+    held = stored(base.select(
+        "*", F.monotonically_increasing_id().alias("row"), F.sha2("payload", 256).alias("digest"),
+        sha1_base32(F.col("payload")).alias("sha1"), F.octet_length("payload").cast("long").alias("n")), "page-payloads")
+    known = held.drop("payload")
+    # Only payloads of several pages need a look-up; as a stored table it can be sent to all tasks.
+    shared = stored(known.groupBy("digest").agg(F.max(F.struct("key", "row")).alias("first"), F.count(F.lit(1)).alias("uses"))
+                    .filter("uses > 1").select("digest", "first"), "shared-payloads")
+    side = small_side(shared, shared.count(), 128)
+    later = F.col("first.row") != F.col("row")  # null for a payload of one page
+    records = known.join(side, "digest", "left").withColumn(
+        "revisit", F.coalesce(later & (F.col("n") >= revisit_from), F.lit(False)))
+
+    urn = lambda key, row: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit(":"),
+                                    F.col(row).cast("string"), F.lit(">"))
     target = F.regexp_replace(F.regexp_replace(F.regexp_replace("url", "[\\x00-\\x09\\x0B\\x0C\\x0E-\\x20\\x7F]", "%20"),
                                                "\\r", "%0D"), "\\n", "%0A")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
                     F.col("n").cast("string"), F.lit("\r\n\r\n"))
     header = F.concat(
         F.lit("WARC/1.1\r\n"), _line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
-        _line("WARC-Record-ID", urn("key")), _line("WARC-Date", F.lit(date)), _line("WARC-Target-URI", target),
+        _line("WARC-Record-ID", urn("key", "row")), _line("WARC-Date", F.lit(date)), _line("WARC-Target-URI", target),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
-        _line("WARC-Refers-To", F.when(F.col("revisit"), urn("first"))),
+        _line("WARC-Refers-To", F.when(F.col("revisit"), urn("first.key", "first.row"))),
         _line("WARC-Profile", F.when(F.col("revisit"), PROFILE)),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         _line("Content-Length", (F.length(http) + F.when(F.col("revisit"), 0).otherwise(F.col("n"))).cast("string")),
         F.lit("\r\n"), http)
     records.select("key", "digest", header.alias("header")).write.parquet(f"{folder}/headers")
-    (base.join(firsts.select("digest", F.col("first").alias("key")), "key")
+    (held.join(side, "digest", "left").filter(F.coalesce(~later, F.lit(True)))
      .select("digest", "payload").write.parquet(f"{folder}/payloads"))
 
 
@@ -81,7 +88,7 @@ def read_payloads(spark: SparkSession, folder: str) -> DataFrame:
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """key, digest, header and the header's fields record_type, sha1 and refers_to (null if absent)."""
     field = lambda name: F.nullif(F.regexp_extract("header", f"(?m)^{name}: ([^\\r\\n]*)", 1), F.lit(""))
-    urn = F.regexp_extract("header", "(?m)^WARC-Refers-To: <urn:page:([^\\r\\n]*)>", 1)
+    urn = F.regexp_extract("header", "(?m)^WARC-Refers-To: <urn:page:([^\\r\\n]*):[0-9]+>", 1)
     return spark.read.parquet(f"{folder}/headers").select(
         "key", "digest", "header", field("WARC-Type").alias("record_type"),
         F.substring_index(field("WARC-Payload-Digest"), ":", -1).alias("sha1"),

@@ -55,3 +55,17 @@ def test_damage_is_found(spark, pages, tmp_path):
     held.selectExpr("digest", "concat(payload, X'20') payload").write.parquet(f"{tmp_path}/b/payloads")
     with pytest.raises(Exception, match="damaged payload"):
         archive.read_payloads(spark, f"{tmp_path}/b").select("payload_bytes").collect()
+
+
+def test_repeated_and_null_keys(spark, tmp_path):
+    rows = [(1, "u", "same"), (1, "u", "same"), (None, "u", "same"), (None, None, "alone"), (1, "u", "other"), (0, "u", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archive.write_archive(pages, str(tmp_path), "2026-01-01T00:00:00Z")
+    back = archive.restore_records(spark, str(tmp_path)).collect()
+    got = [(r["key"], bytes(r["payload"]).decode()) for r in back]
+    assert sorted(got, key=str) == sorted([(key, html or "") for key, _, html in rows], key=str)
+    ids = [line for r in back for line in r["header"].split("\r\n") if line.startswith("WARC-Record-ID")]
+    assert len(set(ids)) == 6
+    heads = archive.read_headers(spark, str(tmp_path)).collect()
+    assert sorted(str(r["refers_to"]) for r in heads if r["record_type"] == "revisit") == ["1", "1"]
+    assert spark.read.parquet(f"{tmp_path}/payloads").count() == 4
