@@ -5,10 +5,12 @@ of a host every token has an occurrence vector: how often it stands in each page
 Tokens with equal vectors form a class; classes of tokens that come in a fixed
 number on nearly all pages are the host's template, and nest by their paths. What
 lies between template tokens are slots. A slot is boilerplate if its element is
-one by meaning (menu, footer, advert, form) or if pages repeat its text word for
-word; the others hold the main text. Hosts with too few pages for a template are
-read by their elements' meaning alone. Vectors are compared by their sums of page
-hashes, so that no host's pages ever have to be gathered.
+one by meaning (menu, footer, advert, form), if it lies outside of the main
+element, or if it belongs to a box in which pages repeat every text word for word.
+A repeated heading above text of the page's own stays. Where no element is marked
+as the main one, it is the one that holds nearly all of the page's own text.
+Vectors are compared by their sums of page hashes, so that no host's pages ever
+have to be gathered.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ TEMPLATE_SHARE = 0.9
 MIN_PAGES = 5
 #: A slot is boilerplate if one text fills it on this share of the host's pages.
 REPEATED_SHARE = 0.5
+#: Without a marked main element, the innermost one with this share of the page's own text is the main element.
+MAIN_SHARE = 0.8
 
 _INSIDE = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+"
 _MARKUP = re.compile(
@@ -47,6 +51,9 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
 _ENDS_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 "
                     "h6 header hr main menu nav ol p pre section table ul".split())
 _ENDS_SAME = frozenset("li dt dd tr td th option".split())
+#: Elements that set texts apart from those around them.
+_BOXES = frozenset("article blockquote body details div fieldset figure main section".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements, and whole names in class, id, role or aria-label, that mark what is not main text.
 _SIDE_ELEMENTS = frozenset("nav footer aside form head button dialog menu".split())
@@ -62,7 +69,7 @@ _SIDE_NAMES = frozenset(
 
 
 class Element(NamedTuple):
-    """An element: its path, the number of the one around it, and whether it or one around it is a side or the main element."""
+    """An element: its path (as a hash), the number of the one around it, and whether it or one around it is a side or main."""
 
     name: str
     path: str
@@ -72,8 +79,9 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The text of one block in the element it stands in."""
+    """The text of one block in the element it stands in, and that element's number."""
 
+    number: int
     element: Element
     text: str
 
@@ -89,9 +97,7 @@ def _opened(name: str, rest: str, number: int, above: Element) -> Element:
     if name in ("html", "body") or main and not above.main:  # an article inside another can be a comment
         side = False
     label = f"{name}.{marks['class']}" if marks.get("class") else name
-    # Deep nesting keeps the path's start, which is where templates are.
-    path = f"{above.path}/{label}" if len(above.path) < 400 else above.path
-    return Element(name, path, number, side, above.main or main)
+    return Element(name, f"{_hash(above.path, label):x}", number, side, above.main or main)
 
 
 def _placed(elements: list[Element]) -> list[Element]:
@@ -121,7 +127,7 @@ def _placed(elements: list[Element]) -> list[Element]:
 
 
 def read_page(page: str) -> tuple[list[Block], list[Element]]:
-    """The text blocks of a page in order, and all its elements."""
+    """The text blocks of a page in order, and all its elements after a first one that stands for the page."""
     elements = [Element("", "", 0, False, False)]
     stack, blocks = [0], []  # numbers of the open elements; number and text of each block
     text: list[str] = []
@@ -159,7 +165,7 @@ def read_page(page: str) -> tuple[list[Block], list[Element]]:
     text.append(page[at:])
     flush()
     elements = _placed(elements)
-    return [Block(elements[i], words) for i, words in blocks], elements[1:]
+    return [Block(i, elements[i], words) for i, words in blocks], elements
 
 
 def _hash(*parts: str) -> int:
@@ -184,7 +190,7 @@ def page_tokens(pages: DataFrame) -> DataFrame:
             sums: dict[tuple[str, str, int], list[float]] = {}
             for host, page, share in zip(*[batch[c].to_pylist() for c in ("host", "html", "share")]):
                 blocks, elements = read_page(page or "")
-                seen = Counter((e.path, 0) for e in elements)
+                seen = Counter((e.path, 0) for e in elements[1:])
                 seen.update((b.element.path, _text_id(b)) for b in blocks if not b.element.side)
                 name = _hash(page or "")
                 for (path, content), n in seen.items():
@@ -228,18 +234,37 @@ def template_texts(pages: DataFrame) -> DataFrame:
         "host", F.coalesce("fixed", F.expr("cast(array() as array<bigint>)")).alias("fixed"))
 
 
-def main_text(page: str | None, fixed: list[int] | None = None) -> str:
-    """The blocks that neither a side element nor the host's template holds.
+def _without_boilerplate(blocks: list[Block], elements: list[Element], known: set[int]) -> list[Block]:
+    """The blocks but for template texts outside of the main element and in boxes without text of the page's own."""
+    repeated = [_text_id(b) in known for b in blocks]
+    if not any(repeated):
+        return blocks
+    own, prose = [0] * len(elements), [False] * len(elements)  # of each element: characters not repeated; more than headings
+    for block, again in zip(blocks, repeated):
+        own[block.number] += 0 if again else len(block.text)
+        prose[block.number] |= block.element.name not in _HEADINGS
+    for i in range(len(elements) - 1, 0, -1):  # elements follow the one they stand in
+        own[elements[i].above] += own[i]
+        prose[elements[i].above] |= prose[i]
+    marked = any(b.element.main for b in blocks)
+    if not own[0]:
+        return blocks if marked else []
+    main = 0 if marked else max(i for i, n in enumerate(own) if n >= MAIN_SHARE * own[0])
+    inside, box = [main == 0], [0]  # of each element: whether it is in the main one; the box around it
+    for i, e in enumerate(elements[1:], 1):
+        inside.append(i == main or inside[e.above])
+        box.append(e.above if elements[e.above].name in _BOXES else box[e.above])
+    return [b for b, again in zip(blocks, repeated)
+            if not again or inside[b.number] and (own[box[b.number]] or not prose[box[b.number]])]
 
-    Without a template (`fixed` is None) a page's main element, if it has one, tells where the text is.
-    """
+
+def main_text(page: str | None, fixed: list[int] | None = None) -> str:
+    """The main element's blocks, or all without one, but for side elements and the boilerplate among `fixed` texts."""
     blocks, elements = read_page(page or "")
-    kept = [b for b in blocks if not b.element.side]
-    if fixed is not None:
-        known = set(fixed)
-        kept = [b for b in kept if _text_id(b) not in known]
-    elif any(e.main for e in elements):
-        kept = [b for b in kept if b.element.main]
+    marked = any(e.main for e in elements)
+    kept = [b for b in blocks if not b.element.side and (b.element.main or not marked)]
+    if fixed:
+        kept = _without_boilerplate(kept, elements, set(fixed))
     return "\n\n".join(b.text for b in kept)
 
 
@@ -247,6 +272,8 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     """record (a struct of all columns of pages) and text (the main text, empty if none) of every row.
 
     Null and empty pages have no text. Pages without a host share one template.
+    Repeated rows each give a row, and an empty table gives none. Time is in
+    proportion to a page's length.
     Character references are decoded, white space within a block is one space,
     and an empty line parts the blocks.
     """

@@ -46,12 +46,25 @@ def test_template_texts_are_left_out(spark):
     assert extract_text(pages.filter("false")).count() == 0
 
 
-def test_template_decides_inside_and_outside_of_articles(spark):
-    frame = ("<html><body><div class=lead><p>lead {0}</p></div><article><p>Read us every day</p><p>text {0}</p>"
-             "<div><p>Read us every day, {0}</p></div></article></body></html>")
+def test_template_decides_inside_of_articles(spark):
+    """Repeated headings and table heads stay, repeated boxes go, and teasers outside go on hosts of any size."""
+    frame = ("<html><body><div class=lead><p>teaser {0}</p></div><article><h2>Ingredients</h2><p>flour {0}</p>"
+             "<table><tr><th>Step<th>Time<tr><td>mix {0}<td>5</table><div class=hd><h3>Method</h3></div><p>stir {0}</p>"
+             "<div class=box><p>Read us every day</p><p>Join now</p></div></article><p>more {0}</p></body></html>")
     rows = [(i, f"http://a.example/{i}", frame.format(i)) for i in range(12)]
-    rows += [(100 + i, f"http://copies.example/{i}", frame.format("same")) for i in range(12)]
+    rows += [(100 + i, f"http://few.example/{i}", frame.format(i)) for i in range(3)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    out = {r["record"]["page_id"]: r["text"] for r in extract_text(pages).collect()}
-    assert all(out[i] == f"lead {i}\n\ntext {i}\n\nRead us every day, {i}" for i in range(12))
-    assert all(out[100 + i] == "Read us every day\n\ntext same\n\nRead us every day, same" for i in range(12))
+    out = {r["record"]["page_id"]: r["text"].split("\n\n") for r in extract_text(pages).collect()}
+    text = lambda i: ["Ingredients", f"flour {i}", "Step", "Time", f"mix {i}", "5", "Method", f"stir {i}"]
+    assert all(out[i] == text(i) for i in range(12))
+    assert all(out[100 + i] == [*text(i), "Read us every day", "Join now"] for i in range(3))
+
+
+def test_main_element_is_found_by_its_own_text(spark):
+    frame = ("<html><body><div class=top>Welcome <b>all</b></div><div class=day><p>{0}</p></div><div class=text>"
+             "<h2>Summary</h2><p>a long text of its own, number {0}</p><p>and another long one, {0}</p></div></body></html>")
+    rows = [(i, f"http://a.example/{i}", frame.format(i)) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    out = {r["record"]["page_id"]: r["text"].split("\n\n") for r in extract_text(pages).collect()}
+    assert all(out[i] == [str(i), "Summary", f"a long text of its own, number {i}", f"and another long one, {i}"]
+               for i in range(8))
