@@ -53,11 +53,13 @@ def test_template_decides_inside_of_articles(spark):
              "<div class=box><p>Read us every day</p><p>Join now</p></div></article><p>more {0}</p></body></html>")
     rows = [(i, f"http://a.example/{i}", frame.format(i)) for i in range(12)]
     rows += [(100 + i, f"http://few.example/{i}", frame.format(i)) for i in range(3)]
+    rows += [(200 + i, f"http://copies.example/{i}", frame.format(0)) for i in range(12)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     out = {r["record"]["page_id"]: r["text"].split("\n\n") for r in extract_text(pages).collect()}
     text = lambda i: ["Ingredients", f"flour {i}", "Step", "Time", f"mix {i}", "5", "Method", f"stir {i}"]
     assert all(out[i] == text(i) for i in range(12))
     assert all(out[100 + i] == [*text(i), "Read us every day", "Join now"] for i in range(3))
+    assert all(out[200 + i] == out[100] for i in range(12))  # copies of one page tell nothing about a template
 
 
 def test_main_element_is_found_by_its_own_text(spark):
