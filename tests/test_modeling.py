@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from errorlens import presets
+from errorlens.operators import regression
 from errorlens.operators.regression import expand, monomial_plan
 from errorlens.plans import clustering, modeling
 from errorlens.plans import preparation as prep
@@ -207,3 +208,22 @@ def test_fewer_features_need_no_second_pass(spark, sf_small):
     np.testing.assert_allclose(reused.ols.coef, fresh.ols.coef, rtol=1e-8, atol=1e-12)
     for degree in presets.POLY_DEGREES:
         np.testing.assert_allclose(reused.poly[degree].train_sse, fresh.poly[degree].train_sse, rtol=1e-7)
+
+
+def made_sales(spark):
+    """Made-up train sales with more rows in each partition than a task expands at once."""
+    parts = spark.sparkContext.defaultParallelism
+    return spark.range(0, 5000 * parts, 1, parts).select(
+        F.col("id").alias("transaction_id"), F.lit("train").alias("split"), F.rand(1).alias("a"), F.rand(2).alias("b"),
+        F.rand(3).alias(presets.TARGET))
+
+
+def test_factor_expands_few_rows_at_once(spark, monkeypatch):
+    rows = made_sales(spark).persist()
+    monkeypatch.setattr(regression, "expand", lambda x, plan: expand(x, plan) if len(x) <= 2048 else None)
+    factor, n = regression.design_factor(rows, ["a", "b"], presets.TARGET, 2)
+    values = rows.select("a", "b", presets.TARGET).toPandas().to_numpy()
+    design = np.hstack([np.ones((len(values), 1)), expand(values[:, :2], monomial_plan(2, 2)), values[:, 2:]])
+    assert n == len(values)
+    np.testing.assert_allclose(factor.T @ factor, design.T @ design, rtol=1e-9)
+    rows.unpersist()
