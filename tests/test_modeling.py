@@ -227,3 +227,15 @@ def test_factor_expands_few_rows_at_once(spark, monkeypatch):
     assert n == len(values)
     np.testing.assert_allclose(factor.T @ factor, design.T @ design, rtol=1e-9)
     rows.unpersist()
+
+
+def test_predictions_expand_few_rows_at_once(spark, monkeypatch):
+    rows = made_sales(spark).persist()
+    suite = modeling.fit_suite(rows, ["a", "b"])
+    monkeypatch.setattr(modeling, "expand", lambda x, plan: expand(x, plan) if len(x) <= 2048 else None)
+    name = modeling.poly_name(3)
+    got = modeling.predictions(rows, suite).select("transaction_id", name).toPandas().sort_values("transaction_id")[name]
+    x = rows.orderBy("transaction_id").select("a", "b").toPandas().to_numpy()
+    fit = suite.poly[3]
+    np.testing.assert_allclose(got, fit.intercept + expand(x, monomial_plan(2, 3)) @ fit.coef)
+    rows.unpersist()
