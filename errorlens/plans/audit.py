@@ -103,13 +103,15 @@ def filter_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- wide extract
 
-def wide(ws: Workspace) -> DataFrame:
-    def build():
-        lookups = {name: ws.table(name) for name in LOOKUPS}
-        return extract.wide_extract(ws.table("properties_2017"), ws.table("predictions_2017"),
-                                    lookups, ws.table("unique_properties"))
+def wide_rows(ws: Workspace) -> DataFrame:
+    """The wide extract without a kept copy, for jobs that need few of its columns."""
+    lookups = {name: ws.table(name) for name in LOOKUPS}
+    return extract.wide_extract(ws.table("properties_2017"), ws.table("predictions_2017"),
+                                lookups, ws.table("unique_properties"))
+
 
-    return ws.persisted("wide", build)
+def wide(ws: Workspace) -> DataFrame:
+    return ws.persisted("wide", lambda: wide_rows(ws))
 
 
 def wide_extract(spark: SparkSession, base_dir: str) -> DataFrame:

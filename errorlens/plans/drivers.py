@@ -13,7 +13,7 @@ from errorlens.operators.quantiles import exact_quantiles
 from errorlens.operators.ranking import exclusive_prefix_sums
 from errorlens.operators.regression import LinearFit, linear_prediction, tweedie_fits
 from errorlens.plans import preparation as prep
-from errorlens.plans.audit import wide
+from errorlens.plans.audit import wide, wide_rows
 from errorlens.plans.workspace import Workspace, workspace
 from errorlens.sources import extract
 
@@ -141,7 +141,7 @@ def value_model(ws: Workspace) -> tuple[DataFrame, LinearFit]:
         wanted = F.col("taxvaluedollarcnt") > 0
         for c in VALUE_ATTRIBUTES:
             wanted = wanted & (F.col(c) >= 0)
-        sales = ws.keep(wide(ws).where(wanted).select(
+        sales = ws.keep(wide_rows(ws).where(wanted).select(
             "transaction_id", "property_id", F.col("taxvaluedollarcnt").alias("home_value"), "logerror",
             *[F.log1p(c).alias(c) for c in VALUE_ATTRIBUTES]))
         return sales, tweedie_fits(sales, VALUE_ATTRIBUTES, "home_value", [(2, 0.0)])[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from errorlens.operators.regression import design_factors, expand, merged_factor, monomial_plan, squared_error
 from errorlens.operators.resampling import bootstrap_gains
 from errorlens.plans import audit, clustering, drivers, modeling, selection
-from errorlens.plans.workspace import workspace
+from errorlens.plans.workspace import Workspace, workspace
 
 
 def test_factors_by_part_hold_all_there_is_to_know(spark):
@@ -96,6 +96,14 @@ def test_cost_tiers_as_a_feature(spark, sf_small):
     assert board["ols_preds"].train_rmse <= before["ols_preds"].train_rmse + 1e-12
 
 
+def test_home_values_keep_no_copy_of_all_attributes(spark, sf_small):
+    ws = Workspace(spark, sf_small)
+    sales, fit = drivers.value_model(ws)
+    assert fit.converged and sales.count() > 0
+    assert "wide" not in ws._stages
+    ws.forget()
+
+
 def test_high_value_homes(spark, sf_small):
     rows = drivers.high_value_homes(spark, sf_small).toPandas()
     assert rows.value_ratio.mean() == pytest.approx(1, abs=1e-9)
