@@ -12,9 +12,11 @@ from pyspark.sql.window import Window
 
 from errorlens.operators.ranking import exclusive_prefix_sums
 
-#: Cells of the finest map level, in microdegrees; each level above doubles them, and the last is one cell.
+#: Cells of map level 0, in microdegrees; each level above doubles them, and the last is one cell.
+#: Crowded maps have levels below 0, down to cells of a few microdegrees.
 FINEST_CELL = 500
 LEVELS = 14
+LOWEST = -7
 
 
 def _size(level) -> Column:
@@ -29,6 +31,12 @@ def _cell(level, lat="latitude", lon="longitude") -> tuple[Column, Column]:
     return tuple(F.when(top, F.lit(0)).otherwise(F.floor(F.col(c) / size)).cast("long") for c in (lat, lon))
 
 
+def first_level(places: DataFrame, k: int, lat: str = "latitude", lon: str = "longitude") -> int:
+    """The map level, 0 or below, at which even a crowded cell has only a few times k places."""
+    most = places.groupBy(*_cell(F.lit(0), lat, lon)).count().agg(F.max("count")).first()[0] or 0
+    return max(LOWEST, min(0, -math.ceil(math.log(max(most, 1) / (4 * k), 4))))
+
+
 def nearest_mean(queries: DataFrame, points: DataFrame, member: str, value: str, k: int,
                  lat_weight: int, lon_weight: int, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
     """Per distinct (member, place) of ``queries``: how many points are nearest, and their mean value.
@@ -40,12 +48,14 @@ def nearest_mean(queries: DataFrame, points: DataFrame, member: str, value: str,
 
     A query first finds the smallest map cell around it that holds at least k
     points of others.  That bounds the distance of the k-th, and all cells within
-    that distance are then searched.  Points at one place are one row from the
-    start, so neither crowded places nor repeated rows multiply the work.
+    that distance are then searched.  Cells are finer where the map is crowded, so
+    the points that a query meets don't grow with the table.  Points at one place
+    are one row from the start, so neither crowded places nor repeated rows
+    multiply the work.
     """
     places = points.groupBy(lat, lon).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
     own = points.groupBy(member, lat, lon).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("total"))
-    levels = F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
+    levels = F.explode(F.sequence(F.lit(first_level(places, k, lat, lon)), F.lit(LEVELS - 1))).alias("level")
     celled = lambda df: df.select("*", levels).withColumns(dict(zip(("lat_cell", "lon_cell"), _cell(F.col("level"), lat, lon))))
     cell = ["level", "lat_cell", "lon_cell"]
     leveled = celled(places)

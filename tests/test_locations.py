@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from errorlens.operators.coast import sea_cells, westmost_members
-from errorlens.operators.neighbours import hot_spots, nearest_mean
+from errorlens.operators.neighbours import first_level, hot_spots, nearest_mean
 from errorlens.plans import exploration, locations
 from errorlens.plans import preparation as prep
 from errorlens.presets import Grid
@@ -122,3 +122,9 @@ def test_location_jobs_on_sales(spark, sf_small):
     assert score.rmse == pytest.approx(math.sqrt(np.mean([(r.predicted_error - r.prediction_error) ** 2 for r in rows])))
     spots = locations.error_hot_spots(spark, sf_small)
     assert spots.count() == exploration.point_density(spark, sf_small).count()
+
+
+def test_crowded_maps_have_finer_levels(spark):
+    places = spark.range(4000).selectExpr("double(id % 80) as latitude", "double(id div 80) as longitude")
+    assert first_level(places, 10) < 0
+    assert first_level(places.limit(30), 10) == first_level(places.limit(0), 10) == 0
