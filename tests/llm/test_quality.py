@@ -35,12 +35,10 @@ def test_statistics(spark):
     assert quality.judge_quality(docs.filter("false")).count() == 0
 
 
-def plain_surprises(texts, least, discounts):
+def plain_surprises(texts, discounts):
     """Mean surprise of each text's words under an interpolated Kneser-Ney model, by the textbook."""
     split = [WORD.findall(t) for t in texts]
-    n = Counter(w for words in split for w in words)
-    rare = sum(c < least for c in n.values())
-    rows = [["<s>", *[w if n[w] >= least else None for w in words]] for words in split]
+    rows = [["<s>", *words] for words in split]
     pairs = Counter(p for row in rows for p in zip(row, row[1:]))
     totals, before = Counter(), Counter()
     for (first, second), c in pairs.items():
@@ -55,11 +53,10 @@ def plain_surprises(texts, least, discounts):
 
     def chance(first, second):
         short = (before[second] - short_off[min(before[second], 3)] + spare) / len(pairs)
-        own = (pairs[first, second] - off[min(pairs[first, second], 3)] + left[first] * short) / totals[first]
-        return own / (rare if second is None else 1)
+        return (pairs[first, second] - off[min(pairs[first, second], 3)] + left[first] * short) / totals[first]
 
     for first in list(totals)[:20]:
-        assert abs(sum(chance(first, w) * (rare if w is None else 1) for w in before) - 1) < 1e-9
+        assert abs(sum(chance(first, w) for w in before) - 1) < 1e-9
     return [-sum(math.log(chance(*p)) for p in zip(row, row[1:])) / len(words) for row, words in zip(rows, split)]
 
 
@@ -91,8 +88,7 @@ def test_surprise_is_that_of_a_plain_model(spark, monkeypatch, share):
     texts = made_up_prose(np.random.default_rng(3), 40)
     texts += texts[:1] * 3  # copies
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
-    least = max(1, -(-sum(map(len, texts)) // share))
-    wanted = plain_surprises(texts, least, modified_discounts)
+    wanted = plain_surprises(texts, modified_discounts)
     found = {r["doc_id"]: r["surprise"] for r in quality.judge_quality(docs).collect()}
     assert [found[i] for i in range(len(texts))] == pytest.approx(wanted, rel=1e-9)
 
@@ -113,3 +109,24 @@ def test_copies_of_a_document_are_kept(spark):
     texts += texts[:1] * 60
     docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert quality.drop_low_quality(docs).count() == len(texts)
+
+
+def test_rare_words_count_as_themselves(spark, monkeypatch):
+    # Both texts are made up for the test, of words below the share; only the first has copies of its pairs.
+    monkeypatch.setattr(quality, "VOCABULARY_SHARE", 500)
+    monkeypatch.setattr(quality, "SLICE_TEXT", 5000)
+    usual = made_up_prose(np.random.default_rng(5), 40)
+    seen = " ".join(f"k{i} v{i}" for i in range(60))
+    texts = usual + [seen, seen + " end", " ".join(f"x{i} y{i}" for i in range(60))]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["surprise"] for r in quality.judge_quality(docs).collect()}
+    assert found[40] < found[42] - 0.3
+
+
+def test_answers_are_one_row_for_each_text(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SLICE_TEXT", 2000)
+    texts = made_up_prose(np.random.default_rng(6), 50)
+    named = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "text_id long, text string").coalesce(1)
+    model, table, slices = quality.fit_model(named)
+    answers = quality.slice_answers(named, model, table, slices)
+    assert slices > 10 and answers.count() <= slices
