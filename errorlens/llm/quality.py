@@ -50,16 +50,23 @@ HELD_PAIRS = 3 << 19
 SORTED = 1 << 18
 
 START = 0  # the place before a text; usual words are numbered from 1, others are negative hashes
-_BITS = 26
+_BITS = 32
 
 _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 _BEGINS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
 
+class Vocabulary(NamedTuple):
+    """The usual words. Common ones have low numbers, since those compress well."""
+
+    hashes: np.ndarray  # sorted
+    numbers: np.ndarray
+
+
 class Model(NamedTuple):
     """What every task knows of the language model. totals, backoffs and chances go by word number."""
 
-    words: np.ndarray  # sorted hashes of the usual words
+    words: Vocabulary
     pairs: np.ndarray  # sorted frequent pairs
     counts: np.ndarray
     discounts: np.ndarray  # for pairs seen 0, 1, 2 and more times
@@ -78,11 +85,12 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
-def word_pairs(words: Words, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_pairs(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the word before it in its text (or START) and itself."""
     hashes = words.hashes.view(np.int64)
-    at, known = _find(vocabulary, hashes)
-    second = np.where(known, at + 1, hashes | np.int64(-(1 << 63)))
+    at, known = _find(vocabulary.hashes, hashes)
+    second = hashes | np.int64(-(1 << 63))
+    second[known] = vocabulary.numbers[at[known]]
     first = np.roll(second, 1)
     first[words.bounds[:-1][np.diff(words.bounds) > 0]] = START
     return first, second
@@ -150,7 +158,7 @@ def _by_slice(where: np.ndarray, slices: int) -> list[np.ndarray]:
 
 
 def usual_words(texts: DataFrame, least: int, slices: int) -> DataFrame:
-    """word: hashes of the words that occur at least so often in the column text."""
+    """word (a hash) and n, its number, for words that occur at least so often in the column text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent() -> pa.RecordBatch:
@@ -165,6 +173,9 @@ def usual_words(texts: DataFrame, least: int, slices: int) -> DataFrame:
                     held.append(np.unique(words.hashes.view(np.int64), return_counts=True))
                     size += len(held[-1][0])
                 if size > HELD_PAIRS:
+                    held = [_summed(*map(np.concatenate, zip(*held)))]
+                    size = len(held[0][0])
+                if 2 * size > HELD_PAIRS and len(held) == 1:  # still many, each different
                     yield sent()
                     held, size = [], 0
         if held:
@@ -172,9 +183,10 @@ def usual_words(texts: DataFrame, least: int, slices: int) -> DataFrame:
 
     def merge(rows: pa.Table) -> pa.Table:
         words, n = _summed(_all(rows["words"].to_pylist(), _from_steps), _all(rows["n"].to_pylist()))
-        return pa.table({"word": words[n >= least]})
+        return pa.table({"word": words[n >= least], "n": n[n >= least]})
 
-    return texts.select("text").mapInArrow(count, "slice long, words binary, n binary").groupBy("slice").applyInArrow(merge, "word long")
+    return texts.select("text").mapInArrow(count, "slice long, words binary, n binary").groupBy("slice").applyInArrow(
+        merge, "word long, n long")
 
 
 _COLUMNS = ("pairs", "counts", "first", "second", "times")
@@ -191,7 +203,7 @@ def _word_figures(words: np.ndarray, begins: np.ndarray, ends: np.ndarray, n: np
             "more": total(begins[n > 2]), "total": total(begins, n), "before": total(ends)}
 
 
-def count_pairs(texts: DataFrame, vocabulary: np.ndarray, slices: int, frequent: int) -> DataFrame:
+def count_pairs(texts: DataFrame, vocabulary: Vocabulary, slices: int, frequent: int) -> DataFrame:
     """The slices of the model, with figures to add up over all of them.
 
     pairs and counts are packed arrays of the pairs of usual words seen from 2 to
@@ -205,6 +217,8 @@ def count_pairs(texts: DataFrame, vocabulary: np.ndarray, slices: int, frequent:
     of the second, whose times say how many different words the second follows.
     """
 
+    n_usual = len(vocabulary.hashes)
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sent() -> pa.RecordBatch:
             pairs, n = _summed(*map(np.concatenate, zip(*usual)))
@@ -251,12 +265,13 @@ def count_pairs(texts: DataFrame, vocabulary: np.ndarray, slices: int, frequent:
         ends = (second < 0) & (_slice_of(second, slices) == number)
         # a pair of two other words lies in both their slices, and counts in that of the first
         counted = begins | (first >= 0)
-        usual = _word_figures(np.arange(len(vocabulary) + 1), pairs >> _BITS, pairs & ((1 << _BITS) - 1), n)
+        usual = _word_figures(np.arange(n_usual + 1), pairs >> _BITS, pairs & ((1 << _BITS) - 1), n)
         names, at = np.unique(np.concatenate([first, second]), return_inverse=True)
         figures = _word_figures(names, at[: len(first)], at[len(first) :], times)
         rare = (figures["word"] < 0) & (_slice_of(figures["word"], slices) == number)
         known = figures["word"] >= 0
-        words = {c: np.concatenate([usual[c], figures[c][known]]) for c in usual}
+        here = usual["total"] + usual["before"] > 0
+        words = {c: np.concatenate([usual[c][here], figures[c][known]]) for c in usual}
         rare = {c: v[rare] for c, v in figures.items()}
         common, kept = n >= frequent, (n > 1) & (n < frequent)
         often = np.flatnonzero(times > 1)
@@ -296,7 +311,9 @@ def fit_model(texts: DataFrame) -> tuple[Model, DataFrame, int]:
     """The language model of the column text, the table of its slices, and their number."""
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     frequent, slices = max(1, -(-size // VOCABULARY_SHARE)), buckets_for(size, SLICE_TEXT)
-    vocabulary = np.sort(usual_words(texts, frequent, slices).toArrow()["word"].to_numpy())
+    usual = usual_words(texts, frequent, slices).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    order = np.argsort(usual["word"].to_numpy())
+    vocabulary = Vocabulary(usual["word"].to_numpy()[order], order + 1)
 
     table = stored(count_pairs(texts, vocabulary, slices, max(2, frequent)), "word-pairs")
     common = table.select(F.inline("common")).toArrow().sort_by("pair")
@@ -305,7 +322,7 @@ def fit_model(texts: DataFrame) -> tuple[Model, DataFrame, int]:
     seen, follow = np.array([n or 0 for n in sums], np.int64).reshape(2, 5)
 
     def by_word(name: str) -> np.ndarray:
-        out = np.zeros(len(vocabulary) + 1, np.int64)
+        out = np.zeros(len(vocabulary.hashes) + 1, np.int64)
         out[words["word"].to_numpy()] = words[name].to_numpy()
         return out
 
@@ -382,6 +399,9 @@ def slice_answers(texts: DataFrame, model: Model, table: DataFrame, slices: int)
     surprise in this slice. One row of each batch also has the texts' ids, their
     numbers of words and the summed surprise of their frequent pairs (near).
     """
+    # tasks get only the parts of the model that they use
+    vocabulary, common, common_surprise = model.words, model.pairs, surprises(model, model.pairs, model.counts)
+    figures = model._replace(words=None, pairs=None, counts=None)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -396,12 +416,12 @@ def slice_answers(texts: DataFrame, model: Model, table: DataFrame, slices: int)
                 # with the texts in it, the name never stands for other texts when a task is run again
                 name = int(mix(mix(own.view(np.uint64) + np.arange(len(n), dtype=np.uint64)).sum(keepdims=True) + np.uint64(number)).view(np.int64)[0])
                 text = np.repeat(np.arange(len(n)), n)
-                first, second = word_pairs(words, model.words)
+                first, second = word_pairs(words, vocabulary)
                 known = np.flatnonzero((first >= 0) & (second >= 0))
                 others = np.flatnonzero((first < 0) | (second < 0))
                 pairs = first[known] << _BITS | second[known]
-                at, frequent = _find(model.pairs, pairs)
-                near = np.bincount(text[known[frequent]], surprises(model, pairs[frequent], model.counts[at[frequent]]), len(n))
+                at, frequent = _find(common, pairs)
+                near = np.bincount(text[known[frequent]], common_surprise[at[frequent]], len(n))
                 pairs, known = pairs[~frequent], known[~frequent]
                 order = np.argsort(pairs)
                 pairs, known = pairs[order], known[order]
@@ -419,7 +439,7 @@ def slice_answers(texts: DataFrame, model: Model, table: DataFrame, slices: int)
                     ["slice", "batch", "pairs", "first", "second", "places", "ids", "n", "near"])
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-        part, out = _Slice(model, held.to_pylist()) if len(asked) and len(held) else None, []
+        part, out = _Slice(figures, held.to_pylist()) if len(asked) and len(held) else None, []
         for row in (r for b in asked.to_batches(1) for r in b.to_pylist()):
             # a slice without pairs is only asked for none
             values = np.empty(0) if part is None else np.concatenate([
