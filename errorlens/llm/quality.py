@@ -8,10 +8,10 @@ words, counted in Spark over all documents. Every word and every pair counts as
   of them, so every task gets them all. All other words go by their hashes.
 * frequent pairs of usual words are chosen by the same share and bounded alike; every
   task gets these too.
-* everything else lies in slices: pairs of usual words by the pair's hash, other words
-  by their own, with all pairs that they are part of. The documents' pairs are sent to
-  their slices. No slice gets many copies of one pair or of one word, since those that
-  common are known to every task.
+* everything else lies in slices: pairs of usual words are dealt out in turn, and other
+  words go by their hashes, with all pairs that they are part of. The documents' pairs
+  are sent to their slices. No slice gets many copies of one pair or of one word, since
+  those that common are known to every task.
 
 Documents whose perplexity lies far outside what is usual in their language, above or
 below, are rejected.
@@ -20,6 +20,7 @@ below, are rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,10 @@ SYMBOLS = "#*$%&|<>"
 VOCABULARY_SHARE = 1 << 26
 #: Bytes of text whose pairs share a slice of the model.
 SLICE_TEXT = 64 << 20
+#: Texts are scored in so many rounds at most, one for each ROUND_SLICES slices: what is sent lies on disk until its
+#: round is over, and the more slices there are, the more answers a text gets.
+ROUNDS = 4
+ROUND_SLICES = 8
 #: Pairs that a task gathers before it sends them on.
 HELD_PAIRS = 3 << 19
 #: Values that are sorted at once.
@@ -152,6 +157,22 @@ def _slice_of(values: np.ndarray, slices: int) -> np.ndarray:
     return (mix(values.view(np.uint64)) % np.uint64(slices)).astype(np.int64)
 
 
+def _dealt(pairs: np.ndarray, slices: int, usual: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slice of each pair of usual words, and the pair's number among all that the slice may have.
+
+    The pairs that begin with a word are dealt out to the slices in turn. So numbers have
+    no gaps, and take fewer bytes than the pairs; they have the same order.
+    """
+    first, second = pairs >> _BITS, pairs & ((1 << _BITS) - 1)
+    return (_slice_of(first, slices) + second) % slices, first * (usual // slices + 1) + second // slices
+
+
+def _pairs_of(numbers: np.ndarray, own: int, slices: int, usual: int) -> np.ndarray:
+    """The pairs that have these numbers in the slice `own`."""
+    first, turn = np.divmod(numbers, usual // slices + 1)
+    return first << _BITS | turn * slices + (own - _slice_of(first, slices)) % slices
+
+
 def _by_slice(where: np.ndarray, slices: int) -> list[np.ndarray]:
     """The places of each slice's values, in their order."""
     return np.split(np.argsort(where, kind="stable"), np.cumsum(np.bincount(where, minlength=slices))[:-1])
@@ -206,8 +227,8 @@ def _word_figures(words: np.ndarray, begins: np.ndarray, ends: np.ndarray, n: np
 def count_pairs(texts: DataFrame, vocabulary: Vocabulary, slices: int, frequent: int) -> DataFrame:
     """The slices of the model, with figures to add up over all of them.
 
-    pairs and counts are packed arrays of the pairs of usual words seen from 2 to
-    frequent - 1 times; common lists those seen more often. first, second and times
+    pairs and counts are packed arrays of the pairs of usual words (by their numbers,
+    see _dealt) seen from 2 to frequent - 1 times; common lists those seen more often. first, second and times
     are the pairs with other words seen twice or more, and rare has the figures of
     those words (see _word_figures). words has the slice's share of the figures of usual
     words. seen counts the pairs seen one to four times and more often, and follow
@@ -227,11 +248,12 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary, slices: int, frequent:
             first, second, times = first[order], second[order], times[order]
             begin = np.where(first < 0, _slice_of(first, slices), -1)
             end = np.where(second < 0, _slice_of(second, slices), -1)
+            where, numbers = _dealt(pairs, slices, n_usual)
             rows = []
-            for s, at in enumerate(_by_slice(_slice_of(pairs, slices), slices)):
+            for s, at in enumerate(_by_slice(where, slices)):
                 own = np.flatnonzero((begin == s) | (end == s))
                 if len(at) or len(own):
-                    rows.append((s, _steps(pairs[at]), _packed(n[at]), _steps(first[own]), _packed(second[own]), _packed(times[own])))
+                    rows.append((s, _steps(numbers[at]), _packed(n[at]), _steps(first[own]), _packed(second[own]), _packed(times[own])))
             return pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["slice", *_COLUMNS])
 
         usual, others, size = [], [], 0
@@ -258,7 +280,8 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary, slices: int, frequent:
     def merge(rows: pa.Table) -> pa.Table:
         number = rows["slice"][0].as_py()
         column = {c: rows[c].to_pylist() for c in rows.column_names[1:]}
-        pairs, n = _summed(_all(column["pairs"], _from_steps), _all(column["counts"]))
+        numbers, n = _summed(_all(column["pairs"], _from_steps), _all(column["counts"]))
+        pairs = _pairs_of(numbers, number, slices, n_usual)
         first, second = _all(column["first"], _from_steps), _all(column["second"])
         keys, times, first, second = _summed(_joined(first, second), _all(column["times"]), first, second)
         begins = (first < 0) & (_slice_of(first, slices) == number)
@@ -277,7 +300,7 @@ def count_pairs(texts: DataFrame, vocabulary: Vocabulary, slices: int, frequent:
         often = np.flatnonzero(times > 1)
         often = often[np.argsort(first[often])]
         upto = lambda values: np.bincount(np.minimum(values, 5), minlength=6)[1:]
-        out = [{"slice": number, "pairs": _steps(pairs[kept]), "counts": _packed(n[kept]), "first": _packed(first[often]),
+        out = [{"slice": number, "pairs": _steps(numbers[kept]), "counts": _packed(n[kept]), "first": _packed(first[often]),
                 "second": _packed(second[often]), "times": _packed(times[often]),
                 "rare": [_steps(rare["word"]), *[_packed(rare[c]) for c in _OF_WORD]],
                 "seen": (upto(n) + upto(times[counted])).tolist(), "follow": upto(rare["before"]).tolist()}]
@@ -311,13 +334,14 @@ def fit_model(texts: DataFrame) -> tuple[Model, DataFrame, int]:
     """The language model of the column text, the table of its slices, and their number."""
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     frequent, slices = max(1, -(-size // VOCABULARY_SHARE)), buckets_for(size, SLICE_TEXT)
-    usual = usual_words(texts, frequent, slices).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    usual = stored(usual_words(texts, frequent, slices), "usual-words").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     order = np.argsort(usual["word"].to_numpy())
     vocabulary = Vocabulary(usual["word"].to_numpy()[order], order + 1)
 
     table = stored(count_pairs(texts, vocabulary, slices, max(2, frequent)), "word-pairs")
     common = table.select(F.inline("common")).toArrow().sort_by("pair")
-    words = table.select(F.inline("words")).groupBy("word").agg(*[F.sum(c).alias(c) for c in _OF_WORD]).toArrow()
+    words = stored(table.select(F.inline("words")).groupBy("word").agg(*[F.sum(c).alias(c) for c in _OF_WORD]),
+                   "word-figures").toArrow()
     sums = table.agg(*[F.sum(F.col(c)[i]) for c in ("seen", "follow") for i in range(5)]).first()
     seen, follow = np.array([n or 0 for n in sums], np.int64).reshape(2, 5)
 
@@ -350,8 +374,8 @@ def surprises(model: Model, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray
 class _Slice:
     """A slice of the model, from its rows in the table of count_pairs."""
 
-    def __init__(self, model: Model, rows: list[dict]):
-        self.model = model
+    def __init__(self, model: Model, rows: list[dict], slices: int):
+        self.model, self.number, self.slices = model, rows[0]["slice"], slices
         own = next(r for r in rows if r["rare"] is not None)
         self.pairs, self.counts = _from_steps(own["pairs"]), _unpacked(own["counts"])
         self.often, self.times = self._table([own])
@@ -366,12 +390,12 @@ class _Slice:
         order = np.argsort(keys)
         return keys[order], values[order]
 
-    def usual(self, pairs: np.ndarray) -> np.ndarray:
-        """Surprises of pairs of usual words; those not in the table were seen once."""
-        at, there = _find(self.pairs, pairs)
-        counts = np.ones(len(pairs), np.int64)
+    def usual(self, numbers: np.ndarray) -> np.ndarray:
+        """Surprises of pairs of usual words, by their numbers; those not in the table were seen once."""
+        at, there = _find(self.pairs, numbers)
+        counts = np.ones(len(numbers), np.int64)
         counts[there] = self.counts[at[there]]
-        return surprises(self.model, pairs, counts)
+        return surprises(self.model, _pairs_of(numbers, self.number, self.slices, len(self.model.totals) - 1), counts)
 
     def others(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Surprises of pairs with a word of this slice: the first, unless that is usual."""
@@ -427,11 +451,12 @@ def slice_answers(texts: DataFrame, model: Model, table: DataFrame, slices: int)
                 pairs, known = pairs[order], known[order]
                 others = others[np.argsort(first[others], kind="stable")]
                 home = np.where(first[others] < 0, first[others], second[others])
+                where, numbers = _dealt(pairs, slices, len(vocabulary.hashes))
                 rows = []
-                for s, (a, b) in enumerate(zip(_by_slice(_slice_of(pairs, slices), slices), _by_slice(_slice_of(home, slices), slices))):
+                for s, (a, b) in enumerate(zip(_by_slice(where, slices), _by_slice(_slice_of(home, slices), slices))):
                     if len(a) or len(b) or not s:
                         b = others[b]
-                        rows.append((s, name, _steps(pairs[a]), _steps(first[b]), _packed(second[b]),
+                        rows.append((s, name, _steps(numbers[a]), _steps(first[b]), _packed(second[b]),
                                      _packed(np.concatenate([text[known[a]], text[b]])),
                                      None if s else own.tobytes(), None if s else n.tobytes(), None if s else near.tobytes()))
                 yield pa.RecordBatch.from_arrays(
@@ -439,7 +464,7 @@ def slice_answers(texts: DataFrame, model: Model, table: DataFrame, slices: int)
                     ["slice", "batch", "pairs", "first", "second", "places", "ids", "n", "near"])
 
     def look_up(asked: pa.Table, held: pa.Table) -> pa.Table:
-        part, out = _Slice(figures, held.to_pylist()) if len(asked) and len(held) else None, []
+        part, out = _Slice(figures, held.to_pylist(), slices) if len(asked) and len(held) else None, []
         for row in (r for b in asked.to_batches(1) for r in b.to_pylist()):
             # a slice without pairs is only asked for none
             values = np.empty(0) if part is None else np.concatenate([
@@ -458,7 +483,7 @@ def slice_answers(texts: DataFrame, model: Model, table: DataFrame, slices: int)
 def text_surprise(texts: DataFrame, model: Model, table: DataFrame, slices: int) -> DataFrame:
     """text_id and surprise, the mean over the words of a text, for texts with words.
 
-    The texts must be those that the model was fitted on.
+    The texts must be among those that the model was fitted on.
     """
 
     def add_up(answers: pa.Table) -> pa.Table:
@@ -533,7 +558,10 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
                         F.coalesce(F.col(f"`{language}`"), F.lit("")).alias("language"),
                         F.xxhash64(f"`{text}`").alias("text_id"))
     model, table, slices = fit_model(named)
-    surprise = stored(text_surprise(named, model, table, slices), "text-surprise")
+    rounds = min(ROUNDS, -(-slices // ROUND_SLICES))
+    surprise = reduce(DataFrame.unionByName, [
+        stored(text_surprise(named.filter(F.pmod("text_id", F.lit(rounds)) == i), model, table, slices), "text-surprise")
+        for i in range(rounds)])
     measured = stored(named.select("key", "language", "text_id", text_statistics(F.col("text")).alias("found"))
                       .select("key", "language", "text_id", "found.*"), "text-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

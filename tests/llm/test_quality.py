@@ -130,3 +130,14 @@ def test_answers_are_one_row_for_each_text(spark, monkeypatch):
     model, table, slices = quality.fit_model(named)
     answers = quality.slice_answers(named, model, table, slices)
     assert slices > 10 and answers.count() <= slices
+
+
+@pytest.mark.parametrize("slices", [1, 7, 40])
+def test_dealt_pairs_keep_their_order_and_spread_evenly(slices):
+    first, second = np.meshgrid(np.arange(31), np.arange(1, 31), indexing="ij")
+    pairs = (first << 32 | second).ravel()
+    where, numbers = quality._dealt(pairs, slices, 30)
+    for i in range(slices):
+        own = numbers[where == i]
+        assert (np.diff(own) > 0).all() and len(own) <= 31 * (30 // slices + 1)
+        assert (quality._pairs_of(own, i, slices, 30) == pairs[where == i]).all()
